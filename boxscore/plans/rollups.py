@@ -20,7 +20,7 @@ from boxscore.operators.stats import attach_game_dates, last_game_date
 from boxscore.sources.tables import FeedTables
 
 # Per-role rows of the play feed, with NaN read as NULL (DuckDB).
-_ROLE_ROWS_SQL = """
+PLAYER_GAME_ROWS_SQL = """
 WITH c AS (
   SELECT game_id, season, week, passer_player_id, rusher_player_id, receiver_player_id,
     pass_attempt, rush_attempt, complete_pass,
@@ -60,7 +60,7 @@ pg AS (
   FROM roles GROUP BY game_id, player_id)
 """
 
-PLAYER_GAME_STATS_SQL = _ROLE_ROWS_SQL + """
+PLAYER_GAME_STATS_SQL = PLAYER_GAME_ROWS_SQL + """
 SELECT game_id, player_id, pass_attempts, completions, pass_yards, pass_tds, interception,
   rush_attempts, rushing_yards, rush_tds, receptions, rec_yards, rec_tds,
   pass_tds + rush_tds + rec_tds AS total_tds
@@ -101,19 +101,19 @@ _TOTALS = """CAST(sum(pass_attempts) AS BIGINT) AS pass_attempts,
   CAST(sum(rec_tds) AS BIGINT) AS rec_tds,
   CAST(sum(pass_tds + rush_tds + rec_tds) AS BIGINT) AS total_tds"""
 
-SEASON_PLAYER_TOTALS_SQL = _ROLE_ROWS_SQL + f"""
+SEASON_PLAYER_TOTALS_SQL = PLAYER_GAME_ROWS_SQL + f"""
 SELECT season, player_id, CAST(count(*) AS BIGINT) AS games, {_TOTALS}
 FROM pg GROUP BY season, player_id
 """
 
-CAREER_PLAYER_TOTALS_SQL = _ROLE_ROWS_SQL + f"""
+CAREER_PLAYER_TOTALS_SQL = PLAYER_GAME_ROWS_SQL + f"""
 SELECT player_id, CAST(count(DISTINCT season) AS BIGINT) AS seasons,
   min(season) AS first_season, max(season) AS last_season,
   CAST(count(*) AS BIGINT) AS games, {_TOTALS}
 FROM pg GROUP BY player_id
 """
 
-SEASON_LEADERS_TOP_K_SQL = _ROLE_ROWS_SQL + """,
+SEASON_LEADERS_TOP_K_SQL = PLAYER_GAME_ROWS_SQL + """,
 st AS (
   SELECT season, player_id, sum(pass_yards) AS pass_yards, sum(rushing_yards) AS rushing_yards,
     sum(rec_yards) AS rec_yards, sum(pass_tds + rush_tds + rec_tds) AS total_tds
@@ -170,7 +170,7 @@ SELECT season, passer_player_id, receiver_player_id, CAST(count(*) AS BIGINT) AS
 FROM c GROUP BY season, passer_player_id, receiver_player_id
 """
 
-PLAYER_GAME_DATES_SQL = _ROLE_ROWS_SQL + """,
+PLAYER_GAME_DATES_SQL = PLAYER_GAME_ROWS_SQL + """,
 d AS (SELECT game_id, CAST(strftime(arg_max(gameday, updated_at), '%Y%m%d') AS INTEGER) AS date_key
       FROM schedules GROUP BY game_id)
 SELECT pg.game_id, player_id, pass_attempts, completions, pass_yards, pass_tds, interception,
@@ -179,7 +179,7 @@ SELECT pg.game_id, player_id, pass_attempts, completions, pass_yards, pass_tds,
 FROM pg LEFT JOIN d ON pg.game_id = d.game_id
 """
 
-LAST_GAME_DATE_SQL = _ROLE_ROWS_SQL + """,
+LAST_GAME_DATE_SQL = PLAYER_GAME_ROWS_SQL + """,
 d AS (SELECT game_id, CAST(strftime(arg_max(gameday, updated_at), '%Y%m%d') AS INTEGER) AS date_key
       FROM schedules GROUP BY game_id)
 SELECT try_strptime(CAST(max(d.date_key) AS VARCHAR), '%Y%m%d')::DATE AS last_game_date
