@@ -27,11 +27,12 @@ def latest_play_versions(plays: DataFrame) -> DataFrame:
     cols = plays.columns
     by_play = plays.repartition(*PLAY_KEY)
     w = Window.partitionBy(*PLAY_KEY)
-    newest = F.max("ingested_at").over(w)
-    latest = by_play.where(
-        F.col("game_id").isNull() | (F.col("ingested_at") == newest)
+    latest = (
+        by_play.withColumn("_newest", F.max("ingested_at").over(w))
+        .where(F.col("game_id").isNull() | (F.col("ingested_at") == F.col("_newest")))
+        .drop("_newest")
     )
-    return latest.groupBy(*cols).agg().select(*cols)
+    return latest.distinct().select(*cols)
 
 
 def duplicate_plays_report(plays: DataFrame) -> DataFrame:

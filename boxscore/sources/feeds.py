@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from boxscore import schemas
 from boxscore.functions import text_to_number
@@ -64,6 +64,14 @@ def downcast_floats(df: DataFrame) -> DataFrame:
     )
 
 
+def narrowed(schema: StructType) -> StructType:
+    """``schema`` with every double field as float."""
+    return StructType([
+        StructField(f.name, FloatType(), f.nullable) if isinstance(f.dataType, DoubleType) else f
+        for f in schema.fields
+    ])
+
+
 def load_season(season: Column, fallback: int) -> Column:
     """Season number of an injury line: the text's value, truncated toward
     zero, when it reads as a decimal number; otherwise ``fallback``."""

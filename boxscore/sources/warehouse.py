@@ -11,7 +11,9 @@ assumes one writer per table at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boxscore.schemas import WAREHOUSE, TableSpec
@@ -21,9 +23,18 @@ _PREFIX = "v"
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    """Versioned tables under ``root``.
+
+    ``bases`` gives, per table, the rows the table starts from until its
+    first write (an earlier load's state kept elsewhere); they are read in
+    place, not copied.  A declared table with neither versions nor base reads
+    as empty with its declared types.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, bases: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.bases = dict(bases or {})
 
     # -- versions ---------------------------------------------------------
     def _table_dir(self, name: str) -> str:
@@ -47,6 +58,11 @@ class Warehouse:
     # -- reads and writes -------------------------------------------------
     def read(self, name: str, version: int | None = None) -> DataFrame:
         vs = self.versions(name)
+        if not vs and version is None:
+            if name in self.bases:
+                return self.bases[name]
+            if name in WAREHOUSE:
+                return self.spark.createDataFrame([], WAREHOUSE[name].schema)
         if not vs:
             raise FileNotFoundError(f"warehouse table {name} has no complete version")
         v = vs[-1] if version is None else version
@@ -70,6 +86,27 @@ class Warehouse:
         writer_df.write.mode("overwrite").parquet(path)
         return self.read(name, v)
 
+    def write_merge(self, name: str, merged: DataFrame, action_col: str = "_action") -> dict[str, int]:
+        """Write a merge result (with its ``action_col``) as the next version
+        and return rows_after, inserted and updated, counted while writing."""
+        obs = Observation(f"merge_{name}_{uuid.uuid4().hex[:8]}")
+        observed = merged.observe(
+            obs,
+            F.count(F.lit(1)).alias("rows_after"),
+            F.count(F.when(F.col(action_col) == "insert", 1)).alias("inserted"),
+            F.count(F.when(F.col(action_col) == "update", 1)).alias("updated"),
+        )
+        self.write(name, observed.drop(action_col))
+        metrics = obs.get
+        return {k: int(metrics[k]) for k in ("rows_after", "inserted", "updated")}
+
+    def write_counted(self, name: str, df: DataFrame) -> int:
+        """Write ``df`` as the next version and return its row count, counted
+        while writing."""
+        obs = Observation(f"write_{name}_{uuid.uuid4().hex[:8]}")
+        self.write(name, df.observe(obs, F.count(F.lit(1)).alias("rows")))
+        return int(obs.get["rows"])
+
     def init_table(self, spec: TableSpec) -> DataFrame:
         """Create the table empty, with its declared types, unless it exists."""
         if self.exists(spec.name):
