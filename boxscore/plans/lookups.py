@@ -4,7 +4,7 @@ injury lookups, and the clustered rewrite that makes them skip data."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxscore.operators import lookups
@@ -54,11 +54,14 @@ CLUSTERED_FACT_WRITE_SQL = "SELECT * FROM prior_player_games"
 
 def _most_frequent(df: DataFrame, col: str) -> DataFrame:
     """One row: the most frequent non-NULL value of ``col`` (ties to the
-    smallest), computed in Spark so it joins back without a driver trip."""
+    smallest), computed in Spark so it joins back without a driver trip.
+
+    Two global aggregates with map-side partials (the top count, then the
+    smallest value having it); no step gathers the distinct values in one
+    task."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(F.desc("_n"), F.asc(col))
-    # The window sees one row per distinct value (a small, bounded table).
-    return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(col)
+    top = counts.agg(F.max("_n").alias("_n"))
+    return counts.join(F.broadcast(top), "_n").agg(F.min(col).alias(col))
 
 
 def yardage_leaders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
