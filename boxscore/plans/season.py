@@ -48,6 +48,10 @@ STATUS_SCHEMA = StructType([
     StructField("rows", LongType()),
 ])
 STEPS = ("stage", "upsert_players", "upsert_player_games", "injuries", "run_state")
+# Staged player games also carry the game's date key, for the run record.
+STAGED_PLAYER_GAME_SCHEMA = StructType(
+    schemas.STG_PLAYER_GAME.schema.fields + [StructField("date_key", schemas.INT)]
+)
 
 
 class LoadStopped(RuntimeError):
@@ -287,7 +291,7 @@ def run_load(spark: SparkSession, transformed_dir: str, wh: Warehouse, season: i
         lambda: wh.write_merge("dim_player", upsert_players(wh.read("dim_player"), winners, ts)))
     stop_check("upsert_players")
 
-    staged_pg = wh.read("stg_player_game")
+    staged_pg = wh.read("stg_player_game", schema=STAGED_PLAYER_GAME_SCHEMA)
     result.summary["fact_player_game"] = _guarded(
         "upsert_player_games",
         lambda: wh.write_merge("fact_player_game", upsert_player_games(wh.read("fact_player_game"), staged_pg, ts)))
@@ -420,14 +424,21 @@ def backfill_seasons(spark: SparkSession, feed_dir: str, seasons: tuple[int, ...
                      start: datetime | None = None, options: LoadOptions | None = None,
                      work_dir: str | None = None) -> DataFrame:
     """Load every season in ascending order, each on the warehouse the
-    previous load left; rows after the last load and counts summed."""
+    previous load left; rows after the last load and counts summed.  A
+    season without required input is reported and skipped."""
     start = run_time(start)
     run = _new_run(spark, feed_dir, "backfill", work_dir)
     wh = run.warehouse
     totals: dict[str, dict[str, int]] = {}
     for i, season in enumerate(sorted(seasons)):
         run.transform(season)
-        res = run.load(season, start + timedelta(minutes=i), options, wh)
+        try:
+            res = run.load(season, start + timedelta(minutes=i), options, wh)
+        except MissingInputError as e:
+            # A load missing required input fails before writing anything, so
+            # skipping it leaves the warehouse exactly as that load would.
+            log.warning("season %s not loaded: %s", season, e)
+            continue
         for t, m in res.summary.items():
             acc = totals.setdefault(t, {"rows_after": 0, "inserted": 0, "updated": 0})
             acc["rows_after"] = m["rows_after"]

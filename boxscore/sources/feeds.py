@@ -101,7 +101,9 @@ def land(df: DataFrame, out_dir: str, partition_col: str, values: Iterable[int])
         .partitionBy(partition_col)
         .parquet(out_dir)
     )
-    landed = spark.read.parquet(out_dir).where(F.col(partition_col).isin(values))
+    # Read back with the source's schema: types stay as declared and a
+    # landing that wrote no rows reads as empty instead of failing inference.
+    landed = spark.read.schema(df.schema).parquet(out_dir).where(F.col(partition_col).isin(values))
     return landed.select(*df.columns)
 
 
@@ -140,19 +142,18 @@ def season_scan(spark: SparkSession, landed_dir: str, season: int, required: boo
     Only the season's partition is read (the filter prunes partitions).  An
     absent season counts as missing: when ``required`` the call raises
     :class:`MissingInputError`; otherwise it logs the skip and returns an empty
-    frame with the landed schema (or ``schema`` when nothing is landed).
+    frame with ``schema`` (or the landed data's schema, when it has any).
     """
-    exists = path_exists(spark, landed_dir)
-    if exists:
-        df = spark.read.parquet(landed_dir)
-        part = df.where(F.col(partition_col) == int(season))
-        if path_exists(spark, join_path(landed_dir, f"{partition_col}={int(season)}")):
-            return part.select(*schema.fieldNames()) if schema is not None else part
+    part_dir = join_path(landed_dir, f"{partition_col}={int(season)}")
+    if path_exists(spark, part_dir):
+        part = spark.read.parquet(landed_dir).where(F.col(partition_col) == int(season))
+        return part.select(*schema.fieldNames()) if schema is not None else part
     if required:
         raise MissingInputError(f"season {season} not landed in {landed_dir}")
     log.warning("optional input %s has no season %s; skipped", landed_dir, season)
-    if schema is None and exists:
-        schema = df.schema
     if schema is None:
-        raise MissingInputError(f"nothing landed in {landed_dir} and no schema given")
+        try:
+            schema = spark.read.parquet(landed_dir).schema
+        except Exception as e:
+            raise MissingInputError(f"nothing landed in {landed_dir} and no schema given") from e
     return spark.createDataFrame([], schema)

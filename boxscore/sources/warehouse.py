@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boxscore.schemas import WAREHOUSE, TableSpec
 from boxscore.sources.paths import join_path, list_children, path_exists
@@ -56,7 +57,10 @@ class Warehouse:
         return bool(self.versions(name))
 
     # -- reads and writes -------------------------------------------------
-    def read(self, name: str, version: int | None = None) -> DataFrame:
+    def read(self, name: str, version: int | None = None, schema: StructType | None = None) -> DataFrame:
+        """The newest complete version (or ``version``).  Declared tables are
+        read with their declared schema, so a version written with no rows
+        (no data files) still reads, as an empty table."""
         vs = self.versions(name)
         if not vs and version is None:
             if name in self.bases:
@@ -66,12 +70,10 @@ class Warehouse:
         if not vs:
             raise FileNotFoundError(f"warehouse table {name} has no complete version")
         v = vs[-1] if version is None else version
-        df = self.spark.read.parquet(self._version_dir(name, v))
         spec = WAREHOUSE.get(name)
-        if spec is not None:
-            return df.select(*[F.col(c) for c in spec.names if c in df.columns],
-                             *[F.col(c) for c in df.columns if c not in spec.names])
-        return df
+        schema = schema or (spec.schema if spec is not None else None)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self._version_dir(name, v))
 
     def write(self, name: str, df: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back.
@@ -84,7 +86,8 @@ class Warehouse:
         path = self._version_dir(name, v)
         writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
         writer_df.write.mode("overwrite").parquet(path)
-        return self.read(name, v)
+        spec = WAREHOUSE.get(name)
+        return self.read(name, v, None if spec is not None and spec.names == df.columns else df.schema)
 
     def write_merge(self, name: str, merged: DataFrame, action_col: str = "_action") -> dict[str, int]:
         """Write a merge result (with its ``action_col``) as the next version
