@@ -63,10 +63,17 @@ def injury_history(fact: DataFrame, player_id: str, season: int | None = None,
     return fact.where(cond)
 
 
-def clustered_layout(df: DataFrame, columns: list[str], partitions: int | None = None) -> DataFrame:
+def clustered_layout(df: DataFrame, columns: list[str], partitions: int | None = None,
+                     tiebreak: list[str] | None = None) -> DataFrame:
     """Lay rows out by ``columns``: range-partitioned (sampled boundaries,
     so every output file covers a narrow key range) and sorted within each
     partition, so Parquet min/max statistics let filtered reads skip files
-    and row groups.  Rows are unchanged."""
-    ranged = df.repartitionByRange(partitions, *columns) if partitions else df.repartitionByRange(*columns)
-    return ranged.sortWithinPartitions(*columns)
+    and row groups.  Rows are unchanged.
+
+    ``tiebreak`` columns (by default the fact's key columns game_id and
+    player_id, where present) extend the range key, so one hot value of the
+    leading column can still be split across partitions."""
+    extra = tiebreak if tiebreak is not None else [c for c in ("game_id", "player_id") if c in df.columns]
+    key = list(columns) + [c for c in extra if c not in columns]
+    ranged = df.repartitionByRange(partitions, *key) if partitions else df.repartitionByRange(*key)
+    return ranged.sortWithinPartitions(*key)

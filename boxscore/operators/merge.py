@@ -109,11 +109,13 @@ def new_rows_only(target: DataFrame, source: DataFrame, columns: list[str]) -> D
     """Distinct source rows (over ``columns``, NULL equal to NULL) that the
     target does not already hold.
 
-    The anti join uses null-safe equality, which Spark plans as an ordinary
-    equi-join (sort-merge or hash), not a nested loop.
+    Both sides are made distinct first (repeated lines collapse in map-side
+    partial aggregates, so a line repeated many times never skews the join),
+    and the anti join uses null-safe equality, which Spark plans as an
+    ordinary equi-join (sort-merge or hash), not a nested loop.
     """
     distinct_src = source.select(*columns).distinct()
-    held = target.select(*columns)
+    held = target.select(*columns).distinct()
     cond = [distinct_src[c].eqNullSafe(held[c]) for c in columns]
     return distinct_src.join(held, cond, "left_anti")
 

@@ -1,21 +1,26 @@
 """Play feed hygiene: re-sent plays, corrections and unscheduled games.
 
 The feed re-sends some plays verbatim and sends corrected versions of others
-later (same game_id and play_id, later ``ingested_at``).  Both operators
-here group by the play key.  They repartition once on (game_id, play_id) and
-then run every later aggregation or window on that same partitioning, since
-a grouping on a superset of the partition columns needs no further shuffle.
-Play keys are small groups (a handful of copies), so no key is skewed.
+later (same game_id and play_id, later ``ingested_at``).  Copies are
+collapsed by an aggregate before anything is grouped by play key, so even a
+play delivered a huge number of times never reaches one task as raw rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PLAY_KEY = ["game_id", "play_id"]
 
 
+def distinct_versions(plays: DataFrame) -> DataFrame:
+    """Distinct rows with their number of copies.  Copies of a row collapse
+    in the map-side partial aggregate, so a play re-sent any number of times
+    reaches the shuffle at most once per input split."""
+    return plays.groupBy(*plays.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def latest_play_versions(plays: DataFrame) -> DataFrame:
     """Keep the latest delivered version of each play.
 
@@ -23,26 +28,28 @@ def latest_play_versions(plays: DataFrame) -> DataFrame:
     then one row per distinct row (NULL equal to NULL, NaN equal to NaN, as
     Spark's grouping compares them).  Rows with a NULL game_id are kept, one
     per distinct row.
+
+    Copies collapse first (partial aggregation); the newest time per play is
+    a second aggregate; the join back is an equi-join on the play key and
+    the time, which AQE splits if one play has very many versions.
     """
     cols = plays.columns
-    by_play = plays.repartition(*PLAY_KEY)
-    w = Window.partitionBy(*PLAY_KEY)
-    latest = (
-        by_play.withColumn("_newest", F.max("ingested_at").over(w))
-        .where(F.col("game_id").isNull() | (F.col("ingested_at") == F.col("_newest")))
-        .drop("_newest")
-    )
-    return latest.distinct().select(*cols)
+    versions = distinct_versions(plays).drop("_copies")
+    keyed = versions.where(F.col("game_id").isNotNull())
+    newest = keyed.groupBy(*PLAY_KEY).agg(F.max("ingested_at").alias("ingested_at"))
+    latest = keyed.join(newest, [*PLAY_KEY, "ingested_at"], "left_semi")
+    return latest.unionByName(versions.where(F.col("game_id").isNull())).select(*cols)
 
 
 def duplicate_plays_report(plays: DataFrame) -> DataFrame:
     """(game_id, play_id) delivered more than once: copies, distinct
-    versions, first and last ``ingested_at``.  NULL game ids are skipped."""
-    cols = plays.columns
-    keyed = plays.where(F.col("game_id").isNotNull()).repartition(*PLAY_KEY)
-    per_version = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    versions, first and last ``ingested_at``.  NULL game ids are skipped.
+
+    Two aggregations, each with map-side partials: identical copies collapse
+    into versions, then versions into play keys."""
+    versions = distinct_versions(plays.where(F.col("game_id").isNotNull()))
     return (
-        per_version.groupBy(*PLAY_KEY)
+        versions.groupBy(*PLAY_KEY)
         .agg(
             F.sum("_copies").cast("bigint").alias("copies"),
             F.count(F.lit(1)).alias("versions"),
@@ -62,5 +69,5 @@ def plays_without_schedule(plays: DataFrame, schedules: DataFrame) -> DataFrame:
         .groupBy("game_id")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    known = schedules.select("game_id").where(F.col("game_id").isNotNull())
+    known = schedules.select("game_id").where(F.col("game_id").isNotNull()).distinct()
     return per_game.join(known, "game_id", "left_anti")

@@ -91,11 +91,12 @@ def land(df: DataFrame, out_dir: str, partition_col: str, values: Iterable[int])
         raise ValueError("no seasons requested")
     spark = df.sparkSession
     subset = df.where(F.col(partition_col).isin(values))
-    # One shuffle on the partition column keeps the number of files per
-    # partition bounded (a season lands as a few large files instead of one
-    # small file per input split); AQE splits big seasons.
+    # A rebalance on the partition column groups each season's rows into
+    # files of the advisory size: AQE splits a large season over many tasks
+    # (a plain repartition by season would send a whole season to one task)
+    # and merges small ones, so no season lands as one huge or many tiny files.
     (
-        subset.repartition(partition_col)
+        subset.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

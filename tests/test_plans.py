@@ -29,9 +29,16 @@ def test_rollup_reads_only_needed_columns(spark, sf001):
     assert "IsNotNull(game_id)" in plan
 
 
-def test_latest_play_versions_shuffles_once(spark, sf001):
-    plan = plan_text(reports.latest_play_versions(spark, sf001))
-    assert plan.count("Exchange") == 1
+@pytest.mark.parametrize("job", [reports.latest_play_versions, reports.duplicate_plays_report])
+def test_play_dedupe_collapses_copies_before_grouping(spark, sf001, job):
+    plan = plan_text(job(spark, sf001))
+    assert "REPARTITION_BY_COL" not in plan
+    assert plan.count("HashAggregate") >= 4  # partial and final, twice
+
+
+def test_season_leaders_limit_before_shuffle(spark, sf001):
+    plan = plan_text(rollups.season_leaders_top_k(spark, sf001))
+    assert "WindowGroupLimit" in plan
 
 
 @pytest.mark.parametrize("job", [
