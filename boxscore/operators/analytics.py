@@ -147,3 +147,64 @@ def approx_yardage_quantiles(plays: DataFrame, accuracy: int = 10000) -> DataFra
         F.percentile_approx("y", 0.5, accuracy).cast("double").alias("p50"),
         F.percentile_approx("y", 0.9, accuracy).cast("double").alias("p90"),
     )
+
+
+def _ratio(num: str, den: str) -> F.Column:
+    """num / den as a double, NULL when the denominator is 0."""
+    return F.when(F.col(den) > 0, F.col(num).cast("double") / F.col(den))
+
+
+def player_season_rates(season_totals: DataFrame) -> DataFrame:
+    """Efficiency per (season, player_id) from the season totals: completion
+    rate, yards per pass attempt, per carry and per reception, and
+    touchdowns per game.  A rate whose denominator is 0 is NULL."""
+    return season_totals.select(
+        "season", "player_id", "games",
+        _ratio("completions", "pass_attempts").alias("completion_rate"),
+        _ratio("pass_yards", "pass_attempts").alias("yards_per_pass"),
+        _ratio("rushing_yards", "rush_attempts").alias("yards_per_carry"),
+        _ratio("rec_yards", "receptions").alias("yards_per_reception"),
+        _ratio("total_tds", "games").alias("tds_per_game"),
+    )
+
+
+# Plays starting this close to the opponent's goal line (yards) are red-zone plays.
+RED_ZONE_YARDS = 20
+
+
+def red_zone_opportunities(plays: DataFrame, yards: int = RED_ZONE_YARDS) -> DataFrame:
+    """Per (season, player_id): pass attempts, rushes and targets on plays
+    starting within ``yards`` of the opponent's goal line, and the
+    touchdowns scored on them (passer, rusher and receiver each credited as
+    in the player-game rollup, targets counting incomplete passes too).
+
+    One struct per credited role and play, grouped once (partial
+    aggregation before the shuffle)."""
+    close = plays.where(
+        F.col("game_id").isNotNull() & (nan_to_null("yardline_100") <= yards)
+    )
+    passing = is_one("pass_attempt")
+    rushing = is_one("rush_attempt")
+    ptd = F.coalesce(nan_to_null("pass_touchdown"), F.lit(0.0))
+    rtd = F.coalesce(nan_to_null("rush_touchdown"), F.lit(0.0))
+
+    def role(id_col, cond, att, rush, tgt, td):
+        return F.when(cond & F.col(id_col).isNotNull(), F.struct(
+            F.col(id_col).alias("player_id"), F.lit(att).alias("pass_attempts"),
+            F.lit(rush).alias("rushes"), F.lit(tgt).alias("targets"), td.alias("touchdowns"),
+        ))
+
+    credited = close.select(
+        "season",
+        F.inline(F.array(
+            role("passer_player_id", passing, 1, 0, 0, ptd),
+            role("rusher_player_id", rushing, 0, 1, 0, rtd),
+            role("receiver_player_id", passing, 0, 0, 1, ptd),
+        )),
+    ).where(F.col("player_id").isNotNull())
+    return credited.groupBy("season", "player_id").agg(
+        F.sum("pass_attempts").cast("bigint").alias("pass_attempts"),
+        F.sum("rushes").cast("bigint").alias("rushes"),
+        F.sum("targets").cast("bigint").alias("targets"),
+        F.sum("touchdowns").cast("bigint").alias("touchdowns"),
+    )

@@ -48,10 +48,11 @@ INJURY_COLUMNS = ["player_id", "season", "week", "injury_type", "status"]
 
 def project_available(df: DataFrame, wanted: list[str], warn: bool = False) -> DataFrame:
     """Keep the listed columns that exist, in list order."""
-    present = [c for c in wanted if c in df.columns]
+    have = set(df.columns)
+    present = [c for c in wanted if c in have]
     if warn:
         for c in wanted:
-            if c not in df.columns:
+            if c not in have:
                 log.warning("column %s is absent", c)
     return df.select(*present)
 
@@ -61,8 +62,9 @@ def pad_absent(df: DataFrame, wanted: list[str], dtype: str = "string",
     """Select ``wanted`` in order; an absent column becomes a typed NULL and a
     warning names it.  An absent ``required`` column raises."""
     cols = []
+    have = set(df.columns)
     for c in wanted:
-        if c in df.columns:
+        if c in have:
             cols.append(F.col(c))
         elif c in required:
             raise KeyError(f"required column {c} is absent")
@@ -135,7 +137,8 @@ def conform_player_game(stats: DataFrame, aliases: dict[str, tuple[str, ...]] |
     through; every other column is dropped.
     """
     aliases = MEASURE_ALIASES if aliases is None else aliases
-    types = dict(stats.dtypes)
+    schema = stats.schema
+    types = {f.name: f.dataType for f in schema.fields}
     cols: list[Column] = [
         F.col("game_id").cast("string").alias("game_id"),
         F.col("player_id").cast("string").alias("player_id"),
@@ -145,8 +148,7 @@ def conform_player_game(stats: DataFrame, aliases: dict[str, tuple[str, ...]] |
         if source is None:
             value = F.lit(0).cast("bigint")
         else:
-            src_type = stats.schema[source].dataType
-            value = text_to_int_or_zero(F.col(source), src_type)
+            value = text_to_int_or_zero(source, types[source])
         cols.append(value.cast("int").alias(m))
     if "date_key" in types:
         cols.append(F.col("date_key").cast("int").alias("date_key"))
@@ -170,12 +172,12 @@ def injury_fact(reports: DataFrame) -> DataFrame:
 def conform_injuries(lines: DataFrame) -> DataFrame:
     """Drop lines without a player; season and week become nullable numbers
     (text that reads as a decimal number gives its value, other text NULL)."""
-    types = dict(lines.dtypes)
+    types = {f.name: f.dataType for f in lines.schema.fields}
     return lines.where(F.col("player_id").isNotNull()).select(
         F.col("player_id").cast("string").alias("player_id"),
-        text_to_number("season", lines.schema["season"].dataType).alias("season")
+        text_to_number("season", types["season"]).alias("season")
         if "season" in types else F.lit(None).cast("double").alias("season"),
-        text_to_number("week", lines.schema["week"].dataType).alias("week")
+        text_to_number("week", types["week"]).alias("week")
         if "week" in types else F.lit(None).cast("double").alias("week"),
         (F.col("injury_type") if "injury_type" in types else F.lit(None).cast("string")).alias("injury_type"),
         (F.col("status") if "status" in types else F.lit(None).cast("string")).alias("status"),
@@ -189,7 +191,7 @@ def conform_injuries(lines: DataFrame) -> DataFrame:
 
 def _default_or_null(spec_col) -> Column:
     lit = F.lit(spec_col.default) if spec_col.default is not None else F.lit(None)
-    return lit.cast(spec_col.dtype)
+    return lit.cast(spec_col.dtype.simpleString())
 
 
 def enforce_strict(df: DataFrame, spec: TableSpec, keep_extra: tuple[str, ...] = ()) -> DataFrame:
@@ -200,8 +202,9 @@ def enforce_strict(df: DataFrame, spec: TableSpec, keep_extra: tuple[str, ...] =
     default.  Characters are counted, not bytes.
     """
     cols = []
+    types = {f.name: f.dataType for f in df.schema.fields}
     for c in spec.columns:
-        if c.name not in df.columns:
+        if c.name not in types:
             cols.append(_default_or_null(c).alias(c.name))
             continue
         v = F.col(c.name)
@@ -211,13 +214,12 @@ def enforce_strict(df: DataFrame, spec: TableSpec, keep_extra: tuple[str, ...] =
                 F.lit(f"{spec.name}.{c.name} longer than {c.length} characters: "), v))).otherwise(v)
         elif type(c.dtype) in INT_RANGES:
             lo, hi = INT_RANGES[type(c.dtype)]
-            as_num = v.cast("double") if not isinstance(df.schema[c.name].dataType, StringType) \
-                else text_to_number(v)
+            as_num = text_to_number(c.name, types[c.name])
             bad = (as_num < lo) | (as_num > hi)
             v = F.when(bad, F.raise_error(F.concat(
                 F.lit(f"{spec.name}.{c.name} out of range: "), v.cast("string")))).otherwise(v)
-        cols.append(v.cast(c.dtype).alias(c.name))
-    extra = [F.col(c) for c in keep_extra if c in df.columns and c not in spec.names]
+        cols.append(v.cast(c.dtype.simpleString()).alias(c.name))
+    extra = [F.col(c) for c in keep_extra if c in types and c not in spec.names]
     return df.select(*cols, *extra)
 
 
@@ -226,8 +228,9 @@ def enforce_lenient(df: DataFrame, spec: TableSpec) -> DataFrame:
     (halves away from zero) and clamp them to the type's range.  NULL stays
     NULL in every column."""
     cols = []
+    types = {f.name: f.dataType for f in df.schema.fields}
     for c in spec.columns:
-        if c.name not in df.columns:
+        if c.name not in types:
             cols.append(_default_or_null(c).alias(c.name))
             continue
         v = F.col(c.name)
@@ -235,20 +238,21 @@ def enforce_lenient(df: DataFrame, spec: TableSpec) -> DataFrame:
             v = cut_text(v, c.length)
         elif type(c.dtype) in INT_RANGES:
             lo, hi = INT_RANGES[type(c.dtype)]
-            src = df.schema[c.name].dataType
-            num = text_to_number(v, src) if isinstance(src, StringType) else v.cast("double")
+            src = types[c.name]
+            num = text_to_number(c.name, src)
             v = clamp(round_half_away(num), lo, hi)
-        cols.append(v.cast(c.dtype).alias(c.name))
+        cols.append(v.cast(c.dtype.simpleString()).alias(c.name))
     return df.select(*cols)
 
 
 def length_violations(df: DataFrame, table_name: str, limits: dict[str, int]) -> DataFrame:
     """(table_name, column_name, value, length, limit) for every text value
     longer than its limit, one row per offending input row."""
+    have = set(df.columns)
     checks = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
                  F.lit(n).alias("limit"))
-        for c, n in limits.items() if c in df.columns
+        for c, n in limits.items() if c in have
     ])
     return (
         df.select(F.explode(checks).alias("v"))

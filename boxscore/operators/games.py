@@ -61,7 +61,7 @@ def game_results(schedules: DataFrame) -> DataFrame:
 def team_dimension(teams: DataFrame) -> DataFrame:
     """The team reference table typed as the team dimension declares."""
     renamed = teams.withColumnRenamed("team_abbr", "abbreviation")
-    return renamed.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in DIM_TEAM.columns])
+    return renamed.select(*[F.col(c.name).cast(c.dtype.simpleString()).alias(c.name) for c in DIM_TEAM.columns])
 
 
 def _team_ids(teams: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def game_dimension(schedules: DataFrame, teams: DataFrame, ts: datetime) -> Data
         "away_score": F.col("away_score"), "status": F.col("game_status"),
         "venue": F.col("stadium"), "created_at": ts_literal(ts),
     }
-    return joined.select(*[values[c.name].cast(c.dtype).alias(c.name) for c in DIM_GAME.columns])
+    return joined.select(*[values[c.name].cast(c.dtype.simpleString()).alias(c.name) for c in DIM_GAME.columns])
 
 
 def team_game_facts(plays: DataFrame, schedules: DataFrame, teams: DataFrame, ts: datetime) -> DataFrame:
@@ -133,7 +133,7 @@ def team_game_facts(plays: DataFrame, schedules: DataFrame, teams: DataFrame, ts
         "win_flag": F.when(F.col("pf") > F.col("pa"), 1).otherwise(0),
         "created_at": stamp, "updated_at": stamp,
     }
-    return j.select(*[values[c.name].cast(c.dtype).alias(c.name) for c in FACT_TEAM_GAME.columns])
+    return j.select(*[values[c.name].cast(c.dtype.simpleString()).alias(c.name) for c in FACT_TEAM_GAME.columns])
 
 
 def date_dimension(schedules: DataFrame) -> DataFrame:
@@ -164,4 +164,28 @@ def date_dimension(schedules: DataFrame) -> DataFrame:
         "season": F.col("_season").cast("string"),
         "is_playoffs": F.when((d >= F.col("playoff_day")) & (d <= F.col("last_day")), 1).otherwise(0),
     }
-    return labelled.select(*[values[c.name].cast(c.dtype).alias(c.name) for c in DIM_DATE.columns])
+    return labelled.select(*[values[c.name].cast(c.dtype.simpleString()).alias(c.name) for c in DIM_DATE.columns])
+
+
+def team_season_standings(schedules: DataFrame) -> DataFrame:
+    """Per (season, team) over final games (latest schedule rows): games,
+    wins, losses, ties, points for and against.  Each game gives one row per
+    side before grouping."""
+    g = latest_schedule(schedules).where(F.col("game_status") == "final")
+    sides = g.select(
+        "season",
+        F.explode(F.array(
+            F.struct(F.col("home_team").alias("team"), F.col("home_score").alias("pf"),
+                     F.col("away_score").alias("pa")),
+            F.struct(F.col("away_team").alias("team"), F.col("away_score").alias("pf"),
+                     F.col("home_score").alias("pa")),
+        )).alias("s"),
+    ).select("season", "s.*")
+    return sides.groupBy(F.col("season").cast("int").alias("season"), "team").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count(F.when(F.col("pf") > F.col("pa"), 1)).alias("wins"),
+        F.count(F.when(F.col("pf") < F.col("pa"), 1)).alias("losses"),
+        F.count(F.when(F.col("pf") == F.col("pa"), 1)).alias("ties"),
+        F.coalesce(F.sum("pf"), F.lit(0)).cast("bigint").alias("points_for"),
+        F.coalesce(F.sum("pa"), F.lit(0)).cast("bigint").alias("points_against"),
+    )

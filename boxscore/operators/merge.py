@@ -28,79 +28,95 @@ def run_time(ts: datetime | None = None) -> datetime:
     return ts.astimezone(timezone.utc)
 
 
-def ts_literal(ts: datetime) -> Column:
-    """``ts`` as a TIMESTAMP literal (an instant; independent of session zone)."""
+def ts_sql(ts: datetime) -> str:
+    """``ts`` as a SQL TIMESTAMP expression (an instant; independent of the
+    session time zone)."""
     micros = int(ts.timestamp()) * 1_000_000 + ts.microsecond
-    return F.timestamp_micros(F.lit(micros))
+    return f"timestamp_micros({micros})"
 
 
-def ts_ntz_literal(ts: datetime) -> Column:
-    """``ts`` as a TIMESTAMP_NTZ literal holding its UTC wall-clock time."""
+def ts_ntz_sql(ts: datetime) -> str:
+    """``ts`` as a SQL TIMESTAMP_NTZ expression holding its UTC wall-clock time."""
     text = ts.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.to_timestamp_ntz(F.lit(text))
+    return f"to_timestamp_ntz('{text}')"
+
+
+def ts_literal(ts: datetime) -> Column:
+    return F.expr(ts_sql(ts))
+
+
+def ts_ntz_literal(ts: datetime) -> Column:
+    return F.expr(ts_ntz_sql(ts))
+
+
+def _sql_literal(value: object) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return str(value)
 
 
 def keyed_merge(target: DataFrame, source: DataFrame, spec: TableSpec,
-                updates: dict[str, Column], ts: datetime,
-                inserts: dict[str, Column] | None = None) -> DataFrame:
+                updates: dict[str, str], ts: datetime,
+                inserts: dict[str, str] | None = None) -> DataFrame:
     """Merge ``source`` (one row per key) into ``target`` on ``spec.key``.
 
-    * A matched key takes the ``updates`` values (expressions over the source
-      columns, which are visible under their own names), NULL included, and
-      ``updated_at`` = ``ts``; every other column keeps its stored value.
+    * A matched key takes the ``updates`` values (SQL expressions over the
+      source columns, which are visible under their own names), NULL
+      included, and ``updated_at`` = ``ts``; every other column keeps its
+      stored value.
     * A new key is inserted with the ``updates`` values, ``inserts`` for other
       columns (defaults otherwise) and ``created_at`` = ``updated_at`` = ts.
     * Target rows without a source row are unchanged.
 
     One full outer join on the key; each side carries a presence marker so a
-    NULL attribute is never mistaken for an absent row.
+    NULL attribute is never mistaken for an absent row.  The output columns
+    are built as SQL text, so the plan reaches the JVM in a few calls.
     """
     key = list(spec.key)
     inserts = inserts or {}
-    stamp = ts_literal(ts)
-    src_cols = [c for c in source.columns]
-    s = source.select(*[F.col(c).alias(f"s__{c}") for c in src_cols], F.lit(True).alias("s__in"))
-    t = target.select(*[F.col(c).alias(f"t__{c}") for c in target.columns], F.lit(True).alias("t__in"))
-    cond = [F.col(f"t__{k}") == F.col(f"s__{k}") for k in key]
+    stamp = ts_sql(ts)
+    s = source.selectExpr(*[f"`{c}` AS `s__{c}`" for c in source.columns], "true AS s__in")
+    t = target.selectExpr(*[f"`{c}` AS `t__{c}`" for c in target.columns], "true AS t__in")
+    cond = None
+    for k in key:
+        eq = t[f"t__{k}"] == s[f"s__{k}"]
+        cond = eq if cond is None else cond & eq
     joined = t.join(s, cond, "full")
-
-    in_s = F.coalesce(F.col("s__in"), F.lit(False))
-    in_t = F.coalesce(F.col("t__in"), F.lit(False))
-    # Make source columns visible under their plain names for ``updates``.
-    plain = joined.select(
-        "*", *[F.col(f"s__{c}").alias(c) for c in src_cols]
-    )
-    out = []
+    # Source columns under their plain names, for the ``updates`` expressions.
+    plain = joined.selectExpr("*", *[f"`s__{c}` AS `{c}`" for c in source.columns])
+    in_s, in_t = "coalesce(s__in, false)", "coalesce(t__in, false)"
+    target_cols = set(target.columns)
+    exprs = []
     for c in spec.columns:
-        name = c.name
-        old = F.col(f"t__{name}") if name in target.columns else F.lit(None).cast(c.dtype)
+        name, typ = c.name, c.dtype.simpleString()
+        old = f"`t__{name}`" if name in target_cols else f"CAST(NULL AS {typ})"
         if name in key:
-            v = F.coalesce(F.col(f"s__{name}"), F.col(f"t__{name}"))
+            v = f"coalesce(`s__{name}`, `t__{name}`)"
         elif name == "created_at":
-            v = F.when(in_t, old).otherwise(stamp)
+            v = f"CASE WHEN {in_t} THEN {old} ELSE {stamp} END"
         elif name == "updated_at":
-            v = F.when(in_s, stamp).otherwise(old)
+            v = f"CASE WHEN {in_s} THEN {stamp} ELSE {old} END"
         elif name in updates:
-            v = F.when(in_s, updates[name]).otherwise(old)
+            v = f"CASE WHEN {in_s} THEN {updates[name]} ELSE {old} END"
         else:
-            default = inserts.get(name)
-            if default is None:
-                default = F.lit(c.default) if c.default is not None else F.lit(None)
-            v = F.when(in_t, old).otherwise(default)
-        out.append(v.cast(c.dtype).alias(name))
-    action = (F.when(in_s & in_t, F.lit("update"))
-              .when(in_s, F.lit("insert")).otherwise(F.lit(None).cast("string")))
-    return plain.select(*out, action.alias(ACTION))
+            default = inserts.get(name, _sql_literal(c.default))
+            v = f"CASE WHEN {in_t} THEN {old} ELSE {default} END"
+        exprs.append(f"CAST({v} AS {typ}) AS `{name}`")
+    action = (f"CASE WHEN {in_s} AND {in_t} THEN 'update' WHEN {in_s} THEN 'insert' "
+              f"ELSE CAST(NULL AS STRING) END AS {ACTION}")
+    return plain.selectExpr(*exprs, action)
 
 
 def append_rows(target: DataFrame, source: DataFrame, spec: TableSpec, ts: datetime) -> DataFrame:
     """Every target row unchanged plus every source row, stamped ``created_at``."""
-    stamp = ts_literal(ts)
-    names = [c.name for c in spec.columns]
-    old = target.select(*names, F.lit(None).cast("string").alias(ACTION))
-    new = source.select(
-        *[(stamp if n == "created_at" else F.col(n)).cast(spec.column(n).dtype).alias(n) for n in names],
-        F.lit("insert").alias(ACTION),
+    stamp = ts_sql(ts)
+    old = target.selectExpr(*[f"`{c.name}`" for c in spec.columns], f"CAST(NULL AS STRING) AS {ACTION}")
+    new = source.selectExpr(
+        *[f"CAST({stamp if c.name == 'created_at' else f'`{c.name}`'} AS {c.dtype.simpleString()}) AS `{c.name}`"
+          for c in spec.columns],
+        f"'insert' AS {ACTION}",
     )
     return old.unionByName(new)
 

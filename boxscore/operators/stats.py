@@ -78,12 +78,17 @@ def role_stats(plays: DataFrame, role: Role) -> DataFrame:
     when nothing remains.  Rows with a NULL game or player id give no row.
     """
     rows = plays.where(
-        is_one(role.flag) & F.col("game_id").isNotNull() & F.col(role.id_column).isNotNull()
+        f"coalesce(`{role.flag}` = 1, false) AND game_id IS NOT NULL AND `{role.id_column}` IS NOT NULL"
     )
-    aggs = [F.count(F.lit(1)).alias(role.count_as)] + [
-        _sum_whole(nan_to_null(src)).alias(out) for out, src in role.sums
+    aggs = [f"count(1) AS `{role.count_as}`"] + [
+        f"CAST(coalesce(sum(nanvl(CAST(`{src}` AS DOUBLE), CAST(NULL AS DOUBLE))), 0D) AS BIGINT) AS `{out}`"
+        for out, src in role.sums
     ]
-    return rows.groupBy(F.col("game_id"), F.col(role.id_column).alias("player_id")).agg(*aggs)
+    return (
+        rows.selectExpr("game_id", f"`{role.id_column}` AS player_id", *[f"`{c}`" for _, c in role.sums])
+        .groupBy("game_id", "player_id")
+        .agg(*[F.expr(a) for a in aggs])
+    )
 
 
 def passing_stats(plays: DataFrame) -> DataFrame:
@@ -98,19 +103,22 @@ def receiving_stats(plays: DataFrame) -> DataFrame:
     return role_stats(plays, RECEIVING)
 
 
-def _role_struct(role: Role) -> F.Column:
-    """The struct a play emits for ``role``: its player id and a value for
-    every measure (0 outside this role), or NULL when the play does not
-    credit the role."""
-    own = {role.count_as: F.lit(1.0)}
+def _role_struct_sql(role: Role) -> str:
+    """SQL for the struct a play emits for ``role``: its player id and a
+    value for every measure (NULL outside this role), or NULL when the play
+    does not credit the role.
+
+    Written as SQL text so the whole expression reaches the JVM in one call
+    instead of one call per column function."""
+    own = {role.count_as: "1D"}
     for out, src in role.sums:
-        own[out] = nan_to_null(F.col(src).cast("double"))
-    fields = [F.col(role.id_column).alias("player_id")]
+        own[out] = f"nanvl(CAST(`{src}` AS DOUBLE), CAST(NULL AS DOUBLE))"
+    fields = [f"'player_id', `{role.id_column}`"]
     for r in ROLES:
         for m in r.measures:
-            fields.append((own[m] if m in own else F.lit(None).cast("double")).alias(m))
-    qualifies = is_one(role.flag) & F.col(role.id_column).isNotNull()
-    return F.when(qualifies, F.struct(*fields))
+            fields.append(f"'{m}', {own.get(m, 'CAST(NULL AS DOUBLE)')}")
+    qualifies = f"coalesce(`{role.flag}` = 1, false) AND `{role.id_column}` IS NOT NULL"
+    return f"CASE WHEN {qualifies} THEN named_struct({', '.join(fields)}) END"
 
 
 def player_game_stats(plays: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -124,22 +132,20 @@ def player_game_stats(plays: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     all plays of a game share) to keep on each row; they ride along in the
     same aggregation instead of a second pass and a join.
     """
+    roles = ", ".join(_role_struct_sql(r) for r in ROLES)
     credited = (
-        plays.where(F.col("game_id").isNotNull())
-        .select(
-            "game_id", *carry,
-            F.array(*[_role_struct(r) for r in ROLES]).alias("c"),
-        )
-        .select("game_id", *carry, F.inline("c"))
+        plays.where("game_id IS NOT NULL")
+        .selectExpr("game_id", *[f"`{c}`" for c in carry], f"inline(array({roles}))")
         # A role the play does not credit is a NULL struct, which inline
         # turns into a row of NULLs; credited roles always carry an id.
-        .where(F.col("player_id").isNotNull())
+        .where("player_id IS NOT NULL")
     )
-    per_measure = [_sum_whole(F.col(m)).alias(m) for r in ROLES for m in r.measures]
-    carried = [F.min(c).alias(c) for c in carry]
-    out = credited.groupBy("game_id", "player_id").agg(*per_measure, *carried)
-    out = with_total_tds(out)
-    return out.select("game_id", "player_id", *MEASURES, *carry)
+    sums = [f"CAST(coalesce(sum(`{m}`), 0D) AS BIGINT) AS `{m}`" for r in ROLES for m in r.measures]
+    carried = [f"min(`{c}`) AS `{c}`" for c in carry]
+    total = " + ".join(f"`{m}`" for m in TD_MEASURES)
+    out = credited.groupBy("game_id", "player_id").agg(*[F.expr(e) for e in sums + carried])
+    return out.selectExpr("game_id", "player_id", *[f"`{m}`" for m in MEASURES[:-1]],
+                          f"CAST({total} AS BIGINT) AS total_tds", *[f"`{c}`" for c in carry])
 
 
 def with_total_tds(df: DataFrame) -> DataFrame:
@@ -160,13 +166,11 @@ def combine_role_stats(passing: DataFrame | None, rushing: DataFrame | None,
     if not tables:
         raise ValueError("at least one role table is needed for its session")
     merged = reduce(lambda a, b: a.join(b, list(KEYS), "full"), tables)
-    cols = [F.col(k) for k in KEYS]
+    have = set(merged.columns)
+    cols = [*KEYS]
     for m in MEASURES[:-1]:
-        cols.append(
-            F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) if m in merged.columns
-            else F.lit(0).cast("bigint").alias(m)
-        )
-    return with_total_tds(merged.select(*cols))
+        cols.append(f"CAST(coalesce(`{m}`, 0) AS BIGINT) AS `{m}`" if m in have else f"CAST(0 AS BIGINT) AS `{m}`")
+    return with_total_tds(merged.selectExpr(*cols))
 
 
 def attach_game_dates(stats: DataFrame, schedules: DataFrame) -> DataFrame:

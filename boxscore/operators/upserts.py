@@ -6,14 +6,14 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxscore.operators.merge import (
     append_rows,
     insert_new_rows,
     keyed_merge,
-    ts_ntz_literal,
+    ts_ntz_sql,
 )
 from boxscore.schemas import (
     DIM_PLAYER,
@@ -32,14 +32,14 @@ def upsert_players(dim: DataFrame, winners: DataFrame, ts: datetime) -> DataFram
     """Type-1 upsert on player_id: the five attributes are overwritten (NULL
     included) and the player marked active; height, weight, team and
     created_at are kept.  ``winners`` holds one row per player_id."""
-    updates: dict[str, Column] = {c: F.col(c) for c in PLAYER_ATTRIBUTES}
-    updates["active"] = F.lit(1)
+    updates = {c: f"`{c}`" for c in PLAYER_ATTRIBUTES}
+    updates["active"] = "1"
     return keyed_merge(dim, winners.select("player_id", *PLAYER_ATTRIBUTES), DIM_PLAYER, updates, ts)
 
 
-def fact_updates() -> dict[str, Column]:
+def fact_updates() -> dict[str, str]:
     """Fact measure <- staged measure (replaced, never added)."""
-    return {STAGE_TO_FACT.get(m, m): F.col(m) for m in STAGED_MEASURES}
+    return {STAGE_TO_FACT.get(m, m): f"`{m}`" for m in STAGED_MEASURES}
 
 
 def upsert_player_games(fact: DataFrame, staged: DataFrame, ts: datetime) -> DataFrame:
@@ -84,5 +84,5 @@ def update_run_state(state: DataFrame, pipeline_name: str, ts: datetime,
             F.lit(pipeline_name).alias("pipeline_name"),
             F.lit(last_game).cast("date").alias("last_game_date"),
         )
-    updates = {"last_run_at": ts_ntz_literal(ts), "last_game_date": F.col("last_game_date")}
+    updates = {"last_run_at": ts_ntz_sql(ts), "last_game_date": "last_game_date"}
     return keyed_merge(state, src, META_RUN_STATE, updates, ts)

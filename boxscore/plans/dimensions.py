@@ -66,3 +66,22 @@ def team_game_facts(spark: SparkSession, data_dir: str, ts: datetime | None = No
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.date_dimension(FeedTables(spark, data_dir).schedules())
+
+
+TEAM_SEASON_STANDINGS_SQL = _LATEST_GAME_SQL + """,
+s AS (
+  SELECT season, home_team AS team, home_score AS pf, away_score AS pa FROM g WHERE game_status = 'final'
+  UNION ALL
+  SELECT season, away_team, away_score, home_score FROM g WHERE game_status = 'final')
+SELECT CAST(season AS INTEGER) AS season, team, CAST(count(*) AS BIGINT) AS games,
+  CAST(count(*) FILTER (WHERE pf > pa) AS BIGINT) AS wins,
+  CAST(count(*) FILTER (WHERE pf < pa) AS BIGINT) AS losses,
+  CAST(count(*) FILTER (WHERE pf = pa) AS BIGINT) AS ties,
+  CAST(coalesce(sum(pf), 0) AS BIGINT) AS points_for, CAST(coalesce(sum(pa), 0) AS BIGINT) AS points_against
+FROM s GROUP BY season, team
+"""
+
+
+def team_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wins, losses, ties and points per team and season from final games."""
+    return games.team_season_standings(FeedTables(spark, data_dir).schedules())

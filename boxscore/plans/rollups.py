@@ -291,3 +291,43 @@ def fantasy_points(spark: SparkSession, data_dir: str, ts: datetime | None = Non
     staged = conform_player_game(stats.player_game_stats(t.plays()))
     merged = upsert_player_games(t.prior("fact_player_game"), staged, run_time(ts))
     return merged.drop("_action").withColumn("fantasy_points", fantasy_points_column(weights))
+
+
+PLAYER_SEASON_RATES_SQL = f"""
+WITH t AS ({SEASON_PLAYER_TOTALS_SQL})
+SELECT season, player_id, games,
+  CASE WHEN pass_attempts > 0 THEN completions / pass_attempts END AS completion_rate,
+  CASE WHEN pass_attempts > 0 THEN pass_yards / pass_attempts END AS yards_per_pass,
+  CASE WHEN rush_attempts > 0 THEN rushing_yards / rush_attempts END AS yards_per_carry,
+  CASE WHEN receptions > 0 THEN rec_yards / receptions END AS yards_per_reception,
+  CASE WHEN games > 0 THEN total_tds / games END AS tds_per_game
+FROM t
+"""
+
+RED_ZONE_OPPORTUNITIES_SQL = """
+WITH c AS (
+  SELECT season, passer_player_id, rusher_player_id, receiver_player_id,
+    pass_attempt = 1 AS is_pass, rush_attempt = 1 AS is_rush,
+    coalesce(CASE WHEN isnan(pass_touchdown) THEN NULL ELSE pass_touchdown END, 0) AS ptd,
+    coalesce(CASE WHEN isnan(rush_touchdown) THEN NULL ELSE rush_touchdown END, 0) AS rtd
+  FROM plays
+  WHERE game_id IS NOT NULL AND NOT isnan(yardline_100) AND yardline_100 <= 20),
+r AS (
+  SELECT season, passer_player_id AS player_id, 1 AS pa, 0 AS ru, 0 AS tg, ptd AS td
+  FROM c WHERE is_pass AND passer_player_id IS NOT NULL
+  UNION ALL SELECT season, rusher_player_id, 0, 1, 0, rtd FROM c WHERE is_rush AND rusher_player_id IS NOT NULL
+  UNION ALL SELECT season, receiver_player_id, 0, 0, 1, ptd FROM c WHERE is_pass AND receiver_player_id IS NOT NULL)
+SELECT season, player_id, CAST(sum(pa) AS BIGINT) AS pass_attempts, CAST(sum(ru) AS BIGINT) AS rushes,
+  CAST(sum(tg) AS BIGINT) AS targets, CAST(sum(td) AS BIGINT) AS touchdowns
+FROM r GROUP BY season, player_id
+"""
+
+
+def player_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-season efficiency rates of each player."""
+    return analytics.player_season_rates(season_player_totals(spark, data_dir))
+
+
+def red_zone_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-season red-zone pass attempts, rushes, targets and touchdowns."""
+    return analytics.red_zone_opportunities(_plays(spark, data_dir))

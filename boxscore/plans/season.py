@@ -95,7 +95,7 @@ class FeedSeasonInputs(SeasonInputs):
 
     def injuries(self, season: int) -> DataFrame:
         reports = self.tables.injury_reports()
-        return reports.where(load_season(F.col("season"), season) == season)
+        return reports.where(load_season("season", season) == season)
 
 
 class LandedSeasonInputs(SeasonInputs):
@@ -288,20 +288,20 @@ def run_load(spark: SparkSession, transformed_dir: str, wh: Warehouse, season: i
     winners = latest_per_key(wh.read("stg_players"), ["player_id"], "src_seq")
     result.summary["dim_player"] = _guarded(
         "upsert_players",
-        lambda: wh.write_merge("dim_player", upsert_players(wh.read("dim_player"), winners, ts)))
+        lambda: wh.merge("dim_player", winners, lambda t, s: upsert_players(t, s, ts)))
     stop_check("upsert_players")
 
     staged_pg = wh.read("stg_player_game", schema=STAGED_PLAYER_GAME_SCHEMA)
     result.summary["fact_player_game"] = _guarded(
         "upsert_player_games",
-        lambda: wh.write_merge("fact_player_game", upsert_player_games(wh.read("fact_player_game"), staged_pg, ts)))
+        lambda: wh.merge("fact_player_game", staged_pg, lambda t, s: upsert_player_games(t, s, ts)))
     stop_check("upsert_player_games")
 
     injury_summary = None
     if not opts.skip_injuries and injuries is not None:
         try:
-            injury_summary = wh.write_merge("fact_player_injury", add_injuries(
-                wh.read("fact_player_injury"), wh.read("stg_injuries"), ts, opts.injury_mode))
+            injury_summary = wh.merge("fact_player_injury", wh.read("stg_injuries"),
+                                      lambda t, s: add_injuries(t, s, ts, opts.injury_mode))
         except Exception as e:  # injury errors only warn
             log.warning("injury load failed: %s", e)
     if injury_summary is None:

@@ -8,8 +8,10 @@ specs instead of hard-coding column lists.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -119,6 +121,9 @@ class TableSpec:
     name: str
     columns: tuple[Column, ...]
     key: tuple[str, ...] = field(default_factory=tuple)
+    # Storage partition as a function of the row (of its key, for keyed
+    # tables), so a merge touches only the partitions its source rows map to.
+    partition_of: Callable[[], object] | None = field(default=None, compare=False)
 
     @property
     def schema(self) -> StructType:
@@ -173,6 +178,18 @@ DIM_PLAYER = TableSpec(
     ("player_id",),
 )
 
+
+def _game_season_part():
+    """The season a game id starts with (``SSSS_WW_NNNNNNN``); any other id
+    maps to its own first characters, made safe for a folder name."""
+    return F.regexp_replace(F.substring(F.col("game_id"), 1, 4), "[^0-9A-Za-z]", "_")
+
+
+def _injury_season_part():
+    """The injury line's season; lines without one share a partition."""
+    return F.coalesce(F.col("season").cast("string"), F.lit("none"))
+
+
 FACT_PLAYER_GAME = TableSpec(
     "fact_player_game",
     (
@@ -182,6 +199,7 @@ FACT_PLAYER_GAME = TableSpec(
         _c("fantasy_points", DecimalType(6, 2), default=0), *AUDIT,
     ),
     ("game_id", "player_id"),
+    _game_season_part,
 )
 
 FACT_PLAYER_INJURY = TableSpec(
@@ -190,6 +208,8 @@ FACT_PLAYER_INJURY = TableSpec(
         _c("player_id", STR, 20), _c("season", SHORT), _c("week", TINY),
         _c("injury_type", STR, 100), _c("status", STR, 50), _c("created_at", TS),
     ),
+    (),
+    _injury_season_part,
 )
 
 META_RUN_STATE = TableSpec(

@@ -72,9 +72,10 @@ def narrowed(schema: StructType) -> StructType:
     ])
 
 
-def load_season(season: Column, fallback: int) -> Column:
-    """Season number of an injury line: the text's value, truncated toward
-    zero, when it reads as a decimal number; otherwise ``fallback``."""
+def load_season(season: str, fallback: int) -> Column:
+    """Season number of an injury line (column ``season``): the text's value,
+    truncated toward zero, when it reads as a decimal number; otherwise
+    ``fallback``."""
     return F.coalesce(text_to_number(season).cast("int"), F.lit(fallback)).cast("int")
 
 
@@ -132,7 +133,7 @@ def ingest_injuries(spark: SparkSession, feed_dir: str, out_dir: str, seasons: S
     """
     seasons = list(seasons)
     injuries = read_feed(spark, feed_dir, "injury_reports", required=("season",))
-    with_load = injuries.withColumn("load_season", load_season(F.col("season"), int(seasons[0])))
+    with_load = injuries.withColumn("load_season", load_season("season", int(seasons[0])))
     return land(with_load, out_dir, "load_season", seasons)
 
 

@@ -77,3 +77,19 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
             "or pass an explicit output folder"
         )
     return join_path(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def rename(spark: SparkSession, src: str, dest: str) -> None:
+    """Move ``src`` to ``dest`` (creating ``dest``'s parent)."""
+    fs, s = _fs_and_path(spark, src)
+    _, d = _fs_and_path(spark, dest)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dest}")
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created (never a caller's path)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -5,22 +5,31 @@ plan reads destroys the data the plan is still reading.  So every write of a
 table goes to a new version folder ``<root>/<table>/v<NNNNNNNN>``, and a
 version counts only once its ``_SUCCESS`` marker exists.  Readers always use
 the newest complete version; an interrupted write leaves an incomplete folder
-that is ignored (and overwritten by the next attempt at that number).  This
-assumes one writer per table at a time.
+that is ignored (the next write takes a higher number).  This assumes one
+writer per table at a time.
+
+A table whose spec names a ``partition_of`` function (of the key) keeps a
+version series per partition: ``<root>/<table>/part=<p>/v<N>``.  A merge
+then reads and rewrites only the partitions its source rows map to (a
+season's load touches one season of the player-game fact); the rest stay
+as they are.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boxscore.schemas import WAREHOUSE, TableSpec
-from boxscore.sources.paths import join_path, list_children, path_exists
+from boxscore.sources.paths import join_path, list_children, path_exists, remove_own_dir, rename, write_marker
 
 _PREFIX = "v"
+_PART = "part"
+ACTION = "_action"
 
 
 class Warehouse:
@@ -37,76 +46,183 @@ class Warehouse:
         self.root = root
         self.bases = dict(bases or {})
 
-    # -- versions ---------------------------------------------------------
+    # -- layout -------------------------------------------------------------
     def _table_dir(self, name: str) -> str:
         return join_path(self.root, name)
 
-    def versions(self, name: str) -> list[int]:
-        """Complete versions of a table, oldest first."""
+    @staticmethod
+    def _partitioned(name: str) -> bool:
+        spec = WAREHOUSE.get(name)
+        return spec is not None and spec.partition_of is not None
+
+    def _versions_in(self, folder: str) -> list[int]:
         out = []
-        for child in list_children(self.spark, self._table_dir(name)):
+        for child in list_children(self.spark, folder):
             if child.startswith(_PREFIX) and child[1:].isdigit():
-                if path_exists(self.spark, join_path(self._table_dir(name), child, "_SUCCESS")):
+                if path_exists(self.spark, join_path(folder, child, "_SUCCESS")):
                     out.append(int(child[1:]))
         return sorted(out)
 
+    def _next_version(self, folder: str) -> int:
+        """One above every version folder present, complete or not, so a new
+        write never lands on the leftovers of an interrupted one."""
+        nums = [int(c[1:]) for c in list_children(self.spark, folder)
+                if c.startswith(_PREFIX) and c[1:].isdigit()]
+        return max(nums, default=0) + 1
+
+    def versions(self, name: str) -> list[int]:
+        """Complete versions of an unpartitioned table, oldest first."""
+        return self._versions_in(self._table_dir(name))
+
+    def _partition_dirs(self, name: str) -> dict[str, str]:
+        base = self._table_dir(name)
+        return {c.split("=", 1)[1]: join_path(base, c)
+                for c in list_children(self.spark, base) if c.startswith(f"{_PART}=")}
+
+    def _latest_partition_paths(self, name: str, only: set[str] | None = None) -> dict[str, tuple[str, int]]:
+        out = {}
+        for p, folder in self._partition_dirs(name).items():
+            if only is not None and p not in only:
+                continue
+            vs = self._versions_in(folder)
+            if vs:
+                out[p] = (join_path(folder, f"{_PREFIX}{vs[-1]:08d}"), vs[-1])
+        return out
+
     def _version_dir(self, name: str, version: int) -> str:
         return join_path(self._table_dir(name), f"{_PREFIX}{version:08d}")
 
     def exists(self, name: str) -> bool:
+        if self._partitioned(name):
+            return bool(self._latest_partition_paths(name))
         return bool(self.versions(name))
 
-    # -- reads and writes -------------------------------------------------
+    # -- reads ----------------------------------------------------------------
+    def _schema_of(self, name: str, schema: StructType | None) -> StructType | None:
+        spec = WAREHOUSE.get(name)
+        return schema or (spec.schema if spec is not None else None)
+
     def read(self, name: str, version: int | None = None, schema: StructType | None = None) -> DataFrame:
         """The newest complete version (or ``version``).  Declared tables are
         read with their declared schema, so a version written with no rows
         (no data files) still reads, as an empty table."""
+        schema = self._schema_of(name, schema)
+        if self._partitioned(name):
+            paths = [p for p, _ in self._latest_partition_paths(name).values()]
+            if not paths:
+                return self._start_of(name, schema)
+            return self.spark.read.schema(schema).parquet(*paths)
         vs = self.versions(name)
         if not vs and version is None:
-            if name in self.bases:
-                return self.bases[name]
-            if name in WAREHOUSE:
-                return self.spark.createDataFrame([], WAREHOUSE[name].schema)
+            return self._start_of(name, schema)
         if not vs:
             raise FileNotFoundError(f"warehouse table {name} has no complete version")
         v = vs[-1] if version is None else version
-        spec = WAREHOUSE.get(name)
-        schema = schema or (spec.schema if spec is not None else None)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(self._version_dir(name, v))
 
-    def write(self, name: str, df: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it read back.
-
-        ``df`` may be derived from the current version: that one is never
-        touched, so a failed write loses nothing.
-        """
-        vs = self.versions(name)
-        v = (vs[-1] + 1) if vs else 1
-        path = self._version_dir(name, v)
-        writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
-        writer_df.write.mode("overwrite").parquet(path)
+    def _start_of(self, name: str, schema: StructType | None) -> DataFrame:
+        if name in self.bases:
+            return self.bases[name]
+        if schema is not None:
+            return self.spark.createDataFrame([], schema)
+        raise FileNotFoundError(f"warehouse table {name} has no complete version")
+
+    def read_partitions(self, name: str, parts: set[str]) -> DataFrame:
+        """Only the rows of the given partitions (of a partitioned table)."""
+        schema = self._schema_of(name, None)
+        paths = [p for p, _ in self._latest_partition_paths(name, parts).values()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    # -- writes ---------------------------------------------------------------
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version of ``name`` (all of it) and return
+        it read back.  ``df`` may be derived from the current version: that
+        one is never touched, so a failed write loses nothing."""
+        if self._partitioned(name):
+            self._write_partitions(name, df, replace_all=True)
+            return self.read(name)
+        v = self._next_version(self._table_dir(name))
+        df.write.mode("errorifexists").parquet(self._version_dir(name, v))
         spec = WAREHOUSE.get(name)
         return self.read(name, v, None if spec is not None and spec.names == df.columns else df.schema)
 
-    def write_merge(self, name: str, merged: DataFrame, action_col: str = "_action") -> dict[str, int]:
-        """Write a merge result (with its ``action_col``) as the next version
-        and return rows_after, inserted and updated, counted while writing."""
-        obs = Observation(f"merge_{name}_{uuid.uuid4().hex[:8]}")
+    def _write_partitions(self, name: str, df: DataFrame, replace_all: bool) -> set[str]:
+        """Write ``df`` split by the table's partition function, as the next
+        version of each partition it has rows for.  With ``replace_all``,
+        partitions it has no rows for get an empty next version.
+
+        One job writes every partition into a staging folder; each partition
+        folder is then moved to its next version and marked complete.
+        """
+        spec = WAREHOUSE[name]
+        stage = join_path(self._table_dir(name), f"_stage-{uuid.uuid4().hex[:12]}")
+        (
+            df.withColumn("_part", spec.partition_of())
+            .write.mode("overwrite").partitionBy("_part").parquet(stage)
+        )
+        written = {c.split("=", 1)[1] for c in list_children(self.spark, stage) if c.startswith("_part=")}
+        current = self._latest_partition_paths(name)
+        targets = set(written) | (set(current) if replace_all else set())
+        for p in sorted(targets):
+            folder = join_path(self._table_dir(name), f"{_PART}={p}")
+            dest = join_path(folder, f"{_PREFIX}{self._next_version(folder):08d}")
+            if p in written:
+                rename(self.spark, join_path(stage, f"_part={p}"), dest)
+                write_marker(self.spark, join_path(dest, "_SUCCESS"))
+            else:
+                self.spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(dest)
+        remove_own_dir(self.spark, stage)
+        return written
+
+    @staticmethod
+    def _observe(merged: DataFrame, action_col: str) -> tuple[DataFrame, Observation]:
+        obs = Observation(f"merge_{uuid.uuid4().hex[:12]}")
         observed = merged.observe(
             obs,
-            F.count(F.lit(1)).alias("rows_after"),
+            F.count(F.lit(1)).alias("rows"),
             F.count(F.when(F.col(action_col) == "insert", 1)).alias("inserted"),
             F.count(F.when(F.col(action_col) == "update", 1)).alias("updated"),
         )
-        self.write(name, observed.drop(action_col))
-        metrics = obs.get
-        return {k: int(metrics[k]) for k in ("rows_after", "inserted", "updated")}
+        return observed.drop(action_col), obs
+
+    def write_merge(self, name: str, merged: DataFrame, action_col: str = ACTION) -> dict[str, int]:
+        """Write a whole-table merge result (with its ``action_col``) as the
+        next version; rows_after, inserted and updated, counted while
+        writing."""
+        observed, obs = self._observe(merged, action_col)
+        self.write(name, observed)
+        m = obs.get
+        return {"rows_after": int(m["rows"]), "inserted": int(m["inserted"]), "updated": int(m["updated"])}
+
+    def merge(self, name: str, source: DataFrame,
+              merge_fn: Callable[[DataFrame, DataFrame], DataFrame]) -> dict[str, int]:
+        """Apply ``merge_fn(target, source)`` and write the result.
+
+        For a partitioned table that already has versions, only the
+        partitions the source maps to are read, merged and rewritten; the
+        (small) set of touched partition names is the only thing collected.
+        Otherwise the whole table is merged and written.
+        """
+        if not self._partitioned(name) or not self.exists(name):
+            return self.write_merge(name, merge_fn(self.read(name), source))
+        spec = WAREHOUSE[name]
+        touched = {r[0] for r in source.select(spec.partition_of().alias("p")).distinct().collect()}
+        target = self.read_partitions(name, touched)
+        observed, obs = self._observe(merge_fn(target, source), ACTION)
+        self._write_partitions(name, observed, replace_all=False)
+        m = obs.get
+        untouched = [p for q, (p, _) in self._latest_partition_paths(name).items() if q not in touched]
+        others = self.spark.read.schema(spec.schema).parquet(*untouched).count() if untouched else 0
+        return {"rows_after": int(m["rows"]) + others, "inserted": int(m["inserted"]),
+                "updated": int(m["updated"])}
 
     def write_counted(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its row count, counted
         while writing."""
-        obs = Observation(f"write_{name}_{uuid.uuid4().hex[:8]}")
+        obs = Observation(f"write_{uuid.uuid4().hex[:12]}")
         self.write(name, df.observe(obs, F.count(F.lit(1)).alias("rows")))
         return int(obs.get["rows"])
 
@@ -114,8 +230,7 @@ class Warehouse:
         """Create the table empty, with its declared types, unless it exists."""
         if self.exists(spec.name):
             return self.read(spec.name)
-        empty = self.spark.createDataFrame([], spec.schema)
-        return self.write(spec.name, empty)
+        return self.write(spec.name, self.spark.createDataFrame([], spec.schema))
 
     def init_all(self) -> list[str]:
         """Create every declared warehouse table that does not exist yet and
@@ -123,7 +238,3 @@ class Warehouse:
         for spec in WAREHOUSE.values():
             self.init_table(spec)
         return sorted(WAREHOUSE)
-
-    def seed(self, name: str, df: DataFrame) -> DataFrame:
-        """Start a table from existing rows (an earlier load's state)."""
-        return self.write(name, df)

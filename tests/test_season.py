@@ -101,3 +101,18 @@ def test_backfill_runs_every_season(spark, tiny, work_dir):
     assert out["meta_run_state"][2] == with_plays
     keys = season.SeasonRun(spark, tiny, work_dir).warehouse.read("fact_player_game")
     assert keys.groupBy("game_id", "player_id").count().where("count > 1").count() == 0
+
+
+def test_season_load_rewrites_only_its_partition(spark, tiny, work_dir):
+    run = season.SeasonRun(spark, tiny, work_dir)
+    wh = run.warehouse
+    run.transform(2024)
+    run.load(2024, T1, None, wh)
+    before = {p: v for p, (_, v) in wh._latest_partition_paths("fact_player_game").items()}
+    run.transform(2022)
+    run.load(2022, T2, None, wh)
+    after = {p: v for p, (_, v) in wh._latest_partition_paths("fact_player_game").items()}
+    assert after["2024"] == before["2024"]
+    assert after["2022"] == before.get("2022", 0) + 1
+    keys = wh.read("fact_player_game").groupBy("game_id", "player_id").count().where("count > 1")
+    assert keys.count() == 0
