@@ -15,14 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StringType
 
-from boxscore.functions import (
-    clamp,
-    cut_text,
-    full_name,
-    round_half_away,
-    text_to_int_or_zero,
-    text_to_number,
-)
+from boxscore.functions import full_name, text_to_int_or_zero, text_to_number
+from boxscore.functions.columns import number_sql, quoted
 from boxscore.schemas import STAGED_MEASURES, TableSpec
 
 log = logging.getLogger(__name__)
@@ -189,9 +183,9 @@ def conform_injuries(lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _default_or_null(spec_col) -> Column:
-    lit = F.lit(spec_col.default) if spec_col.default is not None else F.lit(None)
-    return lit.cast(spec_col.dtype.simpleString())
+def _default_sql(c) -> str:
+    value = "NULL" if c.default is None else repr(c.default)
+    return f"CAST({value} AS {c.dtype.simpleString()}) AS {quoted(c.name)}"
 
 
 def enforce_strict(df: DataFrame, spec: TableSpec, keep_extra: tuple[str, ...] = ()) -> DataFrame:
@@ -199,50 +193,52 @@ def enforce_strict(df: DataFrame, spec: TableSpec, keep_extra: tuple[str, ...] =
     than its declared length or any number outside its type's range.
 
     The error names table, column and value.  Omitted columns take their
-    default.  Characters are counted, not bytes.
+    default.  Characters are counted, not bytes.  The check is a
+    ``raise_error`` inside the same projection, so it costs no extra pass.
     """
-    cols = []
+    exprs = []
     types = {f.name: f.dataType for f in df.schema.fields}
     for c in spec.columns:
         if c.name not in types:
-            cols.append(_default_or_null(c).alias(c.name))
+            exprs.append(_default_sql(c))
             continue
-        v = F.col(c.name)
+        q, typ = quoted(c.name), c.dtype.simpleString()
+        v = q
         if isinstance(c.dtype, StringType) and c.length is not None:
-            bad = F.char_length(v) > c.length
-            v = F.when(bad, F.raise_error(F.concat(
-                F.lit(f"{spec.name}.{c.name} longer than {c.length} characters: "), v))).otherwise(v)
+            msg = f"'{spec.name}.{c.name} longer than {c.length} characters: '"
+            v = f"CASE WHEN char_length({q}) > {c.length} THEN raise_error(concat({msg}, {q})) ELSE {q} END"
         elif type(c.dtype) in INT_RANGES:
             lo, hi = INT_RANGES[type(c.dtype)]
-            as_num = text_to_number(c.name, types[c.name])
-            bad = (as_num < lo) | (as_num > hi)
-            v = F.when(bad, F.raise_error(F.concat(
-                F.lit(f"{spec.name}.{c.name} out of range: "), v.cast("string")))).otherwise(v)
-        cols.append(v.cast(c.dtype.simpleString()).alias(c.name))
-    extra = [F.col(c) for c in keep_extra if c in types and c not in spec.names]
-    return df.select(*cols, *extra)
+            num = number_sql(q, types[c.name])
+            msg = f"'{spec.name}.{c.name} out of range: '"
+            v = (f"CASE WHEN {num} < {lo} OR {num} > {hi} "
+                 f"THEN raise_error(concat({msg}, CAST({q} AS STRING))) ELSE {q} END")
+        exprs.append(f"CAST({v} AS {typ}) AS {q}")
+    extra = [quoted(c) for c in keep_extra if c in types and c not in spec.names]
+    return df.selectExpr(*exprs, *extra)
 
 
 def enforce_lenient(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Fit ``df`` to ``spec`` without failing: cut long text, round numbers
     (halves away from zero) and clamp them to the type's range.  NULL stays
-    NULL in every column."""
-    cols = []
+    NULL in every column (a bare ``least``/``greatest`` would turn NULL into
+    a bound)."""
+    exprs = []
     types = {f.name: f.dataType for f in df.schema.fields}
     for c in spec.columns:
         if c.name not in types:
-            cols.append(_default_or_null(c).alias(c.name))
+            exprs.append(_default_sql(c))
             continue
-        v = F.col(c.name)
+        q, typ = quoted(c.name), c.dtype.simpleString()
+        v = q
         if isinstance(c.dtype, StringType) and c.length is not None:
-            v = cut_text(v, c.length)
+            v = f"substring({q}, 1, {c.length})"
         elif type(c.dtype) in INT_RANGES:
             lo, hi = INT_RANGES[type(c.dtype)]
-            src = types[c.name]
-            num = text_to_number(c.name, src)
-            v = clamp(round_half_away(num), lo, hi)
-        cols.append(v.cast(c.dtype.simpleString()).alias(c.name))
-    return df.select(*cols)
+            num = f"round({number_sql(q, types[c.name])}, 0)"
+            v = f"CASE WHEN {num} IS NULL THEN NULL ELSE least(greatest({num}, {lo}), {hi}) END"
+        exprs.append(f"CAST({v} AS {typ}) AS {q}")
+    return df.selectExpr(*exprs)
 
 
 def length_violations(df: DataFrame, table_name: str, limits: dict[str, int]) -> DataFrame:

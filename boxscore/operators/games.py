@@ -15,20 +15,9 @@ from pyspark.sql import functions as F
 
 from boxscore.functions import date_to_key, is_one, nan_to_null
 from boxscore.operators.merge import ts_literal
+from boxscore.operators.sizing import bounded_broadcast
 from boxscore.schemas import DIM_DATE, DIM_GAME, DIM_TEAM, FACT_TEAM_GAME
 
-# Above this many rows a reference table is joined with a shuffle instead of
-# being broadcast.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``limit``
-    rows; otherwise return it as is and let the planner shuffle."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def latest_schedule(schedules: DataFrame) -> DataFrame:
     """One row per game_id: the row with the latest ``updated_at``.
 
