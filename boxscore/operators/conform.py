@@ -40,6 +40,27 @@ PLAYER_VERSION_COLUMNS = ["player_id", "first_name", "last_name", "position", "b
 INJURY_COLUMNS = ["player_id", "season", "week", "injury_type", "status"]
 
 
+def project_required(df: DataFrame, wanted: list[str]) -> DataFrame:
+    """Keep exactly the listed columns; an absent one raises, naming it."""
+    missing = [c for c in wanted if c not in set(df.columns)]
+    if missing:
+        raise KeyError(f"required columns absent: {missing}")
+    return df.select(*wanted)
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns; names absent from ``df`` are ignored.  A rename that
+    would leave two columns with one name raises instead of producing an
+    ambiguous frame."""
+    have = list(df.columns)
+    applied = {old: new for old, new in mapping.items() if old in have}
+    result = [applied.get(c, c) for c in have]
+    dupes = sorted({c for c in result if result.count(c) > 1})
+    if dupes:
+        raise ValueError(f"renaming would duplicate columns {dupes}")
+    return df.withColumnsRenamed(applied) if applied else df
+
+
 def project_available(df: DataFrame, wanted: list[str], warn: bool = False) -> DataFrame:
     """Keep the listed columns that exist, in list order."""
     have = set(df.columns)

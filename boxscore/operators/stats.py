@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from boxscore.functions import date_to_key, is_one, key_to_date, nan_to_null
+from boxscore.functions import date_to_key, key_to_date
 
 KEYS = ("game_id", "player_id")
 
@@ -67,10 +67,6 @@ PLAYER_GAME_SCHEMA = StructType(
 )
 
 
-def _sum_whole(c) -> F.Column:
-    return F.coalesce(F.sum(c), F.lit(0.0)).cast("bigint")
-
-
 def role_stats(plays: DataFrame, role: Role) -> DataFrame:
     """One row per (game_id, role player) over the role's qualifying plays.
 

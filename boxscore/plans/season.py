@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from typing import Callable
@@ -157,18 +158,23 @@ def run_transform(spark: SparkSession, inputs: SeasonInputs, out_dir: str, seaso
     (and does not stop the others), otherwise 'ok' with the rows written.
     Outputs of other seasons stay unchanged; rerunning replaces this one.
     """
-    results = []
-    for branch, build in transform_branches(inputs, season).items():
+    def run_branch(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, str, int]:
+        branch, build = item
         try:
-            df = build()
-            rows = _write_season(df, join_path(out_dir, branch), season)
-            results.append((branch, "ok" if rows > 0 else "skipped", rows))
+            rows = _write_season(build(), join_path(out_dir, branch), season)
+            return branch, ("ok" if rows > 0 else "skipped"), rows
         except MissingInputError as e:
             log.warning("transform branch %s skipped: %s", branch, e)
-            results.append((branch, "skipped", 0))
+            return branch, "skipped", 0
         except Exception as e:  # a failed branch is reported, not raised
             log.error("transform branch %s failed: %s", branch, e)
-            results.append((branch, "failed", 0))
+            return branch, "failed", 0
+
+    # The branches are independent Spark jobs; submitting them together lets
+    # the scheduler run them side by side on the cluster.
+    branches = list(transform_branches(inputs, season).items())
+    with ThreadPoolExecutor(max_workers=len(branches)) as pool:
+        results = list(pool.map(run_branch, branches))
     return spark.createDataFrame(results, STATUS_SCHEMA)
 
 
@@ -217,8 +223,9 @@ def read_transformed(spark: SparkSession, transformed_dir: str, branch: str, sea
 
 
 def stage_season(wh: Warehouse, players: DataFrame, player_game: DataFrame, injuries: DataFrame | None,
-                 game_dates: DataFrame | None = None) -> dict[str, int]:
-    """Replace the three staging tables with this run's rows.
+                 game_dates: DataFrame | None = None, if_exists: str = "replace") -> dict[str, int]:
+    """Replace (or, with ``if_exists``, append to or refuse to overwrite)
+    the three staging tables with this run's rows.
 
     Players and player games are typed strictly (a value that does not fit
     fails the write, which then leaves no new version); injuries leniently.
@@ -237,13 +244,14 @@ def stage_season(wh: Warehouse, players: DataFrame, player_game: DataFrame, inju
     else:
         staged_inj = conform.enforce_lenient(conform.conform_injuries(injuries), schemas.STG_INJURIES)
         quarantine = quality.injury_quarantine(injuries)
-    counts = {
-        "stg_players": wh.write_counted("stg_players", staged_players),
-        "stg_player_game": wh.write_counted("stg_player_game", staged_pg),
-        "stg_injuries": wh.write_counted("stg_injuries", staged_inj),
-    }
-    if quarantine is not None:
-        wh.write_counted("injury_quarantine", quarantine)
+    writes = {"stg_players": staged_players, "stg_player_game": staged_pg, "stg_injuries": staged_inj}
+    # Independent writes of separate tables, submitted together.
+    with ThreadPoolExecutor(max_workers=len(writes) + 1) as pool:
+        futures = {name: pool.submit(wh.write_staging, name, df, if_exists) for name, df in writes.items()}
+        if quarantine is not None:
+            futures["injury_quarantine"] = pool.submit(wh.write_counted, "injury_quarantine", quarantine)
+        counts = {name: f.result() for name, f in futures.items()}
+    counts.pop("injury_quarantine", None)
     return counts
 
 

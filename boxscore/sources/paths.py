@@ -63,19 +63,15 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 def shared_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs under the cluster's shared
-    checkpoint folder (``spark.checkpoint.dir``).
+    checkpoint folder (``spark.checkpoint.dir``), or, when the session names
+    none, under its table warehouse folder (``spark.sql.warehouse.dir``).
 
     Executors on every node can read and write there, unlike a
-    machine-local temporary folder.  Raises when the session names none.
+    machine-local temporary folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (a folder every executor can reach) "
-            "or pass an explicit output folder"
-        )
+        root = join_path(spark.conf.get("spark.sql.warehouse.dir"), "boxscore-work")
     return join_path(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 

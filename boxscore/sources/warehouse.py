@@ -219,6 +219,21 @@ class Warehouse:
         return {"rows_after": int(m["rows"]) + others, "inserted": int(m["inserted"]),
                 "updated": int(m["updated"])}
 
+    def write_staging(self, name: str, df: DataFrame, if_exists: str = "replace") -> int:
+        """Write a staging table: ``replace`` its contents, ``append`` to
+        them, or ``fail`` if it already has rows written.  Returns the rows
+        written by this call (counted while writing)."""
+        if if_exists == "fail" and self.exists(name):
+            raise FileExistsError(f"staging table {name} already exists")
+        if if_exists == "append" and self.exists(name):
+            obs = Observation(f"append_{uuid.uuid4().hex[:12]}")
+            added = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            self.write(name, self.read(name).unionByName(added, allowMissingColumns=True))
+            return int(obs.get["rows"])
+        if if_exists not in ("replace", "append", "fail"):
+            raise ValueError(f"unknown if_exists {if_exists!r}")
+        return self.write_counted(name, df)
+
     def write_counted(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its row count, counted
         while writing."""

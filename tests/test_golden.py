@@ -273,3 +273,26 @@ def test_injury_fact_pads_absent_columns(spark, caplog):
     assert out.first()["status"] is None
     with pytest.raises(KeyError):
         conform.injury_fact(lines.drop("player_id"))
+
+
+def test_rename_ignores_absent_and_rejects_duplicates(spark):
+    df = spark.createDataFrame([(1, 2)], "completions int, pass_completions int")
+    assert conform.rename_columns(df, {"nope": "x"}).columns == ["completions", "pass_completions"]
+    with pytest.raises(ValueError):
+        conform.rename_columns(df, {"pass_completions": "completions"})
+    with pytest.raises(KeyError):
+        conform.project_required(df, ["completions", "missing"])
+
+
+def test_staging_modes(spark, tmp_path):
+    from boxscore.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    rows = spark.createDataFrame([("P1", 2024, 3, "Knee", "Out")], schemas.STG_INJURIES.schema)
+    assert wh.write_staging("stg_injuries", rows) == 1
+    assert wh.write_staging("stg_injuries", rows, "append") == 1
+    assert wh.read("stg_injuries").count() == 2
+    assert wh.write_staging("stg_injuries", rows, "replace") == 1
+    assert wh.read("stg_injuries").count() == 1
+    with pytest.raises(FileExistsError):
+        wh.write_staging("stg_injuries", rows, "fail")

@@ -116,3 +116,82 @@ def test_season_load_rewrites_only_its_partition(spark, tiny, work_dir):
     assert after["2022"] == before.get("2022", 0) + 1
     keys = wh.read("fact_player_game").groupBy("game_id", "player_id").count().where("count > 1")
     assert keys.count() == 0
+
+
+class _Inputs(season.SeasonInputs):
+    """Season inputs where each feed can be replaced by a made-up frame."""
+
+    def __init__(self, base: season.SeasonInputs, **overrides):
+        self.base, self.overrides = base, overrides
+
+    def rosters(self, s):
+        return self.overrides.get("rosters", self.base.rosters)(s)
+
+    def plays(self, s):
+        return self.overrides.get("plays", self.base.plays)(s)
+
+    def injuries(self, s):
+        return self.overrides.get("injuries", self.base.injuries)(s)
+
+
+def test_failed_branch_does_not_stop_the_others(spark, tiny, work_dir):
+    base = season.FeedSeasonInputs(spark, tiny)
+    no_player_id = _Inputs(base, injuries=lambda s: base.injuries(s).drop("player_id"))
+    out = {r["branch"]: (r["status"], r["rows"]) for r in
+           season.run_transform(spark, no_player_id, work_dir + "/t", 2024).collect()}
+    assert out["injuries"] == ("failed", 0)
+    assert out["players"][0] == "ok" and out["player_game"][0] == "ok"
+
+
+def test_absent_status_column_loads_as_null(spark, tiny, work_dir):
+    base = season.FeedSeasonInputs(spark, tiny)
+    no_status = _Inputs(base, injuries=lambda s: base.injuries(s).drop("status"))
+    season.run_transform(spark, no_status, work_dir + "/t", 2024)
+    inj = season.read_transformed(spark, work_dir + "/t", "injuries", 2024, True)
+    assert "status" in inj.columns and inj.where("status IS NOT NULL").count() == 0
+
+
+def test_strict_violation_leaves_warehouse_intact(spark, tiny, work_dir):
+    base = season.FeedSeasonInputs(spark, tiny)
+    # A made-up overlong player id on every roster line.
+    long_ids = _Inputs(base, rosters=lambda s: base.rosters(s).withColumn("player_id", F.lit("X" * 25)))
+    season.run_transform(spark, long_ids, work_dir + "/t", 2024)
+    wh = season.open_warehouse(spark, work_dir + "/wh", tiny)
+    with pytest.raises(season.WarehouseWriteError):
+        season.run_load(spark, work_dir + "/t", wh, 2024, T1)
+    assert not wh.exists("dim_player") and not wh.exists("fact_player_game")
+
+
+def test_missing_player_input_fails_before_writing(spark, tiny, work_dir):
+    wh = season.open_warehouse(spark, work_dir + "/wh", tiny)
+    with pytest.raises(feeds.MissingInputError):
+        season.run_load(spark, work_dir + "/nothing", wh, 2024, T1)
+    assert not any(wh.exists(t) for t in ("stg_players", "dim_player", "fact_player_game"))
+
+
+def test_skip_injuries_leaves_injury_fact_unchanged(spark, tiny, work_dir):
+    run = season.SeasonRun(spark, tiny, work_dir)
+    run.transform(2024)
+    before = run.warehouse.read("fact_player_injury").count()
+    res = run.load(2024, T1, season.LoadOptions(skip_injuries=True))
+    assert res.summary["fact_player_injury"] == {"rows_after": before, "inserted": 0, "updated": 0}
+
+
+def test_append_mode_repeats_lines_on_rerun(spark, tiny, work_dir):
+    run = season.SeasonRun(spark, tiny, work_dir)
+    run.transform(2024)
+    opts = season.LoadOptions(injury_mode="append")
+    first = run.load(2024, T1, opts)
+    second = run.load(2024, T2, opts)
+    staged = first.staged["stg_injuries"]
+    assert first.summary["fact_player_injury"]["inserted"] == staged
+    assert second.summary["fact_player_injury"]["inserted"] == staged
+    assert second.summary["fact_player_injury"]["rows_after"] == \
+        first.summary["fact_player_injury"]["rows_after"] + staged
+
+
+def test_command_line_exit_status(spark, tiny, tmp_path):
+    from boxscore.__main__ import main
+
+    assert main(["--feeds", tiny, "--season", "2024", "--work", str(tmp_path / "ok")]) == 0
+    assert main(["--feeds", tiny, "--season", "2018", "--work", str(tmp_path / "none")]) == 2
