@@ -264,16 +264,16 @@ def enforce_lenient(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def length_violations(df: DataFrame, table_name: str, limits: dict[str, int]) -> DataFrame:
     """(table_name, column_name, value, length, limit) for every text value
-    longer than its limit, one row per offending input row."""
+    longer than its limit, one row per offending value and input row.  Each
+    row emits only its offending values (most rows emit none), so nothing is
+    multiplied before the filter."""
     have = set(df.columns)
-    checks = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
-                 F.lit(n).alias("limit"))
+    checks = ", ".join(
+        f"CASE WHEN char_length({quoted(c)}) > {n} THEN named_struct('column_name', '{c}', "
+        f"'value', CAST({quoted(c)} AS STRING), 'length', char_length({quoted(c)}), 'limit', {n}) END"
         for c, n in limits.items() if c in have
-    ])
+    )
     return (
-        df.select(F.explode(checks).alias("v"))
-        .select(F.lit(table_name).alias("table_name"), "v.column_name", "v.value",
-                F.char_length("v.value").alias("length"), "v.limit")
-        .where(F.col("length") > F.col("limit"))
+        df.selectExpr(f"explode(array_compact(array({checks}))) AS v")
+        .selectExpr(f"'{table_name}' AS table_name", "v.column_name", "v.value", "v.length", "v.limit")
     )

@@ -296,3 +296,15 @@ def test_staging_modes(spark, tmp_path):
     assert wh.read("stg_injuries").count() == 1
     with pytest.raises(FileExistsError):
         wh.write_staging("stg_injuries", rows, "fail")
+
+
+def test_warehouse_init_creates_every_declared_table(spark, tmp_path):
+    from boxscore.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    names = wh.init_all()
+    assert names == sorted(schemas.WAREHOUSE)
+    for name in names:
+        df = wh.read(name)
+        assert df.count() == 0
+        assert [f.dataType for f in df.schema.fields] == [f.dataType for f in schemas.WAREHOUSE[name].schema.fields]
