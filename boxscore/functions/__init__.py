@@ -2,32 +2,22 @@
 
 from boxscore.functions.columns import (
     DECIMAL_TEXT,
-    clamp,
-    cut_text,
     date_to_key,
     full_name,
     is_one,
     key_to_date,
     nan_to_null,
-    round_half_away,
-    sum_or_zero,
     text_to_int_or_zero,
     text_to_number,
-    whole_sum,
 )
 
 __all__ = [
     "DECIMAL_TEXT",
-    "clamp",
-    "cut_text",
     "date_to_key",
     "full_name",
     "is_one",
     "key_to_date",
     "nan_to_null",
-    "round_half_away",
-    "sum_or_zero",
     "text_to_int_or_zero",
     "text_to_number",
-    "whole_sum",
 ]

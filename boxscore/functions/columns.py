@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
+from pyspark.sql.types import DataType, StringType
 
 # A decimal number as written in the feeds: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent.  Spark's own cast
@@ -32,15 +32,6 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def sum_or_zero(c: str | Column) -> Column:
-    """Sum that skips NULL and NaN and gives 0 when nothing remains."""
-    return F.coalesce(F.sum(nan_to_null(c)), F.lit(0.0))
-
-
-def whole_sum(c: str | Column) -> Column:
-    """``sum_or_zero`` returned as a bigint (the inputs are whole numbers)."""
-    return sum_or_zero(c).cast("bigint")
-
 
 def is_one(c: str | Column) -> Column:
     """True only when a flag equals 1; NULL, NaN and other values are false."""
@@ -92,24 +83,3 @@ def key_to_date(k: str | Column) -> Column:
     """Integer ``YYYYMMDD`` back to a date; an invalid key gives NULL."""
     k = col_of(k)
     return F.try_to_date(k.cast("string"), "yyyyMMdd")
-
-
-def clamp(c: str | Column, lo: int, hi: int) -> Column:
-    """Clamp into ``[lo, hi]``; NULL stays NULL (``least``/``greatest`` alone
-    would skip the NULL and return a bound)."""
-    c = col_of(c)
-    return F.when(c.isNull(), c).otherwise(F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))
-
-
-def round_half_away(c: str | Column) -> Column:
-    """Round to the nearest integer, halves away from zero."""
-    return F.round(col_of(c), 0)
-
-
-def cut_text(c: str | Column, n: int) -> Column:
-    """The first ``n`` characters (code points, not bytes)."""
-    return F.substring(col_of(c), 1, n)
-
-
-def is_floating(t: DataType) -> bool:
-    return isinstance(t, (DoubleType, FloatType))

@@ -266,14 +266,23 @@ def _guarded(step: str, fn):
 
 def run_load(spark: SparkSession, transformed_dir: str, wh: Warehouse, season: int,
              ts: datetime | None = None, schedules: DataFrame | None = None,
-             options: LoadOptions | None = None) -> LoadResult:
-    """Load one season into the warehouse and report per-table counts."""
+             options: LoadOptions | None = None, statuses: dict[str, str] | None = None) -> LoadResult:
+    """Load one season into the warehouse and report per-table counts.
+
+    ``statuses`` (branch -> status of this run's transform) makes the load
+    use only outputs this run wrote: a branch that was skipped or failed
+    counts as missing even if an older run left output for the season.
+    """
     opts = options or LoadOptions()
     ts = run_time(ts)
+    fresh = {b: (statuses is None or statuses.get(b) == "ok") for b in BRANCHES}
+    for branch in ("players", "player_game"):
+        if not fresh[branch]:
+            raise MissingInputError(f"{branch} for season {season} was not produced by this run")
     players = read_transformed(spark, transformed_dir, "players", season, required=True)
     player_game = read_transformed(spark, transformed_dir, "player_game", season, required=True)
     injuries = None
-    if not opts.skip_injuries:
+    if not opts.skip_injuries and fresh["injuries"]:
         try:
             injuries = read_transformed(spark, transformed_dir, "injuries", season, required=False)
         except Exception as e:
@@ -326,6 +335,11 @@ def run_load(spark: SparkSession, transformed_dir: str, wh: Warehouse, season: i
     return result
 
 
+def statuses_of(transform_result: DataFrame) -> dict[str, str]:
+    """Branch -> status from a transform's three status rows."""
+    return {r["branch"]: r["status"] for r in transform_result.collect()}
+
+
 def summary_frame(spark: SparkSession, result: LoadResult) -> DataFrame:
     return spark.createDataFrame(result.as_rows(), SUMMARY_SCHEMA)
 
@@ -343,6 +357,7 @@ class SeasonRun:
     feed_dir: str
     work_dir: str
     _warehouse: Warehouse | None = None
+    _statuses: dict[int, dict[str, str]] = field(default_factory=dict)
 
     @property
     def transformed_dir(self) -> str:
@@ -355,14 +370,16 @@ class SeasonRun:
         return self._warehouse
 
     def transform(self, season: int) -> DataFrame:
-        return run_transform(self.spark, FeedSeasonInputs(self.spark, self.feed_dir),
-                             self.transformed_dir, season)
+        out = run_transform(self.spark, FeedSeasonInputs(self.spark, self.feed_dir),
+                            self.transformed_dir, season)
+        self._statuses[season] = statuses_of(out)
+        return out
 
     def load(self, season: int, ts: datetime | None = None, options: LoadOptions | None = None,
              wh: Warehouse | None = None) -> LoadResult:
         schedules = FeedTables(self.spark, self.feed_dir).schedules()
         return run_load(self.spark, self.transformed_dir, wh or self.warehouse, season, ts,
-                        schedules, options)
+                        schedules, options, self._statuses.get(season))
 
 
 def _new_run(spark: SparkSession, feed_dir: str, name: str, work_dir: str | None) -> SeasonRun:
@@ -480,10 +497,10 @@ def season_etl_run(spark: SparkSession, feed_dir: str, season: int = 2025, ts: d
         ingest_injuries(spark, feed_dir, landed["injuries"], [season])
         inputs = LandedSeasonInputs(spark, landed["plays"], landed["rosters"], landed["injuries"])
         transformed = join_path(work, "transformed")
-        run_transform(spark, inputs, transformed, season)
+        statuses = statuses_of(run_transform(spark, inputs, transformed, season))
         wh = open_warehouse(spark, join_path(work, "warehouse"), feed_dir)
         schedules = FeedTables(spark, feed_dir).schedules()
-        result = run_load(spark, transformed, wh, season, ts, schedules, options)
+        result = run_load(spark, transformed, wh, season, ts, schedules, options, statuses)
         return SeasonOutcome("success", summary_frame(spark, result))
     except MissingInputError as e:
         log.error("missing input: %s", e)

@@ -195,3 +195,16 @@ def test_command_line_exit_status(spark, tiny, tmp_path):
 
     assert main(["--feeds", tiny, "--season", "2024", "--work", str(tmp_path / "ok")]) == 0
     assert main(["--feeds", tiny, "--season", "2018", "--work", str(tmp_path / "none")]) == 2
+
+
+def test_load_ignores_output_left_by_an_older_run(spark, tiny, work_dir):
+    base = season.FeedSeasonInputs(spark, tiny)
+    out = work_dir + "/t"
+    season.run_transform(spark, base, out, 2024)
+    no_rosters = _Inputs(base, rosters=lambda s: base.rosters(s).where("false"))
+    statuses = season.statuses_of(season.run_transform(spark, no_rosters, out, 2024))
+    assert statuses["players"] == "skipped"
+    wh = season.open_warehouse(spark, work_dir + "/wh", tiny)
+    with pytest.raises(feeds.MissingInputError):
+        season.run_load(spark, out, wh, 2024, T1, statuses=statuses)
+    assert not wh.exists("dim_player")
