@@ -208,3 +208,41 @@ def red_zone_opportunities(plays: DataFrame, yards: int = RED_ZONE_YARDS) -> Dat
         F.sum("targets").cast("bigint").alias("targets"),
         F.sum("touchdowns").cast("bigint").alias("touchdowns"),
     )
+
+
+def drive_summary(plays: DataFrame) -> DataFrame:
+    """Per (game_id, drive): the offense (posteam; the most frequent non-NULL
+    one, ties to the smaller), plays, yards gained, touchdowns, giveaways
+    (interceptions plus fumbles lost) and the game clock at the drive's first
+    and last play.  Rows without a game or drive number are skipped; yards
+    and flags skip NULL and NaN.
+
+    Counted per (game, drive, team) first, so the offense is picked from a
+    handful of rows per drive; both steps are grouped aggregates with
+    map-side partials."""
+    def s(c):
+        return F.coalesce(F.sum(nan_to_null(c)), F.lit(0.0))
+
+    per_team = (
+        plays.where(F.col("game_id").isNotNull() & F.col("drive").isNotNull())
+        .groupBy("game_id", "drive", "posteam")
+        .agg(
+            F.count(F.lit(1)).alias("plays"),
+            s("yards_gained").alias("yards"),
+            (s("pass_touchdown") + s("rush_touchdown")).alias("touchdowns"),
+            (s("interception") + s("fumble_lost")).alias("giveaways"),
+            F.max(nan_to_null("game_seconds_remaining")).alias("start_seconds"),
+            F.min(nan_to_null("game_seconds_remaining")).alias("end_seconds"),
+        )
+    )
+    # Non-NULL teams first, then the most plays, then the smaller name.
+    offense_order = F.struct(F.col("posteam").isNull(), -F.col("plays"), F.col("posteam"))
+    return per_team.groupBy("game_id", "drive").agg(
+        F.min_by("posteam", offense_order).alias("posteam"),
+        F.sum("plays").cast("bigint").alias("plays"),
+        F.sum("yards").cast("bigint").alias("yards"),
+        F.sum("touchdowns").cast("bigint").alias("touchdowns"),
+        F.sum("giveaways").cast("bigint").alias("giveaways"),
+        F.max("start_seconds").cast("double").alias("start_seconds"),
+        F.min("end_seconds").cast("double").alias("end_seconds"),
+    )

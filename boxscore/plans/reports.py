@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxscore.operators import conform, plays as play_ops, quality, stats
+from boxscore.operators import analytics, conform, plays as play_ops, quality, stats
 from boxscore.plans.rollups import PLAYER_GAME_ROWS_SQL
 from boxscore.plans.staging import CONFORM_INJURIES_SQL, CONFORM_PLAYER_GAME_SQL
 from boxscore.sources.tables import FeedTables
@@ -139,3 +139,31 @@ def changed_player_games(spark: SparkSession, data_dir: str) -> DataFrame:
     t = FeedTables(spark, data_dir)
     staged = conform.conform_player_game(stats.player_game_stats(t.plays()))
     return quality.changed_player_games(staged, t.prior("fact_player_game"))
+
+
+DRIVE_SUMMARY_SQL = f"""
+WITH p AS ({LATEST_PLAY_VERSIONS_SQL}),
+t AS (
+  SELECT game_id, drive, posteam, count(*) AS plays,
+    coalesce(sum(CASE WHEN isnan(yards_gained) THEN NULL ELSE yards_gained END), 0) AS yards,
+    coalesce(sum(CASE WHEN isnan(pass_touchdown) THEN NULL ELSE pass_touchdown END), 0)
+      + coalesce(sum(CASE WHEN isnan(rush_touchdown) THEN NULL ELSE rush_touchdown END), 0) AS touchdowns,
+    coalesce(sum(CASE WHEN isnan(interception) THEN NULL ELSE interception END), 0)
+      + coalesce(sum(CASE WHEN isnan(fumble_lost) THEN NULL ELSE fumble_lost END), 0) AS giveaways,
+    max(CASE WHEN isnan(game_seconds_remaining) THEN NULL ELSE game_seconds_remaining END) AS s0,
+    min(CASE WHEN isnan(game_seconds_remaining) THEN NULL ELSE game_seconds_remaining END) AS s1
+  FROM p WHERE game_id IS NOT NULL AND drive IS NOT NULL GROUP BY game_id, drive, posteam),
+r AS (SELECT *, row_number() OVER (PARTITION BY game_id, drive
+        ORDER BY posteam IS NULL, plays DESC, posteam COLLATE "C") AS rn FROM t)
+SELECT game_id, drive, max(CASE WHEN rn = 1 THEN posteam END) AS posteam,
+  CAST(sum(plays) AS BIGINT) AS plays, CAST(sum(yards) AS BIGINT) AS yards,
+  CAST(sum(touchdowns) AS BIGINT) AS touchdowns, CAST(sum(giveaways) AS BIGINT) AS giveaways,
+  CAST(max(s0) AS DOUBLE) AS start_seconds, CAST(min(s1) AS DOUBLE) AS end_seconds
+FROM r GROUP BY game_id, drive
+"""
+
+
+def drive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per game and drive over the latest version of each play:
+    offense, plays, yards, touchdowns, giveaways and the clock span."""
+    return analytics.drive_summary(play_ops.latest_play_versions(FeedTables(spark, data_dir).plays()))
