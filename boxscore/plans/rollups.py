@@ -17,7 +17,9 @@ from boxscore.operators.conform import conform_player_game
 from boxscore.operators.merge import run_time
 from boxscore.operators.upserts import upsert_player_games
 from boxscore.operators.stats import attach_game_dates, last_game_date
+from boxscore.sources.paths import join_path, shared_work_dir
 from boxscore.sources.tables import FeedTables
+from boxscore.sources.warehouse import Warehouse
 
 # Per-role rows of the play feed, with NaN read as NULL (DuckDB).
 PLAYER_GAME_ROWS_SQL = """
@@ -284,13 +286,16 @@ def fantasy_points_column(weights: dict[str, float] | None = None) -> F.Column:
 
 
 def fantasy_points(spark: SparkSession, data_dir: str, ts: datetime | None = None,
-                   weights: dict[str, float] | None = None) -> DataFrame:
-    """The player-game fact after merging the feed's fresh stats, with every
-    row's fantasy points computed from its stored measures."""
+                   weights: dict[str, float] | None = None, work_dir: str | None = None) -> DataFrame:
+    """Merge the feed's fresh player-game stats into the stored fact, score
+    every row from its stored measures into the declared decimal column,
+    write the fact and return it read back."""
     t = FeedTables(spark, data_dir)
     staged = conform_player_game(stats.player_game_stats(t.plays()))
     merged = upsert_player_games(t.prior("fact_player_game"), staged, run_time(ts))
-    return merged.drop("_action").withColumn("fantasy_points", fantasy_points_column(weights))
+    scored = merged.drop("_action").withColumn("fantasy_points", fantasy_points_column(weights))
+    wh = Warehouse(spark, join_path(work_dir or shared_work_dir(spark, "fantasy"), "warehouse"))
+    return wh.write("fact_player_game", scored)
 
 
 PLAYER_SEASON_RATES_SQL = f"""

@@ -308,3 +308,17 @@ def test_warehouse_init_creates_every_declared_table(spark, tmp_path):
         df = wh.read(name)
         assert df.count() == 0
         assert [f.dataType for f in df.schema.fields] == [f.dataType for f in schemas.WAREHOUSE[name].schema.fields]
+
+
+def test_fantasy_points_scoring(spark):
+    from boxscore.plans.rollups import fantasy_points_column
+
+    # 250 pass yards, 2 pass TDs, 1 interception, 30 rush yards, 1 rush TD,
+    # 4 receptions for 41 yards, 1 fumble: 10 + 8 - 2 + 3 + 6 + 4 + 4.1 - 2.
+    df = spark.createDataFrame(
+        [(250, 2, 1, 30, 1, 4, 41, 0, 1)],
+        "pass_yards int, pass_tds int, interception int, rush_yards int, rush_tds int, "
+        "receptions int, rec_yards int, rec_tds int, fumbles int",
+    )
+    got = df.select(fantasy_points_column().alias("p")).first()["p"]
+    assert got == decimal.Decimal("31.10")
