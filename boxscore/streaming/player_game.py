@@ -11,6 +11,8 @@ partial costs O(batch), and sums compose.  Exactly once: the file source
 records which files form batch N in the checkpoint, so a batch replayed
 after a failure reads the same files and overwrites its own partial folder
 with the same rows; a batch is never counted twice or skipped.
+:func:`compact` folds the partials written so far into a base table that
+records the last batch it covers, so reads stay cheap as batches pile up.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from boxscore import schemas
 from boxscore.operators.stats import MEASURES, PLAYER_GAME_SCHEMA, player_game_stats
-from boxscore.sources.paths import join_path, path_exists
+from boxscore.sources.paths import join_path, list_children, path_exists
 
 BATCH_COL = "batch_id"
 
@@ -62,14 +64,74 @@ def start(spark: SparkSession, source_dir: str, result_dir: str, checkpoint_dir:
     return writer.start()
 
 
-def running_totals(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The current result: every written partial summed per (game_id,
-    player_id)."""
+def _complete_batches(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    out = []
+    for child in list_children(spark, folder):
+        if child.startswith(prefix) and child[len(prefix):].isdigit():
+            if path_exists(spark, join_path(folder, child, "_SUCCESS")):
+                out.append(int(child[len(prefix):]))
+    return sorted(out)
+
+
+def _latest_base(spark: SparkSession, result_dir: str) -> int | None:
+    """The highest batch id a complete compacted base covers, if any."""
+    covered = _complete_batches(spark, join_path(result_dir, "base"), "upto=")
+    return covered[-1] if covered else None
+
+
+def _sum_by_key(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("game_id", "player_id").agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
+
+
+def _current_rows(spark: SparkSession, result_dir: str, upto: int | None = None) -> DataFrame | None:
+    """Rows whose per-key sum is the result: the newest compacted base plus
+    every partial after the batch it covers (and up to ``upto``)."""
+    parts = []
+    base_n = _latest_base(spark, result_dir)
+    if base_n is not None:
+        parts.append(spark.read.schema(PLAYER_GAME_SCHEMA).parquet(join_path(result_dir, "base", f"upto={base_n}")))
     partials = join_path(result_dir, "partials")
-    if not path_exists(spark, partials):
+    if path_exists(spark, partials):
+        p = spark.read.parquet(partials)
+        if base_n is not None:
+            p = p.where(F.col(BATCH_COL) > base_n)
+        if upto is not None:
+            p = p.where(F.col(BATCH_COL) <= upto)
+        parts.append(p.drop(BATCH_COL).select(*PLAYER_GAME_SCHEMA.fieldNames()))
+    if not parts:
+        return None
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows
+
+
+def running_totals(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The current result: the compacted base plus the partials written since,
+    summed per (game_id, player_id)."""
+    rows = _current_rows(spark, result_dir)
+    if rows is None:
         return spark.createDataFrame([], PLAYER_GAME_SCHEMA)
-    rows = spark.read.parquet(partials).drop(BATCH_COL)
-    return rows.groupBy("game_id", "player_id").agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
+    return _sum_by_key(rows)
+
+
+def compact(spark: SparkSession, result_dir: str) -> int | None:
+    """Fold every fully written partial into a new compacted base
+    (``base/upto=<N>``), so reads no longer grow with the number of batches.
+
+    Safe while the stream runs and across replays: the base records the last
+    batch it covers, readers add only later partials, and a replayed batch
+    rewrites its partial with the same rows.  Nothing is deleted.  Returns
+    the batch covered, or None when there is nothing to fold.
+    """
+    written = _complete_batches(spark, join_path(result_dir, "partials"), f"{BATCH_COL}=")
+    base_n = _latest_base(spark, result_dir)
+    if not written or (base_n is not None and written[-1] <= base_n):
+        return base_n
+    upto = written[-1]
+    rows = _current_rows(spark, result_dir, upto=upto)
+    _sum_by_key(rows).write.mode("overwrite").parquet(join_path(result_dir, "base", f"upto={upto}"))
+    return upto
 
 
 def run_to_completion(spark: SparkSession, source_dir: str, result_dir: str, checkpoint_dir: str,

@@ -63,3 +63,20 @@ def test_injury_stream_inserts_each_line_once(spark, sf001, tmp_path):
     final = injury_stream.run_to_completion(spark, src + "/*", base, out, ck, files_per_batch=1)
     batch = merges.insert_new_injuries_job(spark, sf001, work_dir=str(tmp_path / "batch"))
     assert _rows(final.drop("created_at")) == _rows(batch.drop("created_at"))
+
+
+def test_compaction_keeps_the_running_result(spark, sf001, tmp_path):
+    plays = FeedTables(spark, sf001).plays()
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    os.makedirs(src)
+    seasons = sorted(r[0] for r in plays.select("season").distinct().collect())
+    _drop_files(plays, src, "season", seasons[:2])
+    pg_stream.run_to_completion(spark, src + "/*", out, ck, files_per_batch=1)
+    covered = pg_stream.compact(spark, out)
+    assert covered is not None
+    assert pg_stream.compact(spark, out) == covered
+    _drop_files(plays, src, "season", seasons[2:])
+    final = pg_stream.run_to_completion(spark, src + "/*", out, ck, files_per_batch=3)
+    assert _rows(final) == _rows(stats.player_game_stats(plays))
+    pg_stream.compact(spark, out)
+    assert _rows(pg_stream.running_totals(spark, out)) == _rows(stats.player_game_stats(plays))
