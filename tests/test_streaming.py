@@ -80,3 +80,24 @@ def test_compaction_keeps_the_running_result(spark, sf001, tmp_path):
     assert _rows(final) == _rows(stats.player_game_stats(plays))
     pg_stream.compact(spark, out)
     assert _rows(pg_stream.running_totals(spark, out)) == _rows(stats.player_game_stats(plays))
+
+
+def test_injury_stream_replayed_batch_inserts_nothing_twice(spark, sf001, tmp_path):
+    tables = FeedTables(spark, sf001)
+    lines = tables.injury_reports().withColumn("_q", F.year(F.to_date("date_modified")))
+    base = tables.prior("fact_player_injury")
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    os.makedirs(src)
+    years = sorted(r[0] for r in lines.select("_q").distinct().collect())
+    _drop_files(lines, src, "_q", years)
+    injury_stream.run_to_completion(spark, src + "/*", base, out, ck, files_per_batch=2)
+    # Forget the last commit: the restart replays that batch.
+    commits = os.path.join(ck, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    final = injury_stream.run_to_completion(spark, src + "/*", base, out, ck, files_per_batch=2)
+    batch = merges.insert_new_injuries_job(spark, sf001, work_dir=str(tmp_path / "batch"))
+    assert _rows(final.drop("created_at")) == _rows(batch.drop("created_at"))
