@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from boxscore import schemas
 from boxscore.operators import conform, stats
-from boxscore.operators.merge import ACTION, merge_summary, new_rows_only, run_time
+from boxscore.operators.merge import ACTION, new_rows_only, run_time
 from boxscore.operators.upserts import INJURY_KEY, add_injuries, update_run_state, upsert_player_games, \
     upsert_players
 from boxscore.plans.rollups import PLAYER_GAME_ROWS_SQL
@@ -152,28 +152,43 @@ def update_run_state_job(spark: SparkSession, data_dir: str, pipeline_name: str
     return wh.read("meta_run_state")
 
 
-def _merges(spark: SparkSession, data_dir: str, ts: datetime) -> dict[str, DataFrame]:
+def _key_match_counts(source: DataFrame, target: DataFrame, key: list[str]) -> DataFrame:
+    """One row: inserted (source keys the target lacks) and updated (source
+    keys it holds), for a source with one row per key.  Only key columns are
+    joined; the merged table itself is never built."""
+    held = target.select(*key).distinct().withColumn("_held", F.lit(True))
+    joined = source.select(*key).join(held, key, "left")
+    return joined.agg(
+        F.count(F.when(F.col("_held").isNull(), 1)).alias("inserted"),
+        F.count(F.when(F.col("_held"), 1)).alias("updated"),
+    )
+
+
+def _merge_counts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     src = WholeFeedSources(spark, data_dir)
+    new_lines = new_rows_only(src.tables.prior("fact_player_injury"), src.injuries(), INJURY_KEY)
     return {
-        "dim_player": upsert_players(src.tables.prior("dim_player"), src.winners(), ts),
-        "fact_player_game": upsert_player_games(src.tables.prior("fact_player_game"), src.player_games(), ts),
-        "fact_player_injury": add_injuries(src.tables.prior("fact_player_injury"), src.injuries(), ts),
+        "dim_player": _key_match_counts(src.winners(), src.tables.prior("dim_player"), ["player_id"]),
+        "fact_player_game": _key_match_counts(src.player_games(), src.tables.prior("fact_player_game"),
+                                              ["game_id", "player_id"]),
+        "fact_player_injury": new_lines.agg(F.count(F.lit(1)).alias("inserted"),
+                                            F.lit(0).cast("bigint").alias("updated")),
     }
 
 
-def merge_counts(spark: SparkSession, data_dir: str, ts: datetime | None = None) -> DataFrame:
+def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each warehouse merge would insert and update (a matched key
-    counts once, changed or not)."""
+    counts once, changed or not), from key-only joins."""
     parts = [
-        merge_summary(df).select(F.lit(name).alias("table_name"), "inserted", "updated")
-        for name, df in _merges(spark, data_dir, run_time(ts)).items()
+        df.select(F.lit(name).alias("table_name"), "inserted", "updated")
+        for name, df in _merge_counts(spark, data_dir).items()
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def table_counts(spark: SparkSession, data_dir: str, ts: datetime | None = None) -> DataFrame:
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the transformed outputs and of each warehouse table
-    after a whole-table load."""
+    after a whole-table load (stored rows plus rows the merge inserts)."""
     src = WholeFeedSources(spark, data_dir)
 
     def count_of(name: str, df: DataFrame) -> DataFrame:
@@ -183,7 +198,12 @@ def table_counts(spark: SparkSession, data_dir: str, ts: datetime | None = None)
         count_of("players", src.player_versions()),
         count_of("player_game", src.player_game_rows()),
         count_of("injuries", conform.injury_fact(src.tables.injury_reports())),
-    ] + [count_of(name, df) for name, df in _merges(spark, data_dir, run_time(ts)).items()]
+    ]
+    for name, counts in _merge_counts(spark, data_dir).items():
+        stored = src.tables.prior(name).agg(F.count(F.lit(1)).alias("n"))
+        added = counts.select(F.col("inserted").alias("n"))
+        parts.append(stored.unionByName(added).agg(F.sum("n").cast("bigint").alias("rows"))
+                     .select(F.lit(name).alias("name"), "rows"))
     return reduce(DataFrame.unionByName, parts)
 
 
