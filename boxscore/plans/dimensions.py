@@ -85,3 +85,35 @@ FROM s GROUP BY season, team
 def team_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins, losses, ties and points per team and season from final games."""
     return games.team_season_standings(FeedTables(spark, data_dir).schedules())
+
+
+# Reference SQL for the dimension rows apart from the load timestamp.
+GAME_DIMENSION_ROWS_SQL = _LATEST_GAME_SQL + """
+SELECT g.game_id, CAST(g.season AS SMALLINT) AS season, CAST(g.week AS TINYINT) AS week,
+  g.gameday AS game_date, h.team_id AS home_team_id, a.team_id AS away_team_id,
+  g.home_score, g.away_score, g.game_status AS status, g.stadium AS venue
+FROM g LEFT JOIN teams h ON g.home_team = h.team_abbr LEFT JOIN teams a ON g.away_team = a.team_abbr
+"""
+
+# Team-game rows apart from the load timestamps and the columns without a
+# source rule (turnovers, possession time).
+TEAM_GAME_FACTS_ROWS_SQL = _LATEST_GAME_SQL + """,
+y AS (
+  SELECT game_id, posteam,
+    coalesce(sum(CASE WHEN pass_attempt = 1 AND NOT isnan(passing_yards) THEN passing_yards END), 0) AS py,
+    coalesce(sum(CASE WHEN rush_attempt = 1 AND NOT isnan(rushing_yards) THEN rushing_yards END), 0) AS ry
+  FROM plays WHERE game_id IS NOT NULL AND posteam IS NOT NULL GROUP BY game_id, posteam),
+s AS (
+  SELECT game_id, gameday, home_team AS team, away_team AS opp, home_score AS pf, away_score AS pa
+  FROM g WHERE game_status = 'final'
+  UNION ALL
+  SELECT game_id, gameday, away_team, home_team, away_score, home_score FROM g WHERE game_status = 'final')
+SELECT s.game_id, t.team_id, o.team_id AS opponent_team_id,
+  CAST(strftime(s.gameday, '%Y%m%d') AS INTEGER) AS date_key,
+  CAST(coalesce(y.py, 0) + coalesce(y.ry, 0) AS INTEGER) AS total_yards,
+  CAST(coalesce(y.py, 0) AS INTEGER) AS passing_yards, CAST(coalesce(y.ry, 0) AS INTEGER) AS rushing_yards,
+  s.pf AS points_scored, s.pa AS points_allowed,
+  CAST(CASE WHEN s.pf > s.pa THEN 1 ELSE 0 END AS TINYINT) AS win_flag
+FROM s LEFT JOIN y ON s.game_id = y.game_id AND s.team = y.posteam
+  LEFT JOIN teams t ON s.team = t.team_abbr LEFT JOIN teams o ON s.opp = o.team_abbr
+"""

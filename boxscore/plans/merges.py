@@ -211,3 +211,59 @@ def new_injury_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct typed injury lines the stored fact does not hold yet."""
     src = WholeFeedSources(spark, data_dir)
     return new_rows_only(src.tables.prior("fact_player_injury"), src.injuries(), INJURY_KEY)
+
+
+# Reference SQL for the merge jobs' rows apart from the audit timestamps,
+# which carry the run time (tests compare with those columns dropped).
+UPSERT_PLAYERS_ROWS_SQL = f"""
+WITH w AS ({LATEST_ROSTER_VERSION_SQL})
+SELECT coalesce(w.player_id, p.player_id) AS player_id,
+  CASE WHEN w.player_id IS NOT NULL THEN w.first_name ELSE p.first_name END AS first_name,
+  CASE WHEN w.player_id IS NOT NULL THEN w.last_name ELSE p.last_name END AS last_name,
+  CASE WHEN w.player_id IS NOT NULL THEN w.full_name ELSE p.full_name END AS full_name,
+  CASE WHEN w.player_id IS NOT NULL THEN w.position ELSE p.position END AS position,
+  CASE WHEN w.player_id IS NOT NULL THEN w.birth_date ELSE p.birth_date END AS birth_date,
+  p.height_cm, p.weight_kg,
+  CAST(CASE WHEN w.player_id IS NOT NULL THEN 1 ELSE p.active END AS TINYINT) AS active,
+  p.current_team_id
+FROM w FULL JOIN prior_players p ON w.player_id = p.player_id
+"""
+
+UPSERT_PLAYER_GAMES_ROWS_SQL = f"""
+WITH s AS ({CONFORM_PLAYER_GAME_SQL})
+SELECT coalesce(s.game_id, f.game_id) AS game_id, coalesce(s.player_id, f.player_id) AS player_id,
+  f.team_id, f.opponent_team_id, f.date_key,
+  CASE WHEN f.game_id IS NULL THEN 0 ELSE f.snaps END AS snaps,
+  CASE WHEN s.game_id IS NULL THEN f.pass_attempts ELSE s.pass_attempts END AS pass_attempts,
+  CASE WHEN s.game_id IS NULL THEN f.pass_completions ELSE s.completions END AS pass_completions,
+  CASE WHEN s.game_id IS NULL THEN f.pass_yards ELSE s.pass_yards END AS pass_yards,
+  CASE WHEN s.game_id IS NULL THEN f.pass_tds ELSE s.pass_tds END AS pass_tds,
+  CASE WHEN s.game_id IS NULL THEN f.interception ELSE s.interception END AS interception,
+  CASE WHEN s.game_id IS NULL THEN f.rush_attempts ELSE s.rush_attempts END AS rush_attempts,
+  CASE WHEN s.game_id IS NULL THEN f.rush_yards ELSE s.rush_yards END AS rush_yards,
+  CASE WHEN s.game_id IS NULL THEN f.rush_tds ELSE s.rush_tds END AS rush_tds,
+  CASE WHEN s.game_id IS NULL THEN f.receptions ELSE s.receptions END AS receptions,
+  CASE WHEN s.game_id IS NULL THEN f.rec_yards ELSE s.rec_yards END AS rec_yards,
+  CASE WHEN s.game_id IS NULL THEN f.rec_tds ELSE s.rec_tds END AS rec_tds,
+  CASE WHEN s.game_id IS NULL THEN f.total_tds ELSE s.total_tds END AS total_tds,
+  CASE WHEN s.game_id IS NULL THEN f.fumbles ELSE s.fumbles END AS fumbles,
+  CASE WHEN f.game_id IS NULL THEN CAST(0 AS DECIMAL(6, 2)) ELSE f.fantasy_points END AS fantasy_points
+FROM s FULL JOIN prior_player_games f ON s.game_id = f.game_id AND s.player_id = f.player_id
+"""
+
+APPEND_INJURIES_ROWS_SQL = f"""
+SELECT player_id, season, week, injury_type, status FROM prior_injuries
+UNION ALL
+SELECT player_id, season, week, injury_type, status FROM ({ENFORCE_SPEC_LENIENT_SQL})
+"""
+
+INSERT_NEW_INJURIES_ROWS_SQL = f"""
+WITH i AS (SELECT DISTINCT * FROM ({ENFORCE_SPEC_LENIENT_SQL}))
+SELECT player_id, season, week, injury_type, status FROM prior_injuries
+UNION ALL
+SELECT player_id, season, week, injury_type, status FROM i
+WHERE NOT EXISTS (SELECT 1 FROM prior_injuries p
+  WHERE p.player_id IS NOT DISTINCT FROM i.player_id AND p.season IS NOT DISTINCT FROM i.season
+    AND p.week IS NOT DISTINCT FROM i.week AND p.injury_type IS NOT DISTINCT FROM i.injury_type
+    AND p.status IS NOT DISTINCT FROM i.status)
+"""
