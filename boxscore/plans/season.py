@@ -520,3 +520,132 @@ def season_etl(spark: SparkSession, feed_dir: str, season: int = 2025, ts: datet
     if out.summary is None:
         raise RuntimeError(f"season job ended with outcome {out.outcome!r}")
     return out.summary
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the feed tables) for one season's load
+# --------------------------------------------------------------------------
+
+
+def _season_inputs_sql(season: int) -> str:
+    """CTEs of one season's staged rows: sp (staged players), w (winning
+    versions), sg (staged player games), si (typed injury lines), plus rs,
+    ps and ir (the season's roster, play and injury rows)."""
+    from boxscore.plans.rollups import PLAYER_GAME_ROWS_SQL
+    from boxscore.plans.staging import CONFORM_PLAYERS_SQL, ENFORCE_SPEC_LENIENT_SQL, _num_sql
+
+    pg_rows = PLAYER_GAME_ROWS_SQL.strip().replace("WITH c AS", "c AS", 1).replace("FROM plays", "FROM ps")
+    load_season = f"coalesce(CAST(trunc({_num_sql('season')}) AS INTEGER), {season})"
+    return f"""
+WITH rs AS (SELECT * FROM rosters WHERE season = {season}),
+ps AS (SELECT * FROM plays WHERE season = {season}),
+ir AS (SELECT * FROM injury_reports WHERE {load_season} = {season}),
+sp AS ({CONFORM_PLAYERS_SQL.replace("FROM rosters", "FROM rs")}),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY src_seq DESC) AS _r
+                     FROM sp) WHERE _r = 1),
+{pg_rows},
+sg AS (SELECT game_id, player_id FROM pg),
+si AS ({ENFORCE_SPEC_LENIENT_SQL.replace("FROM injury_reports", "FROM ir")}),
+new_inj AS (SELECT DISTINCT * FROM si i WHERE NOT EXISTS (SELECT 1 FROM prior_injuries p
+  WHERE p.player_id IS NOT DISTINCT FROM i.player_id AND p.season IS NOT DISTINCT FROM i.season
+    AND p.week IS NOT DISTINCT FROM i.week AND p.injury_type IS NOT DISTINCT FROM i.injury_type
+    AND p.status IS NOT DISTINCT FROM i.status))
+"""
+
+
+def _season_load_sql(season: int, rerun: bool = False, resumed: bool = False) -> str:
+    """Summary rows of a season load on the earlier-load state: after one
+    run, after a rerun on unchanged input, or after a run that stopped
+    behind the player upsert and was then run again."""
+    players_new = "(SELECT count(*) FROM w WHERE player_id NOT IN (SELECT player_id FROM prior_players))"
+    players_all = "(SELECT count(*) FROM w)"
+    games_new = ("(SELECT count(*) FROM sg WHERE NOT EXISTS (SELECT 1 FROM prior_player_games f "
+                 "WHERE f.game_id = sg.game_id AND f.player_id = sg.player_id))")
+    games_all = "(SELECT count(*) FROM sg)"
+    inj_new = "(SELECT count(*) FROM new_inj)"
+    dim_ins = "0" if (rerun or resumed) else players_new
+    dim_upd = players_all if (rerun or resumed) else f"{players_all} - {players_new}"
+    fact_ins = "0" if rerun else games_new
+    fact_upd = games_all if rerun else f"{games_all} - {games_new}"
+    inj_ins = "0" if rerun else inj_new
+    state_new = "(SELECT CASE WHEN count(*) = 0 THEN 1 ELSE 0 END FROM prior_run_state WHERE pipeline_name = 'pbp_load')"
+    state_ins = "0" if rerun else state_new
+    return _season_inputs_sql(season) + f"""
+SELECT 'dim_player' AS table_name, CAST((SELECT count(*) FROM prior_players) + {players_new} AS BIGINT) AS rows_after,
+  CAST({dim_ins} AS BIGINT) AS inserted, CAST({dim_upd} AS BIGINT) AS updated
+UNION ALL SELECT 'fact_player_game', CAST((SELECT count(*) FROM prior_player_games) + {games_new} AS BIGINT),
+  CAST({fact_ins} AS BIGINT), CAST({fact_upd} AS BIGINT)
+UNION ALL SELECT 'fact_player_injury', CAST((SELECT count(*) FROM prior_injuries) + {inj_new} AS BIGINT),
+  CAST({inj_ins} AS BIGINT), CAST(0 AS BIGINT)
+UNION ALL SELECT 'meta_run_state', CAST((SELECT count(*) FROM prior_run_state) + {state_new} AS BIGINT),
+  CAST({state_ins} AS BIGINT), CAST(1 - {state_ins} AS BIGINT)
+"""
+
+
+RUN_LOAD_SQL = _season_load_sql(2024)
+RERUN_SEASON_LOAD_SQL = _season_load_sql(2024, rerun=True)
+RESUME_LOAD_AFTER_STOP_SQL = _season_load_sql(2024, resumed=True)
+SEASON_ETL_SQL = _season_load_sql(2025)
+
+STAGE_TABLES_SQL = _season_inputs_sql(2024) + """
+SELECT 'stg_injuries' AS table_name, CAST((SELECT count(*) FROM si) AS BIGINT) AS rows
+UNION ALL SELECT 'stg_player_game', CAST((SELECT count(*) FROM sg) AS BIGINT)
+UNION ALL SELECT 'stg_players', CAST((SELECT count(*) FROM sp) AS BIGINT)
+"""
+
+RUN_TRANSFORM_SQL = _season_inputs_sql(2024) + """,
+n AS (SELECT (SELECT count(*) FROM (SELECT DISTINCT player_id, first_name, last_name, position, birth_date
+                                   FROM rs)) AS players,
+             (SELECT count(*) FROM pg) AS player_game, (SELECT count(*) FROM ir) AS injuries)
+SELECT 'players' AS branch, CASE WHEN players > 0 THEN 'ok' ELSE 'skipped' END AS status,
+  CAST(players AS BIGINT) AS rows FROM n
+UNION ALL SELECT 'player_game', CASE WHEN player_game > 0 THEN 'ok' ELSE 'skipped' END, CAST(player_game AS BIGINT) FROM n
+UNION ALL SELECT 'injuries', CASE WHEN injuries > 0 THEN 'ok' ELSE 'skipped' END, CAST(injuries AS BIGINT) FROM n
+"""
+
+
+def _backfill_sql(first: int = 2019, last: int = 2025) -> str:
+    """Summary of loading every season from ``first`` to ``last`` in order.
+
+    A season is loaded when it has roster lines and credited plays.  Player
+    keys and player-game keys are counted as inserted the first time any
+    loaded season stages them; injury lines whose season text is not a
+    number belong to every loaded season's input, so they are inserted
+    once."""
+    from boxscore.plans.rollups import PLAYER_GAME_ROWS_SQL
+    from boxscore.plans.staging import ENFORCE_SPEC_LENIENT_SQL, _num_sql
+
+    pg_rows = PLAYER_GAME_ROWS_SQL.strip().replace("WITH c AS", "c AS", 1)
+    num = f"CAST(trunc({_num_sql('season')}) AS INTEGER)"
+    return f"""
+WITH {pg_rows},
+l AS (SELECT DISTINCT r.season FROM rosters r JOIN (SELECT DISTINCT season FROM roles) g ON r.season = g.season
+      WHERE r.season BETWEEN {first} AND {last}),
+v AS (SELECT season, player_id, first_name, last_name, position, birth_date, min(src_seq) AS src_seq
+      FROM rosters WHERE season IN (SELECT season FROM l) AND player_id IS NOT NULL
+      GROUP BY season, player_id, first_name, last_name, position, birth_date),
+w AS (SELECT season, player_id FROM (SELECT *, row_number() OVER (PARTITION BY season, player_id
+        ORDER BY src_seq DESC) AS _r FROM v) WHERE _r = 1),
+sg AS (SELECT DISTINCT season, game_id, player_id FROM roles WHERE season IN (SELECT season FROM l)),
+ir AS (SELECT * FROM injury_reports
+       WHERE {num} IN (SELECT season FROM l) OR ({num} IS NULL AND EXISTS (SELECT 1 FROM l))),
+si AS ({ENFORCE_SPEC_LENIENT_SQL.replace("FROM injury_reports", "FROM ir")}),
+new_inj AS (SELECT DISTINCT * FROM si i WHERE NOT EXISTS (SELECT 1 FROM prior_injuries p
+  WHERE p.player_id IS NOT DISTINCT FROM i.player_id AND p.season IS NOT DISTINCT FROM i.season
+    AND p.week IS NOT DISTINCT FROM i.week AND p.injury_type IS NOT DISTINCT FROM i.injury_type
+    AND p.status IS NOT DISTINCT FROM i.status)),
+np AS (SELECT count(DISTINCT player_id) AS n FROM w WHERE player_id NOT IN (SELECT player_id FROM prior_players)),
+ng AS (SELECT count(*) AS n FROM (SELECT DISTINCT game_id, player_id FROM sg) s
+       WHERE NOT EXISTS (SELECT 1 FROM prior_player_games f WHERE f.game_id = s.game_id AND f.player_id = s.player_id))
+SELECT 'dim_player' AS table_name, CAST((SELECT count(*) FROM prior_players) + (SELECT n FROM np) AS BIGINT) AS rows_after,
+  CAST((SELECT n FROM np) AS BIGINT) AS inserted, CAST((SELECT count(*) FROM w) - (SELECT n FROM np) AS BIGINT) AS updated
+UNION ALL SELECT 'fact_player_game', CAST((SELECT count(*) FROM prior_player_games) + (SELECT n FROM ng) AS BIGINT),
+  CAST((SELECT n FROM ng) AS BIGINT), CAST((SELECT count(*) FROM sg) - (SELECT n FROM ng) AS BIGINT)
+UNION ALL SELECT 'fact_player_injury', CAST((SELECT count(*) FROM prior_injuries) + (SELECT count(*) FROM new_inj) AS BIGINT),
+  CAST((SELECT count(*) FROM new_inj) AS BIGINT), CAST(0 AS BIGINT)
+UNION ALL SELECT 'meta_run_state', CAST((SELECT count(*) FROM prior_run_state) AS BIGINT), CAST(0 AS BIGINT),
+  CAST((SELECT count(*) FROM l) AS BIGINT)
+"""
+
+
+BACKFILL_SEASONS_SQL = _backfill_sql()
