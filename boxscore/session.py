@@ -14,6 +14,9 @@ JOB_SETTINGS = {
     # ones, and turn joins into broadcasts once a side is measured small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Size coalesced shuffle partitions by the advisory partition size rather
+    # than keeping the default parallelism: fewer, fuller tasks.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Timestamps without zone are wall-clock UTC throughout the warehouse.
     "spark.sql.session.timeZone": "UTC",
