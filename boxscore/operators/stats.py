@@ -169,6 +169,13 @@ def combine_role_stats(passing: DataFrame | None, rushing: DataFrame | None,
     return with_total_tds(merged.selectExpr(*cols))
 
 
+def game_date_keys(schedules: DataFrame) -> DataFrame:
+    """(game_id, date_key): each game's schedule date as YYYYMMDD, from its
+    latest schedule row (re-sent rows share the date)."""
+    dates = schedules.groupBy("game_id").agg(F.max_by("gameday", "updated_at").alias("gameday"))
+    return dates.select("game_id", date_to_key("gameday").alias("date_key"))
+
+
 def attach_game_dates(stats: DataFrame, schedules: DataFrame) -> DataFrame:
     """Add ``date_key`` (the game's schedule date as YYYYMMDD) to each row.
 
@@ -178,11 +185,7 @@ def attach_game_dates(stats: DataFrame, schedules: DataFrame) -> DataFrame:
     smaller than the player rows, and the join is a plain left join that AQE
     may turn into a broadcast at run time when it is small.
     """
-    dates = schedules.groupBy("game_id").agg(
-        F.max_by("gameday", "updated_at").alias("gameday")
-    )
-    return stats.join(dates.select("game_id", date_to_key("gameday").alias("date_key")),
-                      "game_id", "left")
+    return stats.join(game_date_keys(schedules), "game_id", "left")
 
 
 def last_game_date(rows: DataFrame, key_col: str = "date_key") -> DataFrame:

@@ -287,12 +287,7 @@ def run_load(spark: SparkSession, transformed_dir: str, wh: Warehouse, season: i
             injuries = read_transformed(spark, transformed_dir, "injuries", season, required=False)
         except Exception as e:
             log.warning("injuries for %s not read: %s", season, e)
-    game_dates = None
-    if schedules is not None:
-        game_dates = schedules.groupBy("game_id").agg(
-            F.max_by("gameday", "updated_at").alias("_gd")
-        ).select("game_id", (F.year("_gd") * 10000 + F.month("_gd") * 100 + F.dayofmonth("_gd"))
-                 .cast("int").alias("date_key"))
+    game_dates = stats.game_date_keys(schedules) if schedules is not None else None
     result = LoadResult()
 
     def stop_check(step: str) -> None:

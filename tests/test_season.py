@@ -208,3 +208,18 @@ def test_load_ignores_output_left_by_an_older_run(spark, tiny, work_dir):
     with pytest.raises(feeds.MissingInputError):
         season.run_load(spark, out, wh, 2024, T1, statuses=statuses)
     assert not wh.exists("dim_player")
+
+
+def test_run_state_records_the_seasons_last_game_date(spark, tiny, work_dir):
+    from boxscore.operators import stats
+    from boxscore.sources.tables import FeedTables
+
+    run = season.SeasonRun(spark, tiny, work_dir)
+    run.transform(2024)
+    run.load(2024, T1)
+    t = FeedTables(spark, tiny)
+    expected = stats.last_game_date(stats.attach_game_dates(
+        stats.player_game_stats(t.plays().where("season = 2024")), t.schedules())).first()[0]
+    state = run.warehouse.read("meta_run_state").where("pipeline_name = 'pbp_load'").first()
+    assert expected is not None and state["last_game_date"] == expected
+    assert state["notes"] == t.prior("meta_run_state").where("pipeline_name = 'pbp_load'").first()["notes"]
