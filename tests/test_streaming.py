@@ -101,3 +101,13 @@ def test_injury_stream_replayed_batch_inserts_nothing_twice(spark, sf001, tmp_pa
     final = injury_stream.run_to_completion(spark, src + "/*", base, out, ck, files_per_batch=2)
     batch = merges.insert_new_injuries_job(spark, sf001, work_dir=str(tmp_path / "batch"))
     assert _rows(final.drop("created_at")) == _rows(batch.drop("created_at"))
+
+
+def test_stream_jobs_over_a_feed_folder(spark, sf001, tmp_path):
+    from boxscore.plans import rollups, streams
+
+    got = streams.stream_player_game_stats(spark, sf001, work_dir=str(tmp_path / "pg"))
+    assert _rows(got) == _rows(rollups.player_game_stats(spark, sf001))
+    inj = streams.stream_injury_append(spark, sf001, work_dir=str(tmp_path / "inj"))
+    batch = merges.insert_new_injuries_job(spark, sf001, work_dir=str(tmp_path / "batch"))
+    assert _rows(inj.drop("created_at")) == _rows(batch.drop("created_at"))
