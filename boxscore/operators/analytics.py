@@ -2,8 +2,9 @@
 
 All of them are grouped aggregations with partial (map-side) aggregation,
 so a player or team that dominates the feed is pre-summed per input split
-before the shuffle.  Top-k uses a window per (season, stat) ranked after the
-totals are computed: the window input is one row per player and season.
+before the shuffle.  Top-k is a window per (season, stat) over the season
+totals whose row limit Spark applies within each task before the shuffle
+(a partial WindowGroupLimit), so each task sends at most k rows per group.
 """
 
 from __future__ import annotations
