@@ -57,9 +57,33 @@ def _sql_literal(value: object) -> str:
     return str(value)
 
 
+def _merge_join(t: DataFrame, s: DataFrame, key: list[str], broadcast_limit: int | None) -> DataFrame:
+    """Target rows (``t__*``) beside their source rows (``s__*``), plus
+    source rows with no target row.
+
+    Normally one full outer join (both sides shuffled on the key).  When
+    ``broadcast_limit`` is given and a count shows the source within it, the
+    source is broadcast instead: every target row is left-joined to it where
+    it lies (the target is never shuffled), and source rows no target row
+    matched are added from the small matched-key set.
+    """
+    cond = None
+    for k in key:
+        eq = t[f"t__{k}"] == s[f"s__{k}"]
+        cond = eq if cond is None else cond & eq
+    if broadcast_limit is None or s.limit(broadcast_limit + 1).count() > broadcast_limit:
+        return t.join(s, cond, "full")
+    kept = t.join(F.broadcast(s), cond, "left")
+    matched = kept.where("s__in").select(*[F.col(f"s__{k}") for k in key]).distinct()
+    new = s.join(matched, [f"s__{k}" for k in key], "left_anti")
+    t_nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in t.schema.fields]
+    return kept.unionByName(new.select(*t_nulls, *s.columns))
+
+
 def keyed_merge(target: DataFrame, source: DataFrame, spec: TableSpec,
                 updates: dict[str, str], ts: datetime,
-                inserts: dict[str, str] | None = None) -> DataFrame:
+                inserts: dict[str, str] | None = None,
+                broadcast_limit: int | None = None) -> DataFrame:
     """Merge ``source`` (one row per key) into ``target`` on ``spec.key``.
 
     * A matched key takes the ``updates`` values (SQL expressions over the
@@ -70,20 +94,18 @@ def keyed_merge(target: DataFrame, source: DataFrame, spec: TableSpec,
       columns (defaults otherwise) and ``created_at`` = ``updated_at`` = ts.
     * Target rows without a source row are unchanged.
 
-    One full outer join on the key; each side carries a presence marker so a
-    NULL attribute is never mistaken for an absent row.  The output columns
-    are built as SQL text, so the plan reaches the JVM in a few calls.
+    One full outer join on the key, or, for a source a count shows to be
+    within ``broadcast_limit`` rows, a broadcast join that leaves the target
+    unshuffled.  Each side carries a presence marker so a NULL attribute is
+    never mistaken for an absent row.  The output columns are built as SQL
+    text, so the plan reaches the JVM in a few calls.
     """
     key = list(spec.key)
     inserts = inserts or {}
     stamp = ts_sql(ts)
     s = source.selectExpr(*[f"`{c}` AS `s__{c}`" for c in source.columns], "true AS s__in")
     t = target.selectExpr(*[f"`{c}` AS `t__{c}`" for c in target.columns], "true AS t__in")
-    cond = None
-    for k in key:
-        eq = t[f"t__{k}"] == s[f"s__{k}"]
-        cond = eq if cond is None else cond & eq
-    joined = t.join(s, cond, "full")
+    joined = _merge_join(t, s, key, broadcast_limit)
     # Source columns under their plain names, for the ``updates`` expressions.
     plain = joined.selectExpr("*", *[f"`s__{c}` AS `{c}`" for c in source.columns])
     in_s, in_t = "coalesce(s__in, false)", "coalesce(t__in, false)"

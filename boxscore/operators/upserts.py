@@ -25,6 +25,10 @@ from boxscore.schemas import (
 )
 
 PLAYER_ATTRIBUTES = ["first_name", "last_name", "full_name", "position", "birth_date"]
+
+# A season's winning player versions up to this many rows are broadcast into
+# the dimension merge, so the (much larger) dimension is never shuffled.
+PLAYER_BROADCAST_LIMIT = 1_000_000
 INJURY_KEY = ["player_id", "season", "week", "injury_type", "status"]
 
 
@@ -34,7 +38,8 @@ def upsert_players(dim: DataFrame, winners: DataFrame, ts: datetime) -> DataFram
     created_at are kept.  ``winners`` holds one row per player_id."""
     updates = {c: f"`{c}`" for c in PLAYER_ATTRIBUTES}
     updates["active"] = "1"
-    return keyed_merge(dim, winners.select("player_id", *PLAYER_ATTRIBUTES), DIM_PLAYER, updates, ts)
+    return keyed_merge(dim, winners.select("player_id", *PLAYER_ATTRIBUTES), DIM_PLAYER, updates, ts,
+                       broadcast_limit=PLAYER_BROADCAST_LIMIT)
 
 
 def fact_updates() -> dict[str, str]:

@@ -4,6 +4,7 @@ approximate reports against exact answers."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from hypothesis import HealthCheck, given, settings
@@ -13,8 +14,8 @@ from pyspark.sql.types import FloatType, StringType, StructField, StructType
 
 from boxscore.operators import analytics, stats
 from boxscore.operators.conform import conform_player_game
-from boxscore.operators.merge import ACTION
-from boxscore.operators.upserts import upsert_player_games
+from boxscore.operators.merge import ACTION, keyed_merge
+from boxscore.operators.upserts import fact_updates, upsert_player_games
 from boxscore.plans import rollups
 from boxscore.schemas import FACT_PLAYER_GAME
 from boxscore.sources.tables import FeedTables
@@ -87,8 +88,6 @@ def test_rollup_does_not_depend_on_partitioning(spark, rows):
 @SETTINGS
 @given(st.lists(play, max_size=25))
 def test_upsert_twice_equals_once_and_keys_stay_unique(spark, rows):
-    import datetime as dt
-
     ts = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
     staged = conform_player_game(stats.player_game_stats(spark.createDataFrame(rows, SCHEMA)))
     empty = spark.createDataFrame([], FACT_PLAYER_GAME.schema)
@@ -127,3 +126,16 @@ def test_approx_quantiles_within_rank_bound(spark, sf001):
             lo = sum(1 for v in vals if v < got)
             hi = sum(1 for v in vals if v <= got)
             assert lo - 0.01 * len(vals) <= target <= hi + 0.01 * len(vals)
+
+
+def test_broadcast_merge_equals_full_join_merge(spark, sf001):
+    ts = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    tables = FeedTables(spark, sf001)
+    staged = conform_player_game(stats.player_game_stats(tables.plays()))
+    target = tables.prior("fact_player_game")
+    src = staged.select("game_id", "player_id", *[c for c in staged.columns if c not in ("game_id", "player_id")])
+    full = keyed_merge(target, src, FACT_PLAYER_GAME, fact_updates(), ts)
+    small = keyed_merge(target, src, FACT_PLAYER_GAME, fact_updates(), ts, broadcast_limit=10**6)
+    assert _rows(full) == _rows(small)
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
