@@ -143,25 +143,40 @@ def append_rows(target: DataFrame, source: DataFrame, spec: TableSpec, ts: datet
     return old.unionByName(new)
 
 
-def new_rows_only(target: DataFrame, source: DataFrame, columns: list[str]) -> DataFrame:
+def new_rows_only(target: DataFrame, source: DataFrame, columns: list[str],
+                  broadcast_limit: int | None = None) -> DataFrame:
     """Distinct source rows (over ``columns``, NULL equal to NULL) that the
     target does not already hold.
 
-    Both sides are made distinct first (repeated lines collapse in map-side
-    partial aggregates, so a line repeated many times never skews the join),
-    and the anti join uses null-safe equality, which Spark plans as an
-    ordinary equi-join (sort-merge or hash), not a nested loop.
+    Null-safe equality is planned as an ordinary equi-join, not a nested
+    loop.  Repeated lines collapse in map-side partial aggregates first, so
+    a line repeated many times never skews the join.  When ``broadcast_limit``
+    is given and a count shows the distinct source within it, the source is
+    broadcast against the target where it lies (the target is never
+    shuffled) and only the few target lines it matches meet it again.
     """
     distinct_src = source.select(*columns).distinct()
+
+    def cond(a: DataFrame, b: DataFrame):
+        out = None
+        for c in columns:
+            eq = a[c].eqNullSafe(b[c])
+            out = eq if out is None else out & eq
+        return out
+
+    if broadcast_limit is not None and distinct_src.limit(broadcast_limit + 1).count() <= broadcast_limit:
+        held = target.select(*columns)
+        small = F.broadcast(distinct_src)
+        matched = held.join(small, cond(held, small), "left_semi").distinct()
+        return distinct_src.join(matched, cond(distinct_src, matched), "left_anti")
     held = target.select(*columns).distinct()
-    cond = [distinct_src[c].eqNullSafe(held[c]) for c in columns]
-    return distinct_src.join(held, cond, "left_anti")
+    return distinct_src.join(held, cond(distinct_src, held), "left_anti")
 
 
 def insert_new_rows(target: DataFrame, source: DataFrame, spec: TableSpec,
-                    columns: list[str], ts: datetime) -> DataFrame:
+                    columns: list[str], ts: datetime, broadcast_limit: int | None = None) -> DataFrame:
     """Target rows unchanged plus the source rows it does not hold yet."""
-    return append_rows(target, new_rows_only(target, source, columns), spec, ts)
+    return append_rows(target, new_rows_only(target, source, columns, broadcast_limit), spec, ts)
 
 
 def merge_summary(df: DataFrame) -> DataFrame:

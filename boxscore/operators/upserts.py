@@ -26,9 +26,11 @@ from boxscore.schemas import (
 
 PLAYER_ATTRIBUTES = ["first_name", "last_name", "full_name", "position", "birth_date"]
 
-# A season's winning player versions up to this many rows are broadcast into
-# the dimension merge, so the (much larger) dimension is never shuffled.
+# A season's winning player versions (or new injury lines) up to this many
+# rows are broadcast into the merge, so the much larger stored table is
+# never shuffled.
 PLAYER_BROADCAST_LIMIT = 1_000_000
+INJURY_BROADCAST_LIMIT = 1_000_000
 INJURY_KEY = ["player_id", "season", "week", "injury_type", "status"]
 
 
@@ -66,7 +68,7 @@ def add_injuries(fact: DataFrame, staged: DataFrame, ts: datetime, mode: str = "
     if mode == "append":
         return append_rows(fact, src, FACT_PLAYER_INJURY, ts)
     if mode == "insert_new":
-        return insert_new_rows(fact, src, FACT_PLAYER_INJURY, INJURY_KEY, ts)
+        return insert_new_rows(fact, src, FACT_PLAYER_INJURY, INJURY_KEY, ts, INJURY_BROADCAST_LIMIT)
     raise ValueError(f"unknown injury mode {mode!r}")
 
 

@@ -139,3 +139,17 @@ def test_broadcast_merge_equals_full_join_merge(spark, sf001):
     assert _rows(full) == _rows(small)
     plan = small._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_broadcast_new_lines_equal_shuffled_new_lines(spark, odd):
+    from boxscore.operators.conform import conform_injuries, enforce_lenient
+    from boxscore.operators.merge import new_rows_only
+    from boxscore.operators.upserts import INJURY_KEY
+    from boxscore.schemas import STG_INJURIES
+
+    tables = FeedTables(spark, odd)
+    src = enforce_lenient(conform_injuries(tables.injury_reports()), STG_INJURIES)
+    target = tables.prior("fact_player_injury")
+    shuffled = new_rows_only(target, src, INJURY_KEY)
+    broadcast = new_rows_only(target, src, INJURY_KEY, broadcast_limit=10**6)
+    assert _rows(shuffled) == _rows(broadcast)
