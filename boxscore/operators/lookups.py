@@ -34,27 +34,33 @@ def yardage_leaders(fact: DataFrame, k: int) -> DataFrame:
 
 
 def player_game_log(fact: DataFrame, player_id: str) -> DataFrame:
+    """Every stored row of one player (exact id match)."""
     return fact.where(F.col("player_id") == F.lit(player_id)).select(*GAME_LOG_COLUMNS)
 
 
 def game_box_score(fact: DataFrame, game_id: str) -> DataFrame:
+    """Every stored row of one game (exact id match)."""
     return fact.where(F.col("game_id") == F.lit(game_id)).select(*GAME_LOG_COLUMNS)
 
 
 def player_games_by_date_range(fact: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Stored rows with ``lo <= date_key <= hi``; a NULL date key never matches."""
     return fact.where(F.col("date_key").between(int(lo), int(hi))).select(*GAME_LOG_COLUMNS)
 
 
 def players_by_surname(dim: DataFrame, last_name: str) -> DataFrame:
+    """Players whose surname equals ``last_name`` exactly."""
     return dim.where(F.col("last_name") == F.lit(last_name))
 
 
 def players_by_position_active(dim: DataFrame, position: str, active: int) -> DataFrame:
+    """Players with exactly this position and active flag."""
     return dim.where((F.col("position") == F.lit(position)) & (F.col("active") == F.lit(int(active))))
 
 
 def injury_history(fact: DataFrame, player_id: str, season: int | None = None,
                    week: int | None = None) -> DataFrame:
+    """A player's stored injury lines, optionally for one season and week."""
     cond = F.col("player_id") == F.lit(player_id)
     if season is not None:
         cond = cond & (F.col("season") == F.lit(int(season)))

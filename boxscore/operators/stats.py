@@ -88,14 +88,17 @@ def role_stats(plays: DataFrame, role: Role) -> DataFrame:
 
 
 def passing_stats(plays: DataFrame) -> DataFrame:
+    """Passing sums per game and passer."""
     return role_stats(plays, PASSING)
 
 
 def rushing_stats(plays: DataFrame) -> DataFrame:
+    """Rushing sums per game and rusher."""
     return role_stats(plays, RUSHING)
 
 
 def receiving_stats(plays: DataFrame) -> DataFrame:
+    """Receiving sums per game and receiver."""
     return role_stats(plays, RECEIVING)
 
 

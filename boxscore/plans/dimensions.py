@@ -47,24 +47,29 @@ FROM x LEFT JOIN p ON x.s = p.season
 
 
 def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winner, loser and margin of each final game, from its latest schedule row."""
     return games.game_results(FeedTables(spark, data_dir).schedules())
 
 
 def team_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team reference table typed as the team dimension."""
     return games.team_dimension(FeedTables(spark, data_dir).teams())
 
 
 def game_dimension(spark: SparkSession, data_dir: str, ts: datetime | None = None) -> DataFrame:
+    """One row per game from its latest schedule row, with team ids and the load time."""
     t = FeedTables(spark, data_dir)
     return games.game_dimension(t.schedules(), t.teams(), run_time(ts))
 
 
 def team_game_facts(spark: SparkSession, data_dir: str, ts: datetime | None = None) -> DataFrame:
+    """Two rows per final game, one per team: yards from plays, points from the schedule."""
     t = FeedTables(spark, data_dir)
     return games.team_game_facts(t.plays(), t.schedules(), t.teams(), run_time(ts))
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every calendar day of the schedule's span with its date parts and labels."""
     return games.date_dimension(FeedTables(spark, data_dir).schedules())
 
 

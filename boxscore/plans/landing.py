@@ -48,11 +48,13 @@ def ingest_plays(spark: SparkSession, data_dir: str, seasons: Sequence[int] = AL
 
 def ingest_rosters(spark: SparkSession, data_dir: str, seasons: Sequence[int] = ALL_SEASONS,
                    out_dir: str | None = None) -> DataFrame:
+    """Land the roster feed's requested seasons (feed order kept); the landed rows read back."""
     return feeds.ingest_rosters(spark, data_dir, _out(spark, out_dir, "rosters"), seasons)
 
 
 def ingest_injuries(spark: SparkSession, data_dir: str, seasons: Sequence[int] = ALL_SEASONS,
                     out_dir: str | None = None) -> DataFrame:
+    """Land injury lines by load season (the first requested season for junk season text)."""
     return feeds.ingest_injuries(spark, data_dir, _out(spark, out_dir, "injuries"), seasons)
 
 

@@ -65,10 +65,12 @@ def _most_frequent(df: DataFrame, col: str) -> DataFrame:
 
 
 def yardage_leaders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The top ``k`` stored player-game rows by passing, rushing, then receiving yards."""
     return lookups.yardage_leaders(FeedTables(spark, data_dir).prior("fact_player_game"), k)
 
 
 def player_game_log(spark: SparkSession, data_dir: str, player_id: str = "P00-900001") -> DataFrame:
+    """One player's stored game log."""
     return lookups.player_game_log(FeedTables(spark, data_dir).prior("fact_player_game"), player_id)
 
 
@@ -83,6 +85,7 @@ def game_box_score(spark: SparkSession, data_dir: str, game_id: str | None = Non
 
 def player_games_by_date_range(spark: SparkSession, data_dir: str, lo: int = 20230101,
                                hi: int = 20231231) -> DataFrame:
+    """Stored player-game rows whose date key lies in ``[lo, hi]``."""
     return lookups.player_games_by_date_range(FeedTables(spark, data_dir).prior("fact_player_game"), lo, hi)
 
 
@@ -96,6 +99,7 @@ def players_by_surname(spark: SparkSession, data_dir: str, last_name: str | None
 
 def players_by_position_active(spark: SparkSession, data_dir: str, position: str = "QB",
                                active: int = 1) -> DataFrame:
+    """Stored players with a given position and active flag."""
     return lookups.players_by_position_active(FeedTables(spark, data_dir).prior("dim_player"), position, active)
 
 

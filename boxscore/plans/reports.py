@@ -98,23 +98,28 @@ def latest_play_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_plays_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays delivered more than once: copies, distinct versions, first and last delivery."""
     return play_ops.duplicate_plays_report(FeedTables(spark, data_dir).plays())
 
 
 def plays_without_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game ids in the play feed that the schedule does not list, with their play counts."""
     t = FeedTables(spark, data_dir)
     return play_ops.plays_without_schedule(t.plays(), t.schedules())
 
 
 def roster_position_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players whose roster lines disagree on position."""
     return quality.roster_position_conflicts(FeedTables(spark, data_dir).rosters())
 
 
 def player_team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player and season: the teams the roster feed lists and the number of lines."""
     return quality.player_team_seasons(FeedTables(spark, data_dir).rosters())
 
 
 def weekly_injury_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Injured players and report lines per season, week, team and status."""
     return quality.weekly_injury_summary(FeedTables(spark, data_dir).injury_reports())
 
 

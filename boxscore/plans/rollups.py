@@ -199,14 +199,17 @@ def player_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passing sums per game and passer."""
     return stats.passing_stats(_plays(spark, data_dir))
 
 
 def rushing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rushing sums per game and rusher."""
     return stats.rushing_stats(_plays(spark, data_dir))
 
 
 def receiving_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receiving sums per game and receiver (completed passes only)."""
     return stats.receiving_stats(_plays(spark, data_dir))
 
 
@@ -230,33 +233,40 @@ def last_game_date_of_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and player: games and the sum of every player-game measure."""
     pg = stats.player_game_stats(_plays(spark, data_dir), carry=("season",))
     return analytics.season_player_totals(pg)
 
 
 def career_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player: seasons played, first and last season, games and summed measures."""
     pg = stats.player_game_stats(_plays(spark, data_dir), carry=("season",))
     return analytics.career_player_totals(pg)
 
 
 def season_leaders_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The top ``k`` players of each season in passing, rushing, receiving yards and touchdowns."""
     totals = season_player_totals(spark, data_dir)
     return analytics.season_leaders(totals, k)
 
 
 def team_season_offense(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and offense: plays, attempts, yards, touchdowns and giveaways."""
     return analytics.team_season_offense(_plays(spark, data_dir))
 
 
 def passer_receiver_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and passer-receiver pair: targets, catches, yards and touchdowns."""
     return analytics.passer_receiver_pairs(_plays(spark, data_dir))
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct players per season (HyperLogLog) with exact play counts."""
     return analytics.approx_distinct_players(_plays(spark, data_dir))
 
 
 def approx_yardage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of pass and run yards per season."""
     return analytics.approx_yardage_quantiles(_plays(spark, data_dir))
 
 

@@ -213,6 +213,7 @@ class LoadResult:
 
 def read_transformed(spark: SparkSession, transformed_dir: str, branch: str, season: int,
                      required: bool) -> DataFrame | None:
+    """One season of a transformed branch, or None when an optional one is absent."""
     try:
         df = season_scan(spark, join_path(transformed_dir, branch), season, required, partition_col=PART)
     except MissingInputError:
@@ -336,6 +337,7 @@ def statuses_of(transform_result: DataFrame) -> dict[str, str]:
 
 
 def summary_frame(spark: SparkSession, result: LoadResult) -> DataFrame:
+    """The load summary as rows of (table_name, rows_after, inserted, updated)."""
     return spark.createDataFrame(result.as_rows(), SUMMARY_SCHEMA)
 
 
