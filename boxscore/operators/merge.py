@@ -42,13 +42,10 @@ def ts_ntz_sql(ts: datetime) -> str:
 
 
 def ts_literal(ts: datetime) -> Column:
+    """``ts`` as a TIMESTAMP column literal."""
     return F.expr(ts_sql(ts))
 
 
-def ts_ntz_literal(ts: datetime) -> Column:
-    return F.expr(ts_ntz_sql(ts))
-
-
 def _sql_literal(value: object) -> str:
     if value is None:
         return "NULL"
