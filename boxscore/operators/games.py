@@ -143,8 +143,8 @@ def date_dimension(schedules: DataFrame) -> DataFrame:
         F.min(F.when(F.col("week") >= 19, F.col("gameday"))).alias("playoff_day"),
         F.max("gameday").alias("last_day"),
     )
-    # One row per season: small by construction.
-    labelled = days.withColumn("_season", season_of_day).join(F.broadcast(playoffs), "_season", "left")
+    # One row per season; broadcast once a count confirms it is small.
+    labelled = days.withColumn("_season", season_of_day).join(bounded_broadcast(playoffs), "_season", "left")
     dow = F.dayofweek(d)  # Sunday 1 .. Saturday 7
     values = {
         "date_key": date_to_key(d), "date": d, "year": F.year(d), "month": F.month(d),

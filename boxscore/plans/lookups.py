@@ -60,7 +60,7 @@ def _most_frequent(df: DataFrame, col: str) -> DataFrame:
     smallest value having it); no step gathers the distinct values in one
     task."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.agg(F.max("_n").alias("_n"))
+    top = counts.agg(F.max("_n").alias("_n"))  # a global aggregate: one row
     return counts.join(F.broadcast(top), "_n").agg(F.min(col).alias(col))
 
 
@@ -79,7 +79,7 @@ def game_box_score(spark: SparkSession, data_dir: str, game_id: str | None = Non
     fact = FeedTables(spark, data_dir).prior("fact_player_game")
     if game_id is not None:
         return lookups.game_box_score(fact, game_id)
-    first = fact.agg(F.min("game_id").alias("game_id"))
+    first = fact.agg(F.min("game_id").alias("game_id"))  # a global aggregate: one row
     return fact.join(F.broadcast(first), "game_id", "left_semi").select(*lookups.GAME_LOG_COLUMNS)
 
 
