@@ -223,3 +223,21 @@ def test_run_state_records_the_seasons_last_game_date(spark, tiny, work_dir):
     state = run.warehouse.read("meta_run_state").where("pipeline_name = 'pbp_load'").first()
     assert expected is not None and state["last_game_date"] == expected
     assert state["notes"] == t.prior("meta_run_state").where("pipeline_name = 'pbp_load'").first()["notes"]
+
+
+def test_season_job_reports_write_error(spark, tiny, tmp_path):
+    from boxscore.sources.tables import FeedTables
+
+    feeds_dir = tmp_path / "feeds"
+    t = FeedTables(spark, tiny)
+    for name in ("plays", "schedules", "injury_reports", "teams"):
+        t.feed(name).write.parquet(str(feeds_dir / f"{name}.parquet"))
+    for name, prior in (("dim_player", "prior_players"), ("fact_player_game", "prior_player_games"),
+                        ("fact_player_injury", "prior_injuries"), ("meta_run_state", "prior_run_state")):
+        t.prior(name).write.parquet(str(feeds_dir / f"{prior}.parquet"))
+    # Made-up overlong player ids on every roster line: staging must refuse them.
+    t.rosters().withColumn("player_id", F.lit("Q" * 30)).write.parquet(str(feeds_dir / "rosters.parquet"))
+    out = season.season_etl_run(spark, str(feeds_dir), 2024, T1, work_dir=str(tmp_path / "work"))
+    assert out.outcome == "write error" and out.exit_status == 3
+    wh = season.open_warehouse(spark, str(tmp_path / "work" / "warehouse"), str(feeds_dir))
+    assert not wh.exists("dim_player") and not wh.exists("meta_run_state")
