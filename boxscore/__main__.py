@@ -28,9 +28,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--injury-mode", choices=("insert_new", "append"), default="insert_new")
     parser.add_argument("--pipeline-name", default="pbp_load")
     parser.add_argument("--work", default=None, help="folder for landed, transformed and warehouse data")
+    parser.add_argument("--cluster", action="store_true", help="apply the large-cluster shuffle sizing")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
-    spark = apply_job_settings(SparkSession.builder.appName("boxscore-season").getOrCreate())
+    spark = apply_job_settings(SparkSession.builder.appName("boxscore-season").getOrCreate(), args.cluster)
     options = LoadOptions(pipeline_name=args.pipeline_name, injury_mode=args.injury_mode,
                           skip_injuries=args.skip_injuries)
     outcome = season_etl_run(spark, args.feeds, args.season, options=options, work_dir=args.work)

@@ -25,8 +25,23 @@ JOB_SETTINGS = {
 }
 
 
-def apply_job_settings(spark: SparkSession) -> SparkSession:
-    for k, v in JOB_SETTINGS.items():
+# Extra settings for a large cluster reading many terabytes: start every
+# shuffle wide and let AQE merge partitions up to the advisory size, read
+# input splits of a few hundred megabytes, and treat a shuffle partition as
+# skewed (to be split) past a gigabyte.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+}
+
+
+def apply_job_settings(spark: SparkSession, cluster: bool = False) -> SparkSession:
+    """Apply the job settings (and, with ``cluster``, the large-cluster
+    sizing) to a running session."""
+    settings = dict(JOB_SETTINGS, **(CLUSTER_SETTINGS if cluster else {}))
+    for k, v in settings.items():
         spark.conf.set(k, v)
     return spark
 
