@@ -1,13 +1,15 @@
 """The season job: land the feeds, transform them, load the warehouse.
 
 * :func:`run_transform` writes the three transformed outputs of one season
-  (players, player games, injuries), each partitioned by season so a rerun
-  replaces only that season.  A failing branch does not stop the others.
+  (players, player games, injuries), each partitioned by the season it was
+  loaded for, so a rerun replaces only that season.  The branches run side
+  by side and a failing branch does not stop the others.
 * :func:`run_load` conforms and stages one season's outputs, merges them into
   the warehouse and records the run.  Players and player games are required
-  and checked before any write; injury problems only warn.  Run state is
-  written last, so a stopped load never looks complete; rerunning converges
-  to the result of one complete run.
+  and checked before any write, and only outputs this run's transform wrote
+  are used; injury problems only warn.  Run state is written last, so a
+  stopped load never looks complete; rerunning converges to the result of
+  one complete run.
 * :func:`season_etl` chains landing, transform and load and maps failures to
   an outcome and an exit status.
 """
