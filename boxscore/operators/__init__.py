@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: rollups, conforming, merges, reports and lookups."""

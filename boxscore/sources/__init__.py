@@ -1,0 +1 @@
+"""Feed reading, landing, season scans and the versioned warehouse."""
