@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxscore.llm.exact_dups import exact_duplicates
+from boxscore.llm.line_dups import without_repeated_lines
+from boxscore.llm.mixing import mixing_plan
+from boxscore.llm.near_dups import near_duplicates
 from boxscore.llm.packing import pack_documents
 from boxscore.llm.scratch import Scratch
 from boxscore.llm.token_files import read_token_files, write_token_files
@@ -19,6 +23,28 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    return near_duplicates(spark, _table(spark, data_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the mix of all sources takes of every document."""
+    plan = mixing_plan(spark, _table(spark, data_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the newest one of the same text."""
+    return exact_duplicates(spark, _table(spark, data_dir, "documents"), keep="largest")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without passages that an earlier one already has."""
+    cleaned = without_repeated_lines(spark, _table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 2048 tokens."""
     pieces = pack_documents(spark, _table(spark, data_dir, "documents"), load_tokenizer(default_tokenizer_path()))
