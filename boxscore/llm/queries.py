@@ -6,17 +6,20 @@ conversation, piece or search result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxscore.llm.exact_dups import exact_duplicates
 from boxscore.llm.line_dups import without_repeated_lines
 from boxscore.llm.mixing import mixing_plan
 from boxscore.llm.near_dups import near_duplicates
+from boxscore.llm.neighbours import nearest_neighbours
 from boxscore.llm.packing import pack_documents
 from boxscore.llm.scratch import Scratch
+from boxscore.llm.secrets import KINDS, find_secrets, fit_secrets, labelled_findings
 from boxscore.llm.token_files import read_token_files, write_token_files
 from boxscore.llm.tokens import default_tokenizer_path, load_tokenizer
+from boxscore.llm.toxicity import fit_toxicity, with_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +59,32 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = Scratch(spark, "token-files").path("documents")
     write_token_files(_table(spark, data_dir, "documents"), path, load_tokenizer(default_tokenizer_path()))
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_neighbours(spark, vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, from four fifths of the labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = with_toxicity(spark, docs, fit_toxicity(spark, docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, places and a digest of the secrets in every document."""
+    docs = _table(spark, data_dir, "documents")
+    found = find_secrets(spark, docs.select("doc_id", "text"), fit_secrets(labelled_findings(docs)))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["begin"], x["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda x: x["kind"] != "model")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
