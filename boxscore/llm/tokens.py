@@ -11,8 +11,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words kept with their ids per Python worker: about 100 MB.
-MEMO_WORDS = 600_000
+# Words that a Python worker keeps with their ids before it sets them aside;
+# with those set aside last, up to about 150 MB.
+MEMO_WORDS = 400_000
 _BAR = "|"
 
 
@@ -41,6 +42,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._memo: dict[str, bytes] = {"": b""}
+        self._older: dict[str, bytes] = {}
         one, two, bar = self._ids("one"), self._ids("two"), self._ids(_BAR)
         self._by_word = len(bar) == 1 and self._ids("one two\n| ") == [*one, *two, *bar]
         self._bar = bar[0] if bar else -1
@@ -50,13 +52,19 @@ class TextEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words together, told apart by bars between them."""
-        memo, stems = self._memo, {}
+        memo, older, stems = self._memo, self._older, {}
         for word in words:
+            if word in older:
+                memo[word] = older[word]
+                continue
             # Letters and one closing mark are two tokens' worth of text.
             cut = len(word) - 1 if word[-1] in ".," and word[:-1].isalpha() else len(word)
             stem = word[:cut].lower() if word.isascii() else word[:cut]
             stems[word] = (stem, word[cut:])
         new = {part for pair in stems.values() for part in pair if part not in memo}
+        for part in [x for x in new if x in older]:
+            memo[part] = older[part]
+            new.remove(part)
         joined = [w for w in new if _BAR not in w]
         if joined:
             ids = np.array(self._tokenizer.encode_batch_fast(
@@ -79,10 +87,13 @@ class TextEncoder:
         for text in texts:
             words = text.replace("\n", " ").split(" ")
             if len(self._memo) > MEMO_WORDS:
-                self._memo = {"": b""}
-            if new := set(words).difference(self._memo):
-                self._learn(new)
-            yield b"".join(map(self._memo.__getitem__, words))
+                # Frequent words come back from there; rare ones fade out.
+                self._memo, self._older = {"": b""}, self._memo
+            found = list(map(self._memo.get, words))
+            if None in found:
+                self._learn({word for word, ids in zip(words, found) if ids is None})
+                found = map(self._memo.__getitem__, words)
+            yield b"".join(found)
 
 
 @lru_cache(maxsize=1)
