@@ -143,8 +143,10 @@ def latest_per_key(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def conform_player_game(stats: DataFrame, aliases: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
-    """Two text keys and exactly thirteen integer measures.
+def conform_player_game(stats: DataFrame, aliases: dict[str, tuple[str, ...]] | None = None,
+                        wide: bool = False) -> DataFrame:
+    """Two text keys and exactly thirteen integer measures.  With ``wide``
+    they stay 64-bit, so that a later check can name one beyond its range.
 
     Each measure is read from its staged name or an alias; a missing or
     non-numeric value becomes 0 and fractions truncate toward zero.
@@ -164,7 +166,7 @@ def conform_player_game(stats: DataFrame, aliases: dict[str, tuple[str, ...]] |
             value = F.lit(0).cast("bigint")
         else:
             value = text_to_int_or_zero(source, types[source])
-        cols.append(value.cast("int").alias(m))
+        cols.append(value.cast("bigint" if wide else "int").alias(m))
     if "date_key" in types:
         cols.append(F.col("date_key").cast("int").alias("date_key"))
     return stats.where(F.col("game_id").isNotNull() & F.col("player_id").isNotNull()).select(*cols)

@@ -10,19 +10,12 @@ number of times never reaches one task as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxscore.operators.sizing import bounded_broadcast
-
 PLAY_KEY = ["game_id", "play_id"]
 
 
-# Above this many repeated play keys, the key set is joined with a shuffle
-# instead of being broadcast (about 50 bytes a key).
-REPEATED_KEY_BROADCAST_LIMIT = 2_000_000
-
-
 def distinct_versions(plays: DataFrame) -> DataFrame:
     """Distinct rows with their number of copies.  Copies of a row collapse
     in the map-side partial aggregate, so a play re-sent any number of times
@@ -30,26 +23,6 @@ def distinct_versions(plays: DataFrame) -> DataFrame:
     return plays.groupBy(*plays.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def repeated_keys(plays: DataFrame) -> DataFrame:
-    """(game_id, play_id) delivered more than once.  Counted on the two key
-    columns only (partial aggregation), so wide rows are not shuffled."""
-    return (
-        plays.where(F.col("game_id").isNotNull())
-        .groupBy(*PLAY_KEY).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1).select(*PLAY_KEY)
-    )
-
-
-def _split_by_repeat(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows of plays delivered once, rows of plays delivered more than once),
-    NULL game ids excluded.  The repeated-key set is broadcast when a count
-    shows it small, so the wide rows are split without a shuffle; otherwise
-    the split is an ordinary shuffled semi/anti join."""
-    keyed = plays.where(F.col("game_id").isNotNull())
-    repeated = bounded_broadcast(repeated_keys(plays), REPEATED_KEY_BROADCAST_LIMIT)
-    return keyed.join(repeated, PLAY_KEY, "left_anti"), keyed.join(repeated, PLAY_KEY, "left_semi")
-
-
 def latest_play_versions(plays: DataFrame) -> DataFrame:
     """Keep the latest delivered version of each play.
 
@@ -58,36 +31,27 @@ def latest_play_versions(plays: DataFrame) -> DataFrame:
     Spark's grouping compares them).  Rows with a NULL game_id are kept, one
     per distinct row.
 
-    Plays delivered once pass straight through.  Only plays delivered more
-    than once are deduplicated: copies collapse first (partial aggregation),
-    the newest time per play is a second aggregate, and the join back is an
-    equi-join on the play key and time, which AQE splits if one play has
-    very many versions.
+    One scan and two shuffles at any size: copies collapse first, then each
+    play's versions are ranked.
     """
-    cols = plays.columns
-    single, repeated = _split_by_repeat(plays)
-    versions = distinct_versions(repeated).drop("_copies")
-    newest = versions.groupBy(*PLAY_KEY).agg(F.max("ingested_at").alias("ingested_at"))
-    latest = versions.join(newest, [*PLAY_KEY, "ingested_at"], "left_semi")
-    unkeyed = plays.where(F.col("game_id").isNull()).distinct()
-    return single.select(*cols).unionByName(latest.select(*cols)).unionByName(unkeyed.select(*cols))
+    newest = Window.partitionBy(*PLAY_KEY).orderBy(F.col("ingested_at").desc())
+    ranked = plays.distinct().withColumn("_rank", F.rank().over(newest))
+    return ranked.where(F.col("game_id").isNull() | (F.col("_rank") == 1)).select(*plays.columns)
 
 
 def duplicate_plays_report(plays: DataFrame) -> DataFrame:
     """(game_id, play_id) delivered more than once: copies, distinct
     versions, first and last ``ingested_at``.  NULL game ids are skipped.
 
-    Only the plays delivered more than once are grouped as whole rows:
-    identical copies collapse into versions, then versions into play keys,
+    Identical copies collapse into versions, then versions into play keys,
     each with map-side partials."""
-    _, repeated = _split_by_repeat(plays)
-    versions = distinct_versions(repeated)
+    versions = distinct_versions(plays.where(F.col("game_id").isNotNull()))
     return versions.groupBy(*PLAY_KEY).agg(
         F.sum("_copies").cast("bigint").alias("copies"),
         F.count(F.lit(1)).alias("versions"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
-    )
+    ).where("copies > 1")
 
 
 def plays_without_schedule(plays: DataFrame, schedules: DataFrame) -> DataFrame:

@@ -64,5 +64,5 @@ def season_scan(spark: SparkSession, data_dir: str, season: int = 2024, required
     pruned); a missing required season fails, a missing optional one is
     skipped with an empty result."""
     landed = _out(spark, out_dir, "plays")
-    feeds.ingest_plays(spark, data_dir, landed, ALL_SEASONS)
+    feeds.ingest_plays(spark, data_dir, landed, [season])
     return feeds.season_scan(spark, landed, season, required, schema=feeds.narrowed(schemas.PLAYS))

@@ -120,5 +120,5 @@ def clustered_fact_write(spark: SparkSession, data_dir: str,
     it back (rows unchanged)."""
     fact = FeedTables(spark, data_dir).prior("fact_player_game")
     wh = Warehouse(spark, join_path(work_dir or shared_work_dir(spark, "clustered"), "warehouse"))
-    wh.write("fact_player_game", lookups.clustered_layout(fact, list(columns)))
+    wh.write("fact_player_game", fact, sort_by=columns)
     return wh.read("fact_player_game")

@@ -32,7 +32,7 @@ from boxscore.operators import conform, quality, stats
 from boxscore.operators.conform import latest_per_key
 from boxscore.operators.merge import run_time
 from boxscore.operators.upserts import add_injuries, update_run_state, upsert_player_games, upsert_players
-from boxscore.sources.feeds import MissingInputError, ingest_injuries, ingest_plays, ingest_rosters, \
+from boxscore.sources.feeds import clear_partition, MissingInputError, ingest_injuries, ingest_plays, ingest_rosters, \
     load_season, season_scan
 from boxscore.sources.paths import join_path, shared_work_dir
 from boxscore.sources.tables import FeedTables
@@ -141,15 +141,22 @@ def _write_season(df: DataFrame, out_dir: str, season: int) -> int:
         .partitionBy(PART)
         .parquet(out_dir)
     )
-    return int(obs.get["rows"])
+    rows = int(obs.get["rows"])
+    if not rows:
+        clear_partition(df, out_dir, PART, season)
+    return rows
 
 
-def transform_branches(inputs: SeasonInputs, season: int) -> dict[str, Callable[[], DataFrame]]:
-    """The three transform branches of a season as lazy builders."""
+Branch = tuple[Callable[[int], DataFrame], Callable[[DataFrame], DataFrame]]
+
+
+def transform_branches(inputs: SeasonInputs) -> dict[str, Branch]:
+    """The three transform branches: where a season's rows come from, and
+    what becomes of them."""
     return {
-        "players": lambda: conform.player_versions(inputs.rosters(season)),
-        "player_game": lambda: stats.player_game_stats(inputs.plays(season)),
-        "injuries": lambda: conform.injury_fact(inputs.injuries(season)),
+        "players": (inputs.rosters, conform.player_versions),
+        "player_game": (inputs.plays, stats.player_game_stats),
+        "injuries": (inputs.injuries, conform.injury_fact),
     }
 
 
@@ -160,11 +167,12 @@ def run_transform(spark: SparkSession, inputs: SeasonInputs, out_dir: str, seaso
     (and does not stop the others), otherwise 'ok' with the rows written.
     Outputs of other seasons stay unchanged; rerunning replaces this one.
     """
-    def run_branch(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, str, int]:
-        branch, build = item
+    def run_branch(item: tuple[str, Branch]) -> tuple[str, str, int]:
+        branch, (read, build) = item
         try:
-            rows = _write_season(build(), join_path(out_dir, branch), season)
-            return branch, ("ok" if rows > 0 else "skipped"), rows
+            rows = read(season)
+            written = _write_season(build(rows), join_path(out_dir, branch), season)
+            return branch, ("ok" if written or not rows.isEmpty() else "skipped"), written
         except MissingInputError as e:
             log.warning("transform branch %s skipped: %s", branch, e)
             return branch, "skipped", 0
@@ -174,7 +182,7 @@ def run_transform(spark: SparkSession, inputs: SeasonInputs, out_dir: str, seaso
 
     # The branches are independent Spark jobs; submitting them together lets
     # the scheduler run them side by side on the cluster.
-    branches = list(transform_branches(inputs, season).items())
+    branches = list(transform_branches(inputs).items())
     with ThreadPoolExecutor(max_workers=len(branches)) as pool:
         results = list(pool.map(run_branch, branches))
     return spark.createDataFrame(results, STATUS_SCHEMA)
@@ -217,7 +225,7 @@ def read_transformed(spark: SparkSession, transformed_dir: str, branch: str, sea
                      required: bool) -> DataFrame | None:
     """One season of a transformed branch, or None when an optional one is absent."""
     try:
-        df = season_scan(spark, join_path(transformed_dir, branch), season, required, partition_col=PART)
+        df = season_scan(spark, join_path(transformed_dir, branch), season, required, partition_col=PART, allow_empty=True)
     except MissingInputError:
         if required:
             raise
@@ -239,7 +247,7 @@ def stage_season(wh: Warehouse, players: DataFrame, player_game: DataFrame, inju
     pg = player_game
     if game_dates is not None:
         pg = pg.join(game_dates, "game_id", "left")
-    staged_pg = conform.enforce_strict(conform.conform_player_game(pg), schemas.STG_PLAYER_GAME,
+    staged_pg = conform.enforce_strict(conform.conform_player_game(pg, wide=True), schemas.STG_PLAYER_GAME,
                                        keep_extra=("date_key",))
     if injuries is None:
         staged_inj = spark.createDataFrame([], schemas.STG_INJURIES.schema)
@@ -253,8 +261,14 @@ def stage_season(wh: Warehouse, players: DataFrame, player_game: DataFrame, inju
         futures = {name: pool.submit(wh.write_staging, name, df, if_exists) for name, df in writes.items()}
         if quarantine is not None:
             futures["injury_quarantine"] = pool.submit(wh.write_counted, "injury_quarantine", quarantine)
-        counts = {name: f.result() for name, f in futures.items()}
-    counts.pop("injury_quarantine", None)
+        counts = {name: futures[name].result() for name in ("stg_players", "stg_player_game")}
+        counts["stg_injuries"] = 0
+        try:
+            counts["stg_injuries"] = futures["stg_injuries"].result()
+            if quarantine is not None:
+                futures["injury_quarantine"].result()
+        except Exception as e:  # injuries are optional: their errors only warn
+            log.warning("injuries not staged: %s", e)
     return counts
 
 
@@ -313,7 +327,7 @@ def run_load(spark: SparkSession, transformed_dir: str, wh: Warehouse, season: i
     stop_check("upsert_player_games")
 
     injury_summary = None
-    if not opts.skip_injuries and injuries is not None:
+    if not opts.skip_injuries and injuries is not None and result.staged["stg_injuries"]:
         try:
             injury_summary = wh.merge("fact_player_injury", wh.read("stg_injuries"),
                                       lambda t, s: add_injuries(t, s, ts, opts.injury_mode))
@@ -390,10 +404,13 @@ def stage_tables(spark: SparkSession, feed_dir: str, season: int = 2024,
     """Transform one season and replace the staging tables with it; one row
     per staging table with the rows written."""
     run = _new_run(spark, feed_dir, "stage", work_dir)
-    run.transform(season)
+    statuses = statuses_of(run.transform(season))
+    for branch in ("players", "player_game"):
+        if statuses[branch] != "ok":
+            raise MissingInputError(f"{branch} for season {season} was not produced by this run")
     players = read_transformed(spark, run.transformed_dir, "players", season, True)
     pg = read_transformed(spark, run.transformed_dir, "player_game", season, True)
-    inj = read_transformed(spark, run.transformed_dir, "injuries", season, False)
+    inj = read_transformed(spark, run.transformed_dir, "injuries", season, False) if statuses["injuries"] == "ok" else None
     counts = stage_season(run.warehouse, players, pg, inj)
     schema = StructType([StructField("table_name", StringType()), StructField("rows", LongType())])
     return spark.createDataFrame(sorted(counts.items()), schema)
@@ -493,7 +510,11 @@ def season_etl_run(spark: SparkSession, feed_dir: str, season: int = 2025, ts: d
     try:
         ingest_plays(spark, feed_dir, landed["plays"], [season])
         ingest_rosters(spark, feed_dir, landed["rosters"], [season])
-        ingest_injuries(spark, feed_dir, landed["injuries"], [season])
+        if not (options and options.skip_injuries):
+            try:
+                ingest_injuries(spark, feed_dir, landed["injuries"], [season])
+            except Exception as e:  # injuries are optional: their errors only warn
+                log.warning("injuries not landed: %s", e)
         inputs = LandedSeasonInputs(spark, landed["plays"], landed["rosters"], landed["injuries"])
         transformed = join_path(work, "transformed")
         statuses = statuses_of(run_transform(spark, inputs, transformed, season))
@@ -513,9 +534,10 @@ def season_etl_run(spark: SparkSession, feed_dir: str, season: int = 2025, ts: d
 
 
 def season_etl(spark: SparkSession, feed_dir: str, season: int = 2025, ts: datetime | None = None,
-               work_dir: str | None = None) -> DataFrame:
-    """The whole season job; its load summary (raises unless it succeeded)."""
-    out = season_etl_run(spark, feed_dir, season, ts, work_dir=work_dir)
+               options: LoadOptions | None = None, work_dir: str | None = None) -> DataFrame:
+    """The whole season job; its load summary (raises unless it succeeded).
+    ``options`` may leave injuries out."""
+    out = season_etl_run(spark, feed_dir, season, ts, options, work_dir)
     if out.summary is None:
         raise RuntimeError(f"season job ended with outcome {out.outcome!r}")
     return out.summary

@@ -181,8 +181,9 @@ DIM_PLAYER = TableSpec(
 
 def _game_season_part():
     """The season a game id starts with (``SSSS_WW_NNNNNNN``); any other id
-    maps to its own first characters, made safe for a folder name."""
-    return F.regexp_replace(F.substring(F.col("game_id"), 1, 4), "[^0-9A-Za-z]", "_")
+    maps to its own first characters, made safe for a folder name; an empty or missing id maps to ``none``."""
+    start = F.regexp_replace(F.substring(F.col("game_id"), 1, 4), "[^0-9A-Za-z]", "_")
+    return F.when(start != "", start).otherwise("none")
 
 
 def _injury_season_part():
@@ -304,3 +305,10 @@ PRIOR_TABLES = {
     "fact_player_injury": "prior_injuries",
     "meta_run_state": "prior_run_state",
 }
+
+# Columns without which a feed cannot be loaded: absent ones would read as NULL.
+ROSTER_KEY_COLUMNS = ("player_id", "first_name", "last_name", "position", "season", "src_seq")
+PLAY_STAT_COLUMNS = (
+    "game_id", "season", "passer_player_id", "rusher_player_id", "receiver_player_id", "pass_attempt", "rush_attempt",
+    "complete_pass", "passing_yards", "rushing_yards", "receiving_yards", "pass_touchdown", "rush_touchdown", "interception",
+)

@@ -75,13 +75,24 @@ def narrowed(schema: StructType) -> StructType:
 def load_season(season: str, fallback: int) -> Column:
     """Season number of an injury line (column ``season``): the text's value,
     truncated toward zero, when it reads as a decimal number; otherwise
-    ``fallback``."""
-    return F.coalesce(text_to_number(season).cast("int"), F.lit(fallback)).cast("int")
+    ``fallback``.  A number too large for a season gives NULL, so its line
+    belongs to no season rather than to the fallback one."""
+    number = text_to_number(season)
+    return F.when(number.isNull(), F.lit(fallback)).when(F.abs(number) < 1e9, number.cast("int")).cast("int")
+
+
+def clear_partition(df: DataFrame, out_dir: str, partition_col: str, value: int) -> None:
+    """Leave one partition of a dataset without rows.  A dynamic overwrite
+    touches only partitions it has rows for, so an empty one is written on
+    its own."""
+    empty = df.sparkSession.createDataFrame([], df.drop(partition_col).schema)
+    empty.write.mode("overwrite").parquet(join_path(out_dir, f"{partition_col}={int(value)}"))
 
 
 def land(df: DataFrame, out_dir: str, partition_col: str, values: Iterable[int]) -> DataFrame:
     """Write ``df`` rows whose ``partition_col`` is in ``values`` as Parquet
-    partitioned by that column, replacing only those partitions.
+    partitioned by that column, replacing only those partitions.  A season the
+    feed no longer has ends up without rows.
 
     Dynamic partition overwrite leaves partitions of other values untouched,
     so landing one season never disturbs another.  Returns the landed data
@@ -92,6 +103,9 @@ def land(df: DataFrame, out_dir: str, partition_col: str, values: Iterable[int])
         raise ValueError("no seasons requested")
     spark = df.sparkSession
     subset = df.where(F.col(partition_col).isin(values))
+    landed_before = {v for v in values if path_exists(spark, join_path(out_dir, f"{partition_col}={v}"))}
+    if landed_before:
+        landed_before -= {r[0] for r in subset.select(partition_col).distinct().collect()}
     # A rebalance on the partition column groups each season's rows into
     # files of the advisory size: AQE splits a large season over many tasks
     # (a plain repartition by season would send a whole season to one task)
@@ -103,6 +117,8 @@ def land(df: DataFrame, out_dir: str, partition_col: str, values: Iterable[int])
         .partitionBy(partition_col)
         .parquet(out_dir)
     )
+    for gone in landed_before:
+        clear_partition(df, out_dir, partition_col, gone)
     # Read back with the source's schema: types stay as declared and a
     # landing that wrote no rows reads as empty instead of failing inference.
     landed = spark.read.schema(df.schema).parquet(out_dir).where(F.col(partition_col).isin(values))
@@ -138,17 +154,20 @@ def ingest_injuries(spark: SparkSession, feed_dir: str, out_dir: str, seasons: S
 
 
 def season_scan(spark: SparkSession, landed_dir: str, season: int, required: bool,
-                partition_col: str = "season", schema: StructType | None = None) -> DataFrame:
+                partition_col: str = "season", schema: StructType | None = None,
+                allow_empty: bool = False) -> DataFrame:
     """Read one season of a landed feed.
 
     Only the season's partition is read (the filter prunes partitions).  An
-    absent season counts as missing: when ``required`` the call raises
+    absent season, or one without rows unless ``allow_empty``, counts as missing: when ``required`` the call raises
     :class:`MissingInputError`; otherwise it logs the skip and returns an empty
     frame with ``schema`` (or the landed data's schema, when it has any).
     """
     part_dir = join_path(landed_dir, f"{partition_col}={int(season)}")
+    part = None
     if path_exists(spark, part_dir):
         part = spark.read.parquet(landed_dir).where(F.col(partition_col) == int(season))
+    if part is not None and (allow_empty or not part.isEmpty()):
         return part.select(*schema.fieldNames()) if schema is not None else part
     if required:
         raise MissingInputError(f"season {season} not landed in {landed_dir}")

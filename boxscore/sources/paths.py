@@ -65,11 +65,14 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs under the cluster's shared
     checkpoint folder (``spark.checkpoint.dir``), or, when the session names
     none, under its table warehouse folder (``spark.sql.warehouse.dir``).
+    Only a single-machine session may leave both at their defaults.
 
     Executors on every node can read and write there, unlike a
     machine-local temporary folder.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = join_path(spark.conf.get("spark.sql.warehouse.dir"), "boxscore-work")
     return join_path(root, f"{name}-{uuid.uuid4().hex[:12]}")

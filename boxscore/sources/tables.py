@@ -22,13 +22,21 @@ class FeedTables:
         return read_feed(self.spark, self.folder, name)
 
     def plays(self) -> DataFrame:
-        return self.feed("plays")
+        """Play rows; an absent column that stats are made of fails by name."""
+        return read_feed(self.spark, self.folder, "plays", required=schemas.PLAY_STAT_COLUMNS)
 
     def rosters(self) -> DataFrame:
-        return self.feed("rosters")
+        """Roster lines; an absent column that names a player fails by name."""
+        return read_feed(self.spark, self.folder, "rosters", required=schemas.ROSTER_KEY_COLUMNS)
 
     def injury_reports(self) -> DataFrame:
-        return self.feed("injury_reports")
+        return read_feed(self.spark, self.folder, "injury_reports", required=("player_id",))
+
+    def injury_lines(self) -> DataFrame:
+        """Injury lines with only the columns that their files have."""
+        reports = self.injury_reports()
+        present = set(read_table(self.spark, self.folder, "injury_reports").columns)
+        return reports.select(*(c for c in reports.columns if c in present))
 
     def schedules(self) -> DataFrame:
         return self.feed("schedules")

@@ -137,19 +137,21 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*paths)
 
     # -- writes ---------------------------------------------------------------
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def write(self, name: str, df: DataFrame, sort_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as the next version of ``name`` (all of it) and return
         it read back.  ``df`` may be derived from the current version: that
-        one is never touched, so a failed write loses nothing."""
+        one is never touched, so a failed write loses nothing.  Files of a
+        partitioned table are sorted by ``sort_by``."""
         if self._partitioned(name):
-            self._write_partitions(name, df, replace_all=True)
+            self._write_partitions(name, df, replace_all=True, sort_by=sort_by)
             return self.read(name)
         v = self._next_version(self._table_dir(name))
         df.write.mode("errorifexists").parquet(self._version_dir(name, v))
         spec = WAREHOUSE.get(name)
         return self.read(name, v, None if spec is not None and spec.names == df.columns else df.schema)
 
-    def _write_partitions(self, name: str, df: DataFrame, replace_all: bool) -> set[str]:
+    def _write_partitions(self, name: str, df: DataFrame, replace_all: bool,
+                          sort_by: tuple[str, ...] = ()) -> set[str]:
         """Write ``df`` split by the table's partition function, as the next
         version of each partition it has rows for.  With ``replace_all``,
         partitions it has no rows for get an empty next version.
@@ -159,9 +161,12 @@ class Warehouse:
         """
         spec = WAREHOUSE[name]
         stage = join_path(self._table_dir(name), f"_stage-{uuid.uuid4().hex[:12]}")
+        parts = df.withColumn("_part", spec.partition_of())
+        # Rows of one partition meet in files of the advisory size; sorting by
+        # partition first keeps the order asked for within each file.
+        parts = parts.hint("rebalance", "_part").sortWithinPartitions("_part", *sort_by)
         (
-            df.withColumn("_part", spec.partition_of())
-            .write.mode("overwrite").partitionBy("_part").parquet(stage)
+            parts.write.mode("overwrite").partitionBy("_part").parquet(stage)
         )
         written = {c.split("=", 1)[1] for c in list_children(self.spark, stage) if c.startswith("_part=")}
         current = self._latest_partition_paths(name)
@@ -245,6 +250,10 @@ class Warehouse:
         """Create the table empty, with its declared types, unless it exists."""
         if self.exists(spec.name):
             return self.read(spec.name)
+        if self._partitioned(spec.name):
+            folder = join_path(self._table_dir(spec.name), f"{_PART}=none", f"{_PREFIX}{1:08d}")
+            self.spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(folder)
+            return self.read(spec.name)
         return self.write(spec.name, self.spark.createDataFrame([], spec.schema))
 
     def init_all(self) -> list[str]:

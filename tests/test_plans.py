@@ -33,7 +33,9 @@ def test_rollup_reads_only_needed_columns(spark, sf001):
 def test_play_dedupe_collapses_copies_before_grouping(spark, sf001, job):
     plan = plan_text(job(spark, sf001))
     assert "REPARTITION_BY_COL" not in plan
-    assert plan.count("HashAggregate") >= 4  # partial and final, twice
+    # One plan for every size: copies collapse before the first shuffle.
+    assert plan.count("FileScan parquet") == 1 and plan.count("Exchange") == 2
+    assert plan.rindex("HashAggregate") > plan.rindex("Exchange")
 
 
 def test_season_leaders_limit_before_shuffle(spark, sf001):
