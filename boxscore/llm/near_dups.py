@@ -148,10 +148,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
         known.join(leaders.select(F.col("leader").alias("doc_id"), "set_id"), ["doc_id", "set_id"]).dropDuplicates(["doc_id", "set_id"])
         .select("doc_id", "bands", "s0", "s1", "s2", "s3"), "classes")
 
-    # Buckets of two classes or more, with the smallest id of each.
+    # Buckets of two classes or more.  The text that others were copied from
+    # meets most of them, so the class with the fullest buckets is the centre.
     entries = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    shared = entries.groupBy("band", "key").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last")
-    members = scratch.keep(entries.join(shared.drop("last"), ["band", "key"]), "members")
+    shared = entries.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
+    members = scratch.keep(entries.join(shared, ["band", "key"]), "members")
+    met = scratch.keep(members.groupBy("doc_id").agg(F.sum("size").alias("met")), "met")
+    central = members.join(met, "doc_id").groupBy("band", "key").agg(F.max(F.struct("met", (-F.col("doc_id")).alias("back"))).alias("most"))
+    members = members.drop("size").join(central.select("band", "key", (-F.col("most.back")).alias("centre")), ["band", "key"])
+    members = scratch.keep(members, "centred")
 
     signatures = classes.drop("bands")
     texts = docs.join(bounded_broadcast(members.select("doc_id").distinct(), 5_000_000), "doc_id")
@@ -177,7 +182,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
     rest = (apart.alias("a").join(apart.alias("b"), F.expr(
         f"a.band = b.band and a.key = b.key and a.component < b.component and {_may_link(percent)}"))
         .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct())
-    more = confirmed(rest.join(stars, ["a", "b"], "left_anti"), "more")
+    tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    more = confirmed(rest.join(tried, ["a", "b"], "left_anti"), "more")
 
     out = features.select("doc_id", "n_shingles")
     if repeats or not more.isEmpty():
