@@ -4,12 +4,16 @@ A document is its set of five-word shingles.  Universal hash functions give
 each set 128 minima; sets that agree on the four minima of one of 32 bands
 meet in a bucket (at a similarity of 0.75 all but 5 pairs in a million do).
 Pairs whose signatures disagree too much are dropped, the rest are confirmed
-on the full sets, and connected components join what is linked.
+on the full sets, and connected components join what is linked.  Each document
+is first compared with the centre of its buckets; what that leaves apart is
+compared in blocks of bounded size, so that a large group makes no table of
+pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,8 @@ from boxscore.operators.sizing import bounded_broadcast
 SHINGLE_WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 32, 4
+# What one side of a block comparison holds: documents, and their shingles.
+BLOCK_DOCS, BLOCK_SHINGLES = 128, 1_000_000
 FEATURES = "doc_id long, n_shingles long, set_id binary, bands array<long>, s0 long, s1 long, s2 long, s3 long"
 
 _random = np.random.default_rng(20)
@@ -97,14 +103,18 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=[x.split()[0] for x in FEATURES.split(", ")])
 
 
-def _may_link(percent: int) -> str:
-    """Whether the two-bit minima of rows a and b agree as often as those of
-    sets with that similarity do, less five standard deviations."""
+def _most_different(percent: int) -> int:
+    """In how many two-bit minima sets with that similarity differ, plus five
+    standard deviations."""
     n = BANDS * ROWS
     agree = percent / 100 + (1 - percent / 100) / 4
-    most = n * (1 - agree) + 5 * (n * agree * (1 - agree)) ** 0.5
+    return int(n * (1 - agree) + 5 * (n * agree * (1 - agree)) ** 0.5)
+
+
+def _may_link(percent: int) -> str:
+    """Whether the signatures of rows a and b allow that similarity."""
     differ = [f"bit_count(((a.s{i} ^ b.s{i}) | shiftrightunsigned(a.s{i} ^ b.s{i}, 1)) & 6148914691236517205L)" for i in range(4)]
-    return f"{' + '.join(differ)} <= {int(most)}"
+    return f"{' + '.join(differ)} <= {_most_different(percent)}"
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -125,6 +135,65 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
+def _links_within(rows: list[tuple], percent: int) -> list[tuple[int, int]]:
+    """Links between documents of different components.  ``rows`` holds
+    (doc_id, block, component, s0, s1, s2, s3, text) of one block or two; of
+    two, only pairs across them count."""
+    ids, blocks, components = (np.array([row[i] for row in rows], np.int64) for i in range(3))
+    signatures = np.array([row[3:7] for row in rows], np.int64).view(np.uint64)
+    apart, one, low = blocks[0] != blocks[-1], np.uint64(1), np.uint64(0x5555555555555555)
+    sets: dict[int, np.ndarray] = {}
+
+    def own(i: int) -> np.ndarray:
+        if i not in sets:
+            sets[i] = shingles(rows[i][7].as_py())
+        return sets[i]
+
+    links = []
+    for i in range(len(rows) - 1):
+        differ = signatures[i + 1:] ^ signatures[i]
+        near = np.bitwise_count((differ | (differ >> one)) & low).sum(axis=1) <= _most_different(percent)
+        near &= components[i + 1:] != components[i]
+        if apart:
+            near &= blocks[i + 1:] != blocks[i]
+        others = [j for j in (np.flatnonzero(near) + i + 1).tolist() if len(own(j))]
+        if not others or not len(own(i)):
+            continue
+        # Count what each other set shares with this one, all in one pass.
+        sizes = np.array([len(own(j)) for j in others])
+        joined = np.concatenate([own(j) for j in others])
+        at = np.minimum(np.searchsorted(own(i), joined), len(own(i)) - 1)
+        shared = np.add.reduceat(own(i)[at] == joined, np.cumsum(sizes) - sizes, dtype=np.int64)
+        linked = 100 * shared >= percent * (sizes + len(own(i)) - shared)
+        links += [(int(ids[i]), int(ids[j])) for j, yes in zip(others, linked) if yes]
+    return links
+
+
+def _links_between_components(apart: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents that share a centre but no component.
+
+    ``apart`` has centre, doc_id, component, n_shingles, s0-s3 and text.  The
+    documents around a centre are dealt out to blocks of bounded size, and
+    every two blocks meet in one group of rows.
+    """
+    sizes = apart.groupBy("centre").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    dealt = (apart.join(sizes, "centre").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
+             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+             .select("centre", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
+                     "doc_id", "block", "component", "s0", "s1", "s2", "s3", "text"))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns[:-1]), batch.columns[-1]))
+        for _, group in groupby(rows, key=lambda row: row[:3]):
+            links = _links_within([row[3:] for row in group], percent)
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
+
+    return (dealt.repartition("centre", "x", "y").sortWithinPartitions("centre", "x", "y", "block")
+            .mapInArrow(link, "a long, b long"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Group documents linked by a shingle similarity of ``percent`` or more.
 
@@ -146,7 +215,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
     same = known.join(leaders, "set_id").where("doc_id <> leader").select("doc_id", "leader")
     classes = scratch.keep(
         known.join(leaders.select(F.col("leader").alias("doc_id"), "set_id"), ["doc_id", "set_id"]).dropDuplicates(["doc_id", "set_id"])
-        .select("doc_id", "bands", "s0", "s1", "s2", "s3"), "classes")
+        .select("doc_id", "n_shingles", "bands", "s0", "s1", "s2", "s3"), "classes")
 
     # Buckets of two classes or more.  The text that others were copied from
     # meets most of them, so the class with the fullest buckets is the centre.
@@ -165,25 +234,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
         texts = texts.groupBy("doc_id").agg(F.max(F.struct(F.length("text"), "text")).alias("t")).select("doc_id", "t.text")
     texts = scratch.keep(texts, "texts")
 
-    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        return scratch.keep(_confirmed(pairs, texts, percent), name)
-
     # Each class against the centre of its buckets.
     stars = members.where("doc_id <> centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
     stars = _agreeing(stars, signatures, percent)
-    links = confirmed(stars, "links")
+    links = scratch.keep(_confirmed(stars, texts, percent), "links")
     groups = scratch.keep(connected_components(spark, links), "groups")
 
-    # What shares a bucket and is still apart: every such pair of classes.
+    # What shares a bucket and is still apart.
     placed = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")).drop("centre"))
+              .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = placed.groupBy("band", "key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band", "key")
-    apart = scratch.keep(placed.join(mixed, ["band", "key"]).join(signatures, "doc_id"), "apart")
-    rest = (apart.alias("a").join(apart.alias("b"), F.expr(
-        f"a.band = b.band and a.key = b.key and a.component < b.component and {_may_link(percent)}"))
-        .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct())
-    tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = confirmed(rest.join(tried, ["a", "b"], "left_anti"), "more")
+    apart = scratch.keep(placed.join(mixed, ["band", "key"]).select("centre", "doc_id", "component").distinct(), "apart")
+    more = scratch.keep(_links_between_components(apart.join(signatures, "doc_id").join(texts, "doc_id"), percent), "more")
 
     out = features.select("doc_id", "n_shingles")
     if repeats or not more.isEmpty():
