@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -15,6 +16,11 @@ from pyspark.sql import functions as F
 # with those set aside last, up to about 150 MB.
 MEMO_WORDS = 400_000
 _BAR = "|"
+# Byte-level models write a byte as its Latin-1 character if that is visible,
+# else as the next free one from U+0100 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = {byte: 0x100 + i for i, byte in enumerate(_HIDDEN)}
+_PACKERS = [struct.Struct(f"<{n}I").pack for n in range(32)]
 
 
 def load_tokenizer(path: str) -> str:
@@ -31,8 +37,9 @@ class TextEncoder:
     """Texts to ids as little-endian unsigned 32-bit integers.
 
     A tokenizer that drops white space gives a text the ids of its words in
-    order, so each word is encoded once and looked up afterwards.  Other
-    tokenizers get whole texts.
+    order, so each word is encoded once and looked up afterwards.  Where words
+    of letters reach the tokenizer's model in lower case and unsplit, they are
+    handed to the model directly.  Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -46,38 +53,58 @@ class TextEncoder:
         one, two, bar = self._ids("one"), self._ids("two"), self._ids(_BAR)
         self._by_word = len(bar) == 1 and self._ids("one two\n| ") == [*one, *two, *bar]
         self._bar = bar[0] if bar else -1
+        # The model meets each word once here, so its own cache only costs time.
+        self._model = self._tokenizer.model
+        if hasattr(self._model, "_resize_cache"):
+            self._model._resize_cache(0)
+        self._letters = all(self._letter_ids(x.lower()) == self._bytes(self._ids(x)) for x in ("One", "Straße", "ÀÉÎÕÜÑ", "étéàí"))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    @staticmethod
+    def _bytes(ids: list[int]) -> bytes:
+        return _PACKERS[len(ids)](*ids) if len(ids) < len(_PACKERS) else struct.pack(f"<{len(ids)}I", *ids)
+
+    def _letter_ids(self, word: str) -> bytes:
+        """Ids of a lower-case word of Latin-1 letters, from the model alone."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return self._bytes([token.id for token in self._model.tokenize(word)])
+
     def _learn(self, words: set[str]) -> None:
-        """Encode new words together, told apart by bars between them."""
-        memo, older, stems = self._memo, self._older, {}
+        memo, older, others = self._memo, self._older, []
         for word in words:
             if word in older:
                 memo[word] = older[word]
                 continue
             # Letters and one closing mark are two tokens' worth of text.
-            cut = len(word) - 1 if word[-1] in ".," and word[:-1].isalpha() else len(word)
-            stem = word[:cut].lower() if word.isascii() else word[:cut]
-            stems[word] = (stem, word[cut:])
-        new = {part for pair in stems.values() for part in pair if part not in memo}
-        for part in [x for x in new if x in older]:
-            memo[part] = older[part]
-            new.remove(part)
-        joined = [w for w in new if _BAR not in w]
+            mark = word[-1] if word[-1] in ".," else ""
+            stem = word[:-1] if mark else word
+            if not (self._letters and stem.isalpha() and (stem.isascii() or max(stem) <= "\xff")):
+                others.append(word)
+                continue
+            stem = stem.lower()
+            ids = memo.get(stem) or older.get(stem) or self._letter_ids(stem)
+            memo[stem] = ids
+            if mark and mark not in memo:
+                memo[mark] = self._bytes(self._ids(mark))
+            memo[word] = ids + memo[mark]
+        self._learn_together(others)
+
+    def _learn_together(self, words: list[str]) -> None:
+        """Encode words in one text, told apart by bars between them."""
+        joined = [word for word in words if _BAR not in word]
         if joined:
             ids = np.array(self._tokenizer.encode_batch_fast(
                 [f" {_BAR} ".join([*joined, ""])], add_special_tokens=False)[0].ids, "<u4")
             data, begin = ids.tobytes(), 0
             for word, end in zip(joined, np.flatnonzero(ids == self._bar).tolist()):
-                memo[word] = data[4 * begin:4 * end]
+                self._memo[word] = data[4 * begin:4 * end]
                 begin = end + 1
-        for word in new:
+        for word in words:
             if _BAR in word:
-                memo[word] = np.array(self._ids(word), "<u4").tobytes()
-        for word, (stem, mark) in stems.items():
-            memo[word] = memo[stem] + memo[mark]
+                self._memo[word] = self._bytes(self._ids(word))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         if not self._by_word:

@@ -53,6 +53,28 @@ def test_near_duplicates(spark, docs):
     assert near_duplicates(spark, docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_around_one_text_equal_brute_force(spark):
+    # Made-up copies of one text: so many, and so far apart, that several
+    # blocks of them are compared after the links to the centre.
+    rng = np.random.default_rng(7)
+    rows = []
+    for i in range(400):
+        words = [f"w{j}" for j in range(300)]
+        for at in rng.integers(0, 300, int(rng.integers(2, 20))):
+            words[at] = f"new{rng.integers(0, 40)}"
+        rows.append((i, " ".join(words)))
+    sets = [shingles(text) for _, text in rows]
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if group[a] != group[b] and similar(sets[a], sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert 1 < len(set(group)) < len(rows)
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_similarity_is_exact_at_the_limit():
     a, b = np.arange(7, dtype=np.uint64), np.arange(1, 8, dtype=np.uint64)
     assert similar(a, b) and not similar(a[:6], b[:6])  # 6 of 8, then 5 of 7
@@ -92,6 +114,14 @@ def test_mixing(spark, docs):
     assert mixed_documents(spark, docs.limit(0)).count() == 0
 
 
+def test_words_get_the_ids_that_whole_texts_get(tokenizer):
+    texts = ["One two, ONE. it's x|y | a.b, Straße ÀÉÎ\u0130 œuvre naïve. e\u0301te\u0301 ª µ 12 ...", "\t a\r\n\u00a0b ,", "東京 and more,", ""]
+    encoder = TextEncoder(tokenizer)
+    for _ in range(2):
+        for text, ids in zip(texts, encoder.encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == encoder._ids(text)
+
+
 def test_packing_and_token_files(spark, docs, tokenizer, tmp_path):
     encoder = TextEncoder(tokenizer)
     want = sorted(next(encoder.encode([r[1] or ""])) + b"\1\0\0\0" for r in ROWS)
