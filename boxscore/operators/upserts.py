@@ -37,10 +37,12 @@ INJURY_KEY = ["player_id", "season", "week", "injury_type", "status"]
 def upsert_players(dim: DataFrame, winners: DataFrame, ts: datetime) -> DataFrame:
     """Type-1 upsert on player_id: the five attributes are overwritten (NULL
     included) and the player marked active; height, weight, team and
-    created_at are kept.  ``winners`` holds one row per player_id."""
-    updates = {c: f"`{c}`" for c in PLAYER_ATTRIBUTES}
+    created_at are kept.  ``winners`` holds one row per player_id; an
+    attribute it has no column for keeps its stored values."""
+    given = [c for c in PLAYER_ATTRIBUTES if c in winners.columns]
+    updates = {c: f"`{c}`" for c in given}
     updates["active"] = "1"
-    return keyed_merge(dim, winners.select("player_id", *PLAYER_ATTRIBUTES), DIM_PLAYER, updates, ts,
+    return keyed_merge(dim, winners.select("player_id", *given), DIM_PLAYER, updates, ts,
                        broadcast_limit=PLAYER_BROADCAST_LIMIT)
 
 

@@ -22,6 +22,7 @@ from boxscore.plans.staging import (
     LATEST_ROSTER_VERSION_SQL,
     PLAYER_DIMENSION_SQL,
 )
+from boxscore.sources.feeds import lacks_column
 from boxscore.sources.paths import join_path, shared_work_dir
 from boxscore.sources.tables import FeedTables
 from boxscore.sources.warehouse import Warehouse
@@ -69,13 +70,17 @@ class WholeFeedSources:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.tables = FeedTables(spark, data_dir)
+        self.spark, self.data_dir = spark, data_dir
 
     def player_versions(self) -> DataFrame:
         return conform.player_versions(self.tables.rosters())
 
     def winners(self) -> DataFrame:
         staged = conform.enforce_strict(conform.conform_players(self.player_versions()), schemas.STG_PLAYERS)
-        return conform.latest_per_key(staged, ["player_id"], "src_seq")
+        winners = conform.latest_per_key(staged, ["player_id"], "src_seq")
+        # A feed without birth dates says nothing about the stored ones.
+        absent = lacks_column(self.spark, self.data_dir, "rosters", "birth_date")
+        return winners.drop("birth_date") if absent else winners
 
     def player_game_rows(self) -> DataFrame:
         return stats.player_game_stats(self.tables.plays())

@@ -52,6 +52,12 @@ def read_feed(spark: SparkSession, folder: str, name: str, required: Sequence[st
     return read_table(spark, folder, name, schemas.FEEDS[name], required)
 
 
+def lacks_column(spark: SparkSession, folder: str, name: str, column: str) -> bool:
+    """Whether a feed's files have no such column (the declared schema would
+    show it full of NULLs)."""
+    return column not in spark.read.parquet(join_path(folder, f"{name}.parquet")).columns
+
+
 def downcast_floats(df: DataFrame) -> DataFrame:
     """Cast every double column to float (nearest float value; NaN and NULL
     are kept), leaving every other column, and the column order, alone."""

@@ -3,6 +3,9 @@ reference SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from boxscore.plans import dimensions, merges
@@ -26,3 +29,16 @@ CASES = [
 def test_rows_match_reference_sql(spark, request, folder, name, job, sql, drop):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir).drop(*drop), sql, data_dir)
+
+
+def test_rosters_without_birth_dates_keep_the_stored_ones(spark, tiny, work_dir):
+    feed = os.path.join(work_dir, "feed")
+    os.makedirs(feed)
+    for name in os.listdir(tiny):
+        if name != "rosters.parquet":
+            os.symlink(os.path.join(tiny, name), os.path.join(feed, name))
+    pq.write_table(pq.read_table(os.path.join(tiny, "rosters.parquet")).drop_columns(["birth_date"]), os.path.join(feed, "rosters.parquet"))
+    stored = {r.player_id: r.birth_date for r in spark.read.parquet(os.path.join(tiny, "prior_players.parquet")).collect()}
+    merged = {r.player_id: r.birth_date for r in merges.upsert_players_job(spark, feed, work_dir=work_dir).collect()}
+    assert any(stored.values()) and len(merged) > len(stored)
+    assert {k: merged[k] for k in stored} == stored
