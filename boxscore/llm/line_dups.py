@@ -1,15 +1,23 @@
-"""Repeated passages, found as windows of three consecutive lines.
-
-Every three lines in a row are hashed.  Where a window occurs more than once
-in the corpus, all occurrences but the first lose their lines; overlapping
-windows cover a passage of any length.  A long line counts as several lines
-of twelve words, so a passage on one line is found as well.
+"""Repeated passages, found as windows of three lines or of 25 words.
+
+Every three lines in a row are hashed, where a long line counts as several
+lines of twelve words.  Where a window occurs more than once in the corpus,
+all occurrences but the first are cut; overlapping windows cover a passage of
+any length.
+
+A passage can also begin anywhere in a line.  So windows of 25 words begin at
+points that only the words around them decide: the pair of words with the
+smallest hash of every twelve pairs in a row.  Two texts that share 36 words in
+a row share such a point and its window, wherever the words stand.  Up to
+eleven words at each end of such a passage can lie outside its windows.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -22,9 +30,13 @@ from boxscore.llm.scratch import Scratch
 from boxscore.operators.sizing import bounded_broadcast
 
 WINDOW = 3
+WINDOW_WORDS, PAIRS = 25, 12
 # A line: up to twelve words and the white space after them, or to its end.
 _LINES = re.compile(r"(?:[^\S\n]*[^\s]+){1,12}[^\S\n]*\n?|[^\S\n]*\n|[^\S\n]+")
-WINDOWS = "doc_id long, text_id long, line int, high long, low int"
+# By code point, whether a character is part of a word; the last for all above.
+_LETTERS = np.array([not chr(x).isspace() for x in range(0x3002)])
+# A span is its first character's place times 2 ** 32, plus the place after its last.
+WINDOWS = "doc_id long, text_id long, span long, high long, low int"
 
 
 def lines_of(text: str) -> list[str]:
@@ -32,40 +44,94 @@ def lines_of(text: str) -> list[str]:
     return _LINES.findall(text)
 
 
+def line_windows(text: str) -> Iterator[tuple[int, int, str]]:
+    """Begin, end and content of every three lines in a row, but for those
+    inside a long line, which windows of words cover."""
+    lines = lines_of(text)
+    own, ends = [x.strip() for x in lines], [0, *accumulate(map(len, lines))]
+    breaks = [True, *(x.endswith("\n") for x in lines)]
+    breaks[-1] = True
+    for i in range(len(lines) - WINDOW + 1):
+        if any(breaks[i:i + WINDOW + 1]) and any(own[i:i + WINDOW]):
+            yield ends[i], ends[i + WINDOW], "\n".join(own[i:i + WINDOW])
+
+
+def word_windows(text: str) -> Iterator[tuple[int, int, str]]:
+    """Begin, end and content of the windows of words; a space after the last
+    word goes with it."""
+    letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    in_word = np.zeros(len(letters) + 2, bool)
+    in_word[1:-1] = _LETTERS[np.minimum(letters, len(_LETTERS) - 1)]
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    begins, ends = edges[::2], edges[1::2]
+    if len(begins) < WINDOW_WORDS:
+        return
+    words = np.add.reduceat(letters * letters * in_word[1:-1], begins, dtype=np.uint32).astype(np.uint64)
+    pairs = (words[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[1:] * np.uint64(0xC2B2AE3D27D4EB4F))
+    pairs = (pairs ^ (pairs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    # The hash above, the place below: the smallest is also the leftmost.
+    pairs = pairs & np.uint64(0xFFFFFFFF << 32) | np.arange(len(pairs), dtype=np.uint64)
+    width = 1
+    while width < PAIRS:
+        step = min(width, PAIRS - width)
+        pairs, width = np.minimum(pairs[:-step], pairs[step:]), width + step
+    first = (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    first = first[np.concatenate([[True], first[1:] != first[:-1]])]
+    first = first[first <= len(begins) - WINDOW_WORDS]
+    for begin, end in zip(begins[first].tolist(), ends[first + WINDOW_WORDS - 1].tolist()):
+        yield begin, end + text.startswith(" ", end), text[begin:end]
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [x.split()[0] for x in WINDOWS.split(", ")]
     for batch in batches:
-        counts, digests, lines = [], [], []
+        counts, digests, spans = [], [], []
         for text in batch.column(2):
-            own = [x.strip() for x in lines_of(text.as_py() or "")]
-            at = [i for i in range(len(own) - WINDOW + 1) if any(own[i:i + WINDOW])]
-            counts.append(len(at))
-            lines.extend(at)
-            digests.extend(xxhash.xxh3_128_digest("\n".join(own[i:i + WINDOW]).encode("utf-8", "surrogatepass")) for i in at)
+            text, before = text.as_py() or "", len(spans)
+            for windows in (line_windows(text), word_windows(text)):
+                for begin, end, content in windows:
+                    spans.append(begin << 32 | end)
+                    digests.append(xxhash.xxh3_128_digest(content.encode("utf-8", "surrogatepass")))
+            counts.append(len(spans) - before)
         keys = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
         row = pa.array(np.repeat(np.arange(len(counts)), counts))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(row), batch.column(1).take(row), pa.array(lines, pa.int32()),
+            [batch.column(0).take(row), batch.column(1).take(row), pa.array(spans, pa.int64()),
              pa.array(keys[:, 0]), pa.array(keys[:, 1].astype(np.int32))], names=names)
 
 
+def without_spans(text: str, spans: list[int]) -> tuple[str, int, int]:
+    """The text without its spans, its number of lines, and how many of these
+    lost something."""
+    starts = [0, *accumulate(map(len, lines_of(text)))][:-1]
+    kept, at, touched, counted = [], 0, 0, 0
+    for span in sorted(spans):
+        begin, end = max(span >> 32, at), span & 0xFFFFFFFF
+        if end > begin:
+            kept.append(text[at:begin])
+            line, after = max(bisect_right(starts, begin) - 1, counted), bisect_left(starts, end)
+            touched, counted, at = touched + max(after - line, 0), max(after, counted), end
+    return "".join([*kept, text[at:]]), len(starts), touched
+
+
 def covered_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Documents (doc_id, text_id) with the first lines of their windows that
-    occur earlier: in a smaller doc_id, or above in the same text."""
+    """Documents (doc_id, text_id) with the spans of their windows that occur
+    earlier: in a smaller doc_id, or above in the same text."""
     windows = docs.select("doc_id", "text_id", "text").mapInArrow(_windows, WINDOWS)
     windows = Scratch(spark, "line-duplicates").keep(windows, "windows")
-    place = F.struct("doc_id", "text_id", "line")
+    place = F.struct("doc_id", "text_id", "span")
     repeated = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = windows.join(bounded_broadcast(repeated, 2_000_000), ["high", "low"]).where(~place.eqNullSafe(F.col("first")))
-    return later.groupBy("doc_id", "text_id").agg(F.collect_set("line").alias("covered"))
+    return later.groupBy("doc_id", "text_id").agg(F.collect_set("span").alias("covered"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` without the later occurrences of repeated passages.
 
     Returns all columns with ``text`` cut, and n_lines and n_removed; columns
-    of those names are replaced.  Texts of fewer than three lines stay as
-    they are, null ones null.  A row without a doc_id comes before all
+    of those names are replaced.  n_removed counts the lines that lost words.
+    Texts of fewer than three lines and 25 words stay as they are, null ones
+    null.  A row without a doc_id comes before all
     others.  Rows alike in doc_id and text count as one document and are cut
     alike.  An empty table gives an empty result.
     """
@@ -73,10 +139,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     @F.pandas_udf("text string, n_lines int, n_removed int")
     def cut(texts: pd.Series, covered: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, starts in zip(texts, covered):
-            lines = lines_of(text) if text is not None else []
-            gone = {i + k for i in starts for k in range(WINDOW)} if starts is not None else ()
-            rows.append((text if not gone else "".join(x for i, x in enumerate(lines) if i not in gone), len(lines), len(gone)))
+        for text, spans in zip(texts, covered):
+            if spans is None:
+                rows.append((text, len(lines_of(text)) if text is not None else 0, 0))
+            else:
+                rows.append(without_spans(text, spans.tolist()))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_removed"])
 
     known = docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_text": F.xxhash64("text")})

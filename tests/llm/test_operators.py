@@ -101,6 +101,22 @@ def test_repeated_lines(spark, docs):
     assert "".join(lines_of(" a\n\n b  c \n")) == " a\n\n b  c \n"
 
 
+def test_passages_repeat_at_any_place_in_a_line(spark):
+    # Made-up words: 51 in a row stand on two long lines, each time after
+    # another number of words.
+    passage = [f"shared{i}" for i in range(51)]
+    rows = []
+    for k in range(12):
+        own = [f"own{k}x{i}" for i in range(60)]
+        rows.append((k, " ".join(own[:20 + k] + passage + own[20 + k:])))
+    texts = dict(without_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "text").collect())
+    assert texts[0] == rows[0][1]
+    for k in range(1, 12):
+        words = texts[k].split(" ")
+        assert [x for x in words if x.startswith("own")] == [f"own{k}x{i}" for i in range(60)]
+        assert len(words) - 60 <= 22
+
+
 def test_mixing(spark, docs):
     plan = mixing_plan(spark, docs)
     rows = plan.collect()
