@@ -1,6 +1,8 @@
 """Packing documents into training sequences with their lexical neighbours.
 
-Documents are dealt to shards.  A shard holds an inverted index with BM25
+Documents are dealt to shards by their content: in the order of the smallest
+hashes of their tokens, which texts of much the same words share, wherever the
+table has them.  A shard holds an inverted index with BM25
 weights (document frequencies are counted over the whole table).  Starting
 from a seed document, its best unused neighbours fill the current window; the
 one that crosses the window's end goes on in the next window as its seed.  So
@@ -18,14 +20,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxscore.llm.scratch import Scratch
-from boxscore.llm.tokens import text_encoder, token_ids
+from boxscore.llm.tokens import text_encoder
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 SHARD_DOCS, SHARD_IDS = 4096, 8_000_000
 QUERY_TERMS = 12
+KEY_HASHES = 8
 K1, B = 1.2, 0.75
 
 
+def content_key(ids: bytes) -> bytes:
+    """The smallest hashes of a text's ids, smallest first.  The more two texts
+    have in common, the longer the beginning that their keys share."""
+    hashes, key = np.frombuffer(ids, "<u4") * np.uint32(0x9E3779B1), []
+    while len(key) < KEY_HASHES and len(hashes):
+        key.append(hashes.min())
+        hashes = hashes[hashes > key[-1]]
+    return np.array(key, ">u4").tobytes()
+
+
 def document_frequencies(tokens: DataFrame, vocabulary: int) -> np.ndarray:
     """In how many rows of ``tokens`` (ids) each token id occurs.  The result
     has one number per id of the vocabulary, whatever the table's size."""
@@ -122,7 +135,14 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_json: str, wi
     """
     scratch = Scratch(spark, "packing")
     vocabulary = text_encoder(tokenizer_json).vocabulary
-    tokens = docs.select(F.col("doc_id").cast("long"), token_ids(F.col("text"), tokenizer_json, end_id).alias("ids"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = text_encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        for batch in batches:
+            ids = [x + end for x in encoder.encode([x or "" for x in batch.column(1).to_pylist()])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(map(content_key, ids), pa.binary())], names=["doc_id", "ids", "key"])
+
+    tokens = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary, key binary")
     tokens = scratch.keep(tokens, "tokens")
     size = tokens.agg(F.count("*"), F.sum(F.length("ids"))).first()
     found = document_frequencies(tokens, vocabulary)
@@ -150,7 +170,9 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_json: str, wi
             if rows:
                 yield batch_of(rows)
 
-    return tokens.mapInArrow(pack, PIECES)
+    # The doc_id splits large groups of equal keys among tasks.
+    dealt = tokens.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    return dealt.select("doc_id", "ids").mapInArrow(pack, PIECES)
 
 
 def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:

@@ -153,6 +153,19 @@ def test_packing_and_token_files(spark, docs, tokenizer, tmp_path):
     assert [r.doc_id for r in rows] == [None, 1, 2, 3, 4, 5, 6, 7, 7]
 
 
+def test_related_documents_from_far_apart_share_a_sequence(spark, tokenizer):
+    # Made-up texts: each of the second half has nearly the words of one in
+    # the first half.
+    rng = np.random.default_rng(3)
+    first = [["".join(x) for x in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (40, 5))] for _ in range(64)]
+    texts = [" ".join(x) for x in first] + [" ".join(x[:-1]) for x in first]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(8, "doc_id")
+    pieces = pack_documents(spark, table, tokenizer, window=512).toPandas()
+    assert pieces.length.sum() == pieces.drop_duplicates("doc_id").doc_tokens.sum()
+    sequences = pieces.groupby("doc_id").sequence_id.agg(set)
+    assert sum(bool(sequences[i] & sequences[i + 64]) for i in range(64)) >= 56
+
+
 def test_neighbours(spark):
     random = np.random.default_rng(0).normal(size=(300, 8))
     rows = [(i, x) for i, x in enumerate(random.tolist())] + [(300, None), (301, [0.0] * 8), (302, [float("nan")] * 8), (303, [1.0])]
