@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxscore.llm.exact_dups import exact_duplicates
+from boxscore.llm.lexical import lexical_search
 from boxscore.llm.line_dups import without_repeated_lines
 from boxscore.llm.mixing import mixing_plan
 from boxscore.llm.near_dups import near_duplicates
@@ -17,6 +18,7 @@ from boxscore.llm.neighbours import nearest_neighbours
 from boxscore.llm.packing import pack_documents
 from boxscore.llm.scratch import Scratch
 from boxscore.llm.secrets import KINDS, find_secrets, fit_secrets, labelled_findings
+from boxscore.llm.substrings import without_repeated_substrings
 from boxscore.llm.token_files import read_token_files, write_token_files
 from boxscore.llm.tokens import default_tokenizer_path, load_tokenizer
 from boxscore.llm.toxicity import fit_toxicity, with_toxicity
@@ -88,3 +90,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = F.filter("secrets", lambda x: x["kind"] != "model")
     return found.select("doc_id", *map(count, KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of an earlier one."""
+    left = without_repeated_substrings(spark, _table(spark, data_dir, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
