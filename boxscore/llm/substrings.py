@@ -1,14 +1,13 @@
 """Repeated word sequences, found in a compacted De Bruijn graph.
 
-Sequences of 16 words are the nodes.  Not all are needed: of any 35 in a row the
-one with the smallest hash is a node, so every window of 50 words holds one
-that its words alone decide.  An edge is the text from one node to the next, or
-to an end of the document.  Where all occurrences of a node go on with the same
-edge, and all occurrences of the next node come from it, the edge does not
-branch; documents that have one node of such a path have all of it.  So every
-window inside a path repeats exactly where its nodes do, however long the path
-is.  Only windows that reach beyond a path, around the places where texts part,
-are compared one by one.
+The edges of the graph are windows of 50 words, of which neighbours share 49.
+Each window has a node of its own, its eight words in a row with the smallest
+hash.  Neighbouring windows with the same node compact into one path, so a text
+is a short list of paths instead of one edge for each word.  Joins then find
+paths that an earlier document has too: all their windows repeat.  A path that
+no earlier document has as a whole can still share windows with others of its
+node, where texts part, begin or end; only the first document with such a path
+gives its windows back to be compared one by one.
 """
 
 from __future__ import annotations
@@ -24,17 +23,16 @@ from pyspark.sql import functions as F
 from boxscore.llm.frequent_keys import join_by_frequency
 from boxscore.llm.scratch import Scratch
 
-WINDOW, NODE = 50, 16
+WINDOW, NODE = 50, 8
 _SPREAD = WINDOW - NODE + 1
 _SPACE = b" \t\n\v\f\r"
 _IN_WORD = np.array([x not in _SPACE for x in range(256)])
 _BYTES = np.random.Generator(np.random.PCG64(1)).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _TEXT_PART = 1 << 20
-_START, _END = np.uint64(0xA5A5A5A5), np.uint64(0x5A5A5A5A)
 
-OCCURRENCES = "doc_id long, text_id long, place int, node long, before long, after long"
-SPANS = "doc_id long, text_id long, begin int, end int, high long, low long"
+PATHS = "doc_id long, text_id int, begin int, windows int, node long, path long"
+WINDOWS = "doc_id long, text_id int, begin int, high long, low long"
 
 
 class _Powers:
@@ -84,10 +82,11 @@ def words_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(begins), np.concatenate(hashes)) if begins else (np.empty(0, np.int64), np.empty(0, np.uint64))
 
 
-def nodes_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of a text's nodes, their hashes, and each window's own node."""
+def paths_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of a text's windows with the same node: the first window, the
+    number of windows, and hashes of the node and of all their words."""
     if len(words) < WINDOW:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
     starts = np.arange(len(words) - NODE + 1)
     hashes = sequence_hashes(words, starts, starts + NODE)
     # The hash above, the place below: the smallest is also the leftmost.
@@ -95,89 +94,72 @@ def nodes_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     while width < _SPREAD:
         step = min(width, _SPREAD - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
-    least = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    new = np.concatenate([[True], least[1:] != least[:-1]])
-    return least[new], hashes[least[new]], np.cumsum(new) - 1
+    nodes = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    begins = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]]))
+    ends = np.append(begins[1:], len(nodes))
+    return begins, ends - begins, hashes[nodes[begins]], sequence_hashes(words, begins, ends + WINDOW - 1)
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [x.split()[0] for x in OCCURRENCES.split(", ")]
+def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [x.split()[0] for x in PATHS.split(", ")]
     for batch in batches:
-        counts, found = [], []
-        for text in batch.column(2):
-            _, words = words_of(text.as_py() or b"")
-            places, nodes, _ = nodes_of(words)
-            counts.append(len(places))
-            if len(places):
-                # Edges run from a node's begin to the next one's end.
-                edges = sequence_hashes(words, np.append(0, places), np.append(places + NODE, len(words)))
-                edges[0], edges[-1] = edges[0] ^ _START, edges[-1] ^ _END
-                found.append((places, nodes, edges[:-1], edges[1:]))
-        rows = pa.array(np.repeat(np.arange(len(counts)), counts))
-        places, *hashes = [np.concatenate(x) for x in zip(*found)] if found else [np.empty(0, np.uint64)] * 4
+        found = [paths_of(words_of(text.as_py())[1]) for text in batch.column(2)]
+        if not found:
+            continue
+        rows = pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found]))
+        begins, windows, nodes, paths = (np.concatenate(x) for x in zip(*found))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(places.astype(np.int32)), *(pa.array(x.view(np.int64)) for x in hashes)], names=names)
-
-
-def _repeated_spans(doc_id: int, words: np.ndarray, repeated: list[dict]) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Windows of a document that lie on paths and occur in an earlier one, as
-    spans, and the begins of those that have to be compared."""
-    places, _, own = nodes_of(words)
-    first = np.full(len(places), doc_id, np.int64)
-    known, joins_left, joins_right = (np.zeros(len(places), bool) for _ in range(3))
-    at = np.searchsorted(places, [x["place"] for x in repeated])
-    first[at], known[at] = [x["first_doc"] for x in repeated], True
-    joins_left[at], joins_right[at] = [x["one_before"] for x in repeated], [x["one_after"] for x in repeated]
-    # Paths: runs of nodes whose edges do not branch, up to the text's ends.
-    parts = np.append(np.flatnonzero(np.concatenate([[True], ~(joins_right[:-1] & joins_left[1:])])), len(places))
-    begins, ends = places[parts[:-1]], places[parts[1:] - 1] + NODE
-    begins[0] = 0 if joins_left[0] else begins[0]
-    ends[-1] = len(words) if joins_right[-1] else ends[-1]
-    path = np.repeat(np.arange(len(begins)), np.diff(parts))[own]
-    starts = np.arange(len(own))
-    inside = (begins[path] <= starts) & (starts + WINDOW <= ends[path])
-    later = np.flatnonzero(inside & known[own] & (first[own] < doc_id))
-    spans = []
-    if len(later):
-        cuts = np.flatnonzero(np.diff(later) > 1)
-        spans = list(zip(later[np.append(0, cuts + 1)].tolist(), (later[np.append(cuts, len(later) - 1)] + WINDOW).tolist()))
-    return spans, np.flatnonzero(~inside & known[own])
-
-
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [x.split()[0] for x in SPANS.split(", ")]
+            [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(begins.astype(np.int32)), pa.array(windows.astype(np.int32)),
+             pa.array(nodes.view(np.int64)), pa.array(paths.view(np.int64))], names=names)
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All windows of the paths that have to be compared."""
+    names = [x.split()[0] for x in WINDOWS.split(", ")]
     for batch in batches:
-        for i, (doc, text_id) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-            _, words = words_of(batch.column(2)[i].as_py())
-            spans, windows = _repeated_spans(doc, words, batch.column(3)[i].as_py())
-            keys = [sequence_hashes(x, windows, windows + WINDOW).view(np.int64) for x in (words, _mixed(words + np.uint64(_BASE)))]
-            begins, ends = zip(*spans) if spans else ((), ())
-            n, none = len(spans) + len(windows), [None] * len(spans)
-            if n:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc] * n, pa.int64()), pa.array([text_id] * n, pa.int64()), pa.array([*begins, *windows.tolist()], pa.int32()),
-                     pa.array([*ends, *(windows + WINDOW).tolist()], pa.int32()), *(pa.array([*none, *x.tolist()], pa.int64()) for x in keys)], names=names)
+        found = []
+        for text, paths in zip(batch.column(2), batch.column(3).to_pylist()):
+            _, words = words_of(text.as_py())
+            begins = np.concatenate([np.arange(x["begin"], x["begin"] + x["windows"]) for x in paths])
+            found.append((begins, *(sequence_hashes(x, begins, begins + WINDOW) for x in (words, _mixed(words + np.uint64(_BASE))))))
+        if found:
+            rows = pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found]))
+            begins, high, low = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(begins.astype(np.int32)), pa.array(high.view(np.int64)),
+                 pa.array(low.view(np.int64))], names=names)
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Spans of words (doc_id, text_id, begin, end) of all windows that an
     earlier document has too; ``docs`` has doc_id, text_id and text as binary."""
     scratch = Scratch(spark, "repeated-substrings")
-    occurrences = scratch.keep(docs.mapInArrow(_occurrences, OCCURRENCES), "occurrences")
-    nodes = occurrences.groupBy("node").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
-        (F.min("before") == F.max("before")).alias("one_before"), (F.min("after") == F.max("after")).alias("one_after"))
-    nodes = scratch.keep(nodes.where("first_doc < last_doc").drop("last_doc"), "nodes")
-    found = join_by_frequency(occurrences.select("doc_id", "text_id", "place", "node"), nodes, "node", "n")
-    found = found.groupBy("doc_id", "text_id").agg(F.array_sort(F.collect_set(F.struct("place", "first_doc", "one_before", "one_after"))).alias("repeated"))
-    spans = docs.join(found, ["doc_id", "text_id"]).select("doc_id", "text_id", "text", "repeated").mapInArrow(_spans, SPANS)
-    spans = scratch.keep(spans, "spans")
-    windows = spans.where("high is not null").withColumn("key", F.struct("high", "low"))
+    paths = scratch.keep(docs.mapInArrow(_paths, PATHS), "paths")
+    nodes = paths.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    nodes = scratch.keep(nodes.where("first < last").select("node", "n"), "nodes")
+    shared = join_by_frequency(paths, nodes, "node", "n").select("doc_id", "text_id", "begin", "windows", "node", F.struct("node", "path").alias("path"))
+    shared = scratch.keep(shared, "shared")
+    owners = shared.groupBy("node", "path").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"), F.min(F.struct("doc_id", "text_id", "begin", "windows")).alias("first"))
+    owners = scratch.keep(owners, "owners")
+
+    # Paths that an earlier document has as a whole.
+    copies = join_by_frequency(shared, owners.where("n > 1").select("path", "n", "first_doc"), "path", "n")
+    copies = scratch.keep(copies.drop("path"), "copies")
+    whole = copies.where("first_doc < doc_id").select("doc_id", "text_id", "begin", (F.col("begin") + F.col("windows") + WINDOW - 1).alias("end"))
+
+    # Windows of different paths with the same node, wherever their first document has them.
+    parting = owners.groupBy("node").agg(F.count("*").alias("n"), F.min("first_doc").alias("low"), F.max("first_doc").alias("high"))
+    parting = scratch.keep(parting.where("low < high").select("node", "n"), "parting")
+    place = ["node", "doc_id", "text_id", "begin", "windows"]
+    compared = copies.where("first_doc = doc_id").select(place).unionAll(owners.where("n = 1").select("node", "first.*"))
+    compared = join_by_frequency(compared, parting, "node", "n")
+    compared = compared.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("begin", "windows")).alias("paths"))
+    windows = docs.join(compared, ["doc_id", "text_id"]).select("doc_id", "text_id", "text", "paths").mapInArrow(_windows, WINDOWS)
+    windows = scratch.keep(windows, "windows").withColumn("key", F.struct("high", "low"))
     first = windows.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    first = scratch.keep(first.where("first_doc < last_doc").drop("last_doc"), "windows")
-    later = join_by_frequency(windows, first, "key", "n").where("first_doc < doc_id")
-    columns = ["doc_id", "text_id", "begin", "end"]
-    return spans.where("high is null").select(columns).unionAll(later.select(columns))
+    first = scratch.keep(first.where("first_doc < last_doc").drop("last_doc"), "first-windows")
+    later = join_by_frequency(windows.drop("high", "low"), first, "key", "n").where("first_doc < doc_id")
+    return whole.unionAll(later.select("doc_id", "text_id", "begin", (F.col("begin") + WINDOW).alias("end")))
 
 
 def without_words(text: bytes, spans: list[dict]) -> tuple[bytes, int, int]:
@@ -219,7 +201,7 @@ def without_repeated_substrings(spark: SparkSession, docs: DataFrame) -> DataFra
                 rows.append((left.decode(), n, removed))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    known = docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_text": F.xxhash64("text")})
+    known = docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_text": F.hash("text")})
     rows = known.where("_doc is not null and text is not null").select(F.col("_doc").alias("doc_id"), F.col("_text").alias("text_id"), F.col("text").cast("binary").alias("text"))
     spans = repeated_spans(spark, rows).groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("begin", "end")).alias("_spans"))
     spans = spans.select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"), "_spans")
