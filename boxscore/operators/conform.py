@@ -100,12 +100,14 @@ def player_versions(rosters: DataFrame) -> DataFrame:
 
     NULL equals NULL in the grouping and text compares exactly.  The group
     key is the whole version, so a player with many roster lines is spread
-    over one group per version, each pre-aggregated on the map side.
+    over one group per version, each pre-aggregated on the map side.  Rosters
+    without a birth_date column give versions without one.
     """
+    columns = [c for c in PLAYER_VERSION_COLUMNS if c != "birth_date" or c in rosters.columns]
     return (
-        rosters.groupBy(*PLAYER_VERSION_COLUMNS)
+        rosters.groupBy(*columns)
         .agg(F.min("src_seq").alias("src_seq"))
-        .select(*PLAYER_VERSION_COLUMNS, full_name("first_name", "last_name").alias("full_name"), "src_seq")
+        .select(*columns, full_name("first_name", "last_name").alias("full_name"), "src_seq")
     )
 
 
@@ -120,8 +122,7 @@ def conform_players(versions: DataFrame) -> DataFrame:
             F.coalesce("last_name", F.lit("")).alias("last_name"),
             F.coalesce("full_name", F.lit("")).alias("full_name"),
             F.coalesce("position", F.lit("UNK")).alias("position"),
-            F.col("birth_date"),
-            F.col("src_seq"),
+            *(F.col(c) for c in ("birth_date", "src_seq") if c in versions.columns),
         )
     )
 

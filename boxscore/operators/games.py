@@ -74,14 +74,30 @@ def game_dimension(schedules: DataFrame, teams: DataFrame, ts: datetime) -> Data
     return joined.select(*[values[c.name].cast(c.dtype.simpleString()).alias(c.name) for c in DIM_GAME.columns])
 
 
-def team_game_facts(plays: DataFrame, schedules: DataFrame, teams: DataFrame, ts: datetime) -> DataFrame:
+def possession_times(drives: DataFrame) -> DataFrame:
+    """(game_id, team, time_of_possession_sec, drives, unreadable) from the
+    latest version of each drive.
+
+    A time is minutes and seconds, such as 3:07; a team without a readable one
+    has NULL seconds.  An unreadable latest version counts as such: the one it
+    replaced was wrong.
+    """
+    latest = drives.groupBy("game_id", "drive").agg(F.max_by(F.struct("posteam", F.trim("time_of_possession").alias("time")), "ingested_at").alias("d"))
+    minutes, seconds = (F.split("d.time", ":")[i].try_cast("int") for i in (0, 1))
+    length = F.when(F.col("d.time").rlike("^[0-9]+:[0-5][0-9]$"), minutes * 60 + seconds)
+    known = latest.where("d.posteam IS NOT NULL").select("game_id", F.col("d.posteam").alias("team"), length.alias("length"))
+    return known.groupBy("game_id", "team").agg(
+        F.sum("length").cast("int").alias("time_of_possession_sec"), F.count("*").alias("drives"), F.count(F.when(F.col("length").isNull(), 1)).alias("unreadable"))
+
+
+def team_game_facts(plays: DataFrame, schedules: DataFrame, teams: DataFrame, ts: datetime, drives: DataFrame | None = None) -> DataFrame:
     """Two rows per final game, one per team: yards from that team's plays,
     points from the schedule.
 
     Plays are summed per (game_id, posteam) before meeting the schedule, so
     the join sees one row per game and team.  Turnovers count the team's
-    interceptions thrown and fumbles lost; possession time has no source and
-    stays NULL.
+    interceptions thrown and fumbles lost; possession time comes from
+    ``drives`` and stays NULL without them.
     """
     g = latest_schedule(schedules).where(F.col("game_status") == "final")
     sides = g.select(
@@ -108,6 +124,8 @@ def team_game_facts(plays: DataFrame, schedules: DataFrame, teams: DataFrame, ts
     ids = _team_ids(teams)
     own = ids.select(F.col("team_abbr").alias("team"), F.col("team_id"))
     opp = ids.select(F.col("team_abbr").alias("opp"), F.col("team_id").alias("opponent_team_id"))
+    if drives is not None:
+        sides = sides.join(possession_times(drives).select("game_id", "team", "time_of_possession_sec"), ["game_id", "team"], "left")
     j = sides.join(yards, ["game_id", "team"], "left").join(own, "team", "left").join(opp, "opp", "left")
     pass_y = F.coalesce(F.col("passing_yards"), F.lit(0.0))
     rush_y = F.coalesce(F.col("rushing_yards"), F.lit(0.0))
@@ -118,7 +136,7 @@ def team_game_facts(plays: DataFrame, schedules: DataFrame, teams: DataFrame, ts
         "total_yards": pass_y + rush_y, "passing_yards": pass_y, "rushing_yards": rush_y,
         "points_scored": F.col("pf"), "points_allowed": F.col("pa"),
         "turnovers": F.coalesce(F.col("_int"), F.lit(0.0)) + F.coalesce(F.col("_fl"), F.lit(0.0)),
-        "time_of_possession_sec": F.lit(None),
+        "time_of_possession_sec": F.lit(None) if drives is None else F.col("time_of_possession_sec"),
         "win_flag": F.when(F.col("pf") > F.col("pa"), 1).otherwise(0),
         "created_at": stamp, "updated_at": stamp,
     }

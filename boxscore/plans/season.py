@@ -32,7 +32,7 @@ from boxscore.operators import conform, quality, stats
 from boxscore.operators.conform import latest_per_key
 from boxscore.operators.merge import run_time
 from boxscore.operators.upserts import add_injuries, update_run_state, upsert_player_games, upsert_players
-from boxscore.sources.feeds import clear_partition, MissingInputError, ingest_injuries, ingest_plays, ingest_rosters, \
+from boxscore.sources.feeds import absent_columns, clear_partition, MissingInputError, ingest_injuries, ingest_plays, ingest_rosters, \
     load_season, season_scan
 from boxscore.sources.paths import join_path, shared_work_dir
 from boxscore.sources.tables import FeedTables
@@ -91,7 +91,7 @@ class FeedSeasonInputs(SeasonInputs):
         self.tables = FeedTables(spark, feed_dir)
 
     def rosters(self, season: int) -> DataFrame:
-        return self.tables.rosters().where(F.col("season") == season)
+        return self.tables.roster_lines().where(F.col("season") == season)
 
     def plays(self, season: int) -> DataFrame:
         return self.tables.plays().where(F.col("season") == season)
@@ -110,7 +110,7 @@ class LandedSeasonInputs(SeasonInputs):
         self.dirs = {"plays": plays_dir, "rosters": rosters_dir, "injuries": injuries_dir}
 
     def rosters(self, season: int) -> DataFrame:
-        return season_scan(self.spark, self.dirs["rosters"], season, True, schema=schemas.ROSTERS)
+        return season_scan(self.spark, self.dirs["rosters"], season, True)
 
     def plays(self, season: int) -> DataFrame:
         return season_scan(self.spark, self.dirs["plays"], season, True)
@@ -315,6 +315,8 @@ def run_load(spark: SparkSession, transformed_dir: str, wh: Warehouse, season: i
     stop_check("stage")
 
     winners = latest_per_key(wh.read("stg_players"), ["player_id"], "src_seq")
+    if "birth_date" not in players.columns:  # absent from the feed: stored dates stay
+        winners = winners.drop("birth_date")
     result.summary["dim_player"] = _guarded(
         "upsert_players",
         lambda: wh.merge("dim_player", winners, lambda t, s: upsert_players(t, s, ts)))
@@ -485,6 +487,9 @@ def backfill_seasons(spark: SparkSession, feed_dir: str, seasons: tuple[int, ...
             acc["rows_after"] = m["rows_after"]
             acc["inserted"] += m["inserted"]
             acc["updated"] += m["updated"]
+    for t in SUMMARY_TABLES:  # without any loaded season, what was stored
+        if t not in totals:
+            totals[t] = {"rows_after": wh.read(t).count(), "inserted": 0, "updated": 0}
     return summary_frame(spark, LoadResult(summary=totals))
 
 
@@ -508,6 +513,9 @@ def season_etl_run(spark: SparkSession, feed_dir: str, season: int = 2025, ts: d
     work = work_dir or shared_work_dir(spark, "season")
     landed = {k: join_path(work, "landed", k) for k in ("plays", "rosters", "injuries")}
     try:
+        needed = {"plays": schemas.PLAY_STAT_COLUMNS, "rosters": schemas.ROSTER_KEY_COLUMNS}
+        if absent := absent_columns(spark, feed_dir, needed):
+            raise MissingInputError(f"required columns absent: {', '.join(absent)}")
         ingest_plays(spark, feed_dir, landed["plays"], [season])
         ingest_rosters(spark, feed_dir, landed["rosters"], [season])
         if not (options and options.skip_injuries):

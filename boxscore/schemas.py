@@ -94,12 +94,18 @@ TEAMS = struct(
     ("conference", STR), ("division", STR), ("active", TINY),
 )
 
+DRIVES = struct(
+    ("game_id", STR), ("drive", LONG), ("posteam", STR), ("qtr_start", INT),
+    ("time_of_possession", STR), ("result", STR), ("ingested_at", TS_NTZ),
+)
+
 FEEDS: dict[str, StructType] = {
     "plays": PLAYS,
     "schedules": SCHEDULES,
     "rosters": ROSTERS,
     "injury_reports": INJURY_REPORTS,
     "teams": TEAMS,
+    "drives": DRIVES,
 }
 
 

@@ -52,6 +52,22 @@ def read_feed(spark: SparkSession, folder: str, name: str, required: Sequence[st
     return read_table(spark, folder, name, schemas.FEEDS[name], required)
 
 
+def absent_columns(spark: SparkSession, folder: str, required: dict[str, Sequence[str]]) -> list[str]:
+    """Every listed column, as ``feed.column``, that a feed's files lack."""
+    out = []
+    for name, columns in required.items():
+        present = read_table(spark, folder, name).columns
+        out += [f"{name}.{c}" for c in columns if c not in present]
+    return out
+
+
+def only_delivered(feed: DataFrame, folder: str, name: str) -> DataFrame:
+    """``feed`` without the columns that its files lack, which its declared
+    schema shows full of NULLs."""
+    present = read_table(feed.sparkSession, folder, name).columns
+    return feed.select(*(c for c in feed.columns if c in present))
+
+
 def lacks_column(spark: SparkSession, folder: str, name: str, column: str) -> bool:
     """Whether a feed's files have no such column (the declared schema would
     show it full of NULLs)."""
@@ -141,10 +157,11 @@ def ingest_rosters(spark: SparkSession, feed_dir: str, out_dir: str, seasons: It
     """Land the requested seasons of the roster feed.
 
     ``src_seq`` (the feed's line order) is a column of the feed and lands
-    unchanged; later steps pick a player's winning version by it.
+    unchanged; later steps pick a player's winning version by it.  A column
+    that the feed lacks stays absent, so that a load leaves it alone.
     """
     rosters = read_feed(spark, feed_dir, "rosters", required=("season", "src_seq"))
-    return land(rosters, out_dir, "season", seasons)
+    return land(only_delivered(rosters, feed_dir, "rosters"), out_dir, "season", seasons)
 
 
 def ingest_injuries(spark: SparkSession, feed_dir: str, out_dir: str, seasons: Sequence[int]) -> DataFrame:
@@ -164,7 +181,7 @@ def season_scan(spark: SparkSession, landed_dir: str, season: int, required: boo
                 allow_empty: bool = False) -> DataFrame:
     """Read one season of a landed feed.
 
-    Only the season's partition is read (the filter prunes partitions).  An
+    Only the season's partition is read.  An
     absent season, or one without rows unless ``allow_empty``, counts as missing: when ``required`` the call raises
     :class:`MissingInputError`; otherwise it logs the skip and returns an empty
     frame with ``schema`` (or the landed data's schema, when it has any).
@@ -172,7 +189,8 @@ def season_scan(spark: SparkSession, landed_dir: str, season: int, required: boo
     part_dir = join_path(landed_dir, f"{partition_col}={int(season)}")
     part = None
     if path_exists(spark, part_dir):
-        part = spark.read.parquet(landed_dir).where(F.col(partition_col) == int(season))
+        # Seasons may differ in their columns, so only this one's files are read.
+        part = spark.read.option("basePath", landed_dir).parquet(part_dir)
     if part is not None and (allow_empty or not part.isEmpty()):
         return part.select(*schema.fieldNames()) if schema is not None else part
     if required:

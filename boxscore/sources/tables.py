@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boxscore import schemas
-from boxscore.sources.feeds import read_feed, read_table
+from boxscore.sources.feeds import only_delivered, read_feed, read_table
 
 
 class FeedTables:
@@ -34,9 +34,11 @@ class FeedTables:
 
     def injury_lines(self) -> DataFrame:
         """Injury lines with only the columns that their files have."""
-        reports = self.injury_reports()
-        present = set(read_table(self.spark, self.folder, "injury_reports").columns)
-        return reports.select(*(c for c in reports.columns if c in present))
+        return only_delivered(self.injury_reports(), self.folder, "injury_reports")
+
+    def roster_lines(self) -> DataFrame:
+        """Roster lines with only the columns that their files have."""
+        return only_delivered(self.rosters(), self.folder, "rosters")
 
     def schedules(self) -> DataFrame:
         return self.feed("schedules")
@@ -44,6 +46,9 @@ class FeedTables:
     def teams(self) -> DataFrame:
         return self.feed("teams")
 
+    def drives(self) -> DataFrame:
+        return self.feed("drives")
+
     def prior(self, table: str) -> DataFrame:
         """The earlier-load state of a warehouse table (e.g. ``dim_player``
         from ``prior_players``), typed as the table's spec declares."""

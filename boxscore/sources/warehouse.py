@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,6 +33,16 @@ _PART = "part"
 ACTION = "_action"
 
 
+def _observed(observation: Observation) -> Callable[[str], int]:
+    """A written table's counts by name.  Spark leaves the observation out of
+    a plan that it finds to be empty, which then has no result to read."""
+    try:
+        counts = observation.get
+    except Py4JJavaError:
+        counts = {}
+    return lambda name: int(counts.get(name) or 0)
+
+
 class Warehouse:
     """Versioned tables under ``root``.
 
@@ -199,8 +210,8 @@ class Warehouse:
         writing."""
         observed, obs = self._observe(merged, action_col)
         self.write(name, observed)
-        m = obs.get
-        return {"rows_after": int(m["rows"]), "inserted": int(m["inserted"]), "updated": int(m["updated"])}
+        m = _observed(obs)
+        return {"rows_after": m("rows"), "inserted": m("inserted"), "updated": m("updated")}
 
     def merge(self, name: str, source: DataFrame,
               merge_fn: Callable[[DataFrame, DataFrame], DataFrame]) -> dict[str, int]:
@@ -215,14 +226,15 @@ class Warehouse:
             return self.write_merge(name, merge_fn(self.read(name), source))
         spec = WAREHOUSE[name]
         touched = {r[0] for r in source.select(spec.partition_of().alias("p")).distinct().collect()}
+        if not touched:  # no source rows: nothing to write
+            return {"rows_after": self.read(name).count(), "inserted": 0, "updated": 0}
         target = self.read_partitions(name, touched)
         observed, obs = self._observe(merge_fn(target, source), ACTION)
         self._write_partitions(name, observed, replace_all=False)
-        m = obs.get
+        m = _observed(obs)
         untouched = [p for q, (p, _) in self._latest_partition_paths(name).items() if q not in touched]
         others = self.spark.read.schema(spec.schema).parquet(*untouched).count() if untouched else 0
-        return {"rows_after": int(m["rows"]) + others, "inserted": int(m["inserted"]),
-                "updated": int(m["updated"])}
+        return {"rows_after": m("rows") + others, "inserted": m("inserted"), "updated": m("updated")}
 
     def write_staging(self, name: str, df: DataFrame, if_exists: str = "replace") -> int:
         """Write a staging table: ``replace`` its contents, ``append`` to
@@ -234,7 +246,7 @@ class Warehouse:
             obs = Observation(f"append_{uuid.uuid4().hex[:12]}")
             added = df.observe(obs, F.count(F.lit(1)).alias("rows"))
             self.write(name, self.read(name).unionByName(added, allowMissingColumns=True))
-            return int(obs.get["rows"])
+            return _observed(obs)("rows")
         if if_exists not in ("replace", "append", "fail"):
             raise ValueError(f"unknown if_exists {if_exists!r}")
         return self.write_counted(name, df)
@@ -244,7 +256,7 @@ class Warehouse:
         while writing."""
         obs = Observation(f"write_{uuid.uuid4().hex[:12]}")
         self.write(name, df.observe(obs, F.count(F.lit(1)).alias("rows")))
-        return int(obs.get["rows"])
+        return _observed(obs)("rows")
 
     def init_table(self, spec: TableSpec) -> DataFrame:
         """Create the table empty, with its declared types, unless it exists."""
@@ -256,6 +268,20 @@ class Warehouse:
             return self.read(spec.name)
         return self.write(spec.name, self.spark.createDataFrame([], spec.schema))
 
+    def reset(self) -> None:
+        """Leave every declared table, and any other table found here, without
+        rows.  Each gets an empty next version, so readers of an earlier one
+        are not disturbed; rows that the table started from no longer count."""
+        for name in list_children(self.spark, self.root):
+            if name not in WAREHOUSE and self.exists(name):
+                self.write(name, self.read(name).limit(0))
+        self.bases.clear()
+        for name, spec in WAREHOUSE.items():
+            if self.exists(name):
+                self.write(name, self.spark.createDataFrame([], spec.schema))
+            else:
+                self.init_table(spec)
+
     def init_all(self) -> list[str]:
         """Create every declared warehouse table that does not exist yet and
         return the table names (the warehouse's table list)."""

@@ -15,7 +15,7 @@ import pytest
 from boxscore.session import local_session
 
 FEED_TABLES = [
-    "plays", "schedules", "rosters", "injury_reports", "teams",
+    "plays", "schedules", "rosters", "injury_reports", "teams", "drives",
     "prior_players", "prior_player_games", "prior_injuries", "prior_run_state",
 ]
 
