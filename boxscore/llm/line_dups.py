@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxscore.llm.scratch import Scratch
-from boxscore.operators.sizing import bounded_broadcast
 
 WINDOW = 3
 WINDOW_WORDS, PAIRS = 25, 12
@@ -36,7 +35,10 @@ _LINES = re.compile(r"(?:[^\S\n]*[^\s]+){1,12}[^\S\n]*\n?|[^\S\n]*\n|[^\S\n]+")
 # By code point, whether a character is part of a word; the last for all above.
 _LETTERS = np.array([not chr(x).isspace() for x in range(0x3002)])
 # A span is its first character's place times 2 ** 32, plus the place after its last.
-WINDOWS = "doc_id long, text_id long, span long, high long, low int"
+WINDOWS = "doc_id long, text_id int, span long, high long, low int"
+REPEATED = "doc_id long, text_id int, span long, high long, low int, first boolean"
+# Windows found often in a hundredth of the documents are split among tasks.
+SAMPLE, OFTEN, MOST_OFTEN, PARTS = 0.01, 20, 1000, 256
 
 
 def lines_of(text: str) -> list[str]:
@@ -114,14 +116,57 @@ def without_spans(text: str, spans: list[int]) -> tuple[str, int, int]:
     return "".join([*kept, text[at:]]), len(starts), touched
 
 
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows in order of window and place, those whose window stood at an
+    earlier place, and the first places of windows that are split."""
+    names = [x.split()[0] for x in REPEATED.split(", ")]
+    before = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if before is not None:
+            table = pa.concat_tables([before, table])
+        if not table.num_rows:
+            continue
+        table = table.combine_chunks()
+        # A missing doc_id is a place of its own, before all others.
+        missing = table["doc_id"].is_null().to_numpy()
+        place = [missing, *(table[x].fill_null(0).to_numpy() for x in ("doc_id", "text_id", "span"))]
+        window = [table[x].to_numpy() for x in ("high", "low", "part")]
+        begins = np.concatenate([[True], np.logical_or.reduce([x[1:] != x[:-1] for x in window])])
+        group = np.maximum.accumulate(np.where(begins, np.arange(len(begins)), 0))
+        later = np.logical_or.reduce([x != x[group] for x in place])
+        first = begins & (window[2] >= 0)
+        if before is not None:  # told already; here only to compare with
+            later[0] = first[0] = False
+        rows = np.flatnonzero(later | first)
+        out = table.select(names[:-1]).take(rows).combine_chunks()
+        yield from out.append_column("first", pa.array(first[rows])).to_batches()
+        before = table.slice(group[-1], 1)
+
+
 def covered_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Documents (doc_id, text_id) with the spans of their windows that occur
-    earlier: in a smaller doc_id, or above in the same text."""
-    windows = docs.select("doc_id", "text_id", "text").mapInArrow(_windows, WINDOWS)
-    windows = Scratch(spark, "line-duplicates").keep(windows, "windows")
+    earlier: in a smaller doc_id, or above in the same text.
+
+    Windows are shuffled once and told from their first place while a sorted
+    task passes by.  The most frequent ones, known from a sample, go to many
+    tasks; the first places that these find are compared afterwards.
+    """
+    scratch, key = Scratch(spark, "line-duplicates"), ["high", "low"]
+    docs = docs.select("doc_id", "text_id", "text")
+    often = docs.sample(SAMPLE, 1).mapInArrow(_windows, WINDOWS).groupBy(key).count().where(F.col("count") >= OFTEN)
+    often = scratch.keep(often.orderBy(F.desc("count"), *key).limit(MOST_OFTEN).select(*key, F.lit(True).alias("often")), "often")
+    windows = docs.mapInArrow(_windows, WINDOWS).join(F.broadcast(often), key, "left")
+    part = F.when(F.col("often"), F.pmod(F.hash("doc_id", "text_id"), F.lit(PARTS))).otherwise(-1)
+    windows = windows.select("doc_id", "text_id", "span", *key, part.alias("part")).repartition(*key, "part")
+    found = windows.sortWithinPartitions(*key, "part", "doc_id", "text_id", "span").mapInArrow(_repeated, REPEATED)
+    found = scratch.keep(found, "repeated")
+    scratch.free_shuffles()
+    # At most one row for each part of a frequent window.
     place = F.struct("doc_id", "text_id", "span")
-    repeated = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = windows.join(bounded_broadcast(repeated, 2_000_000), ["high", "low"]).where(~place.eqNullSafe(F.col("first")))
+    firsts = found.where("first")
+    earliest = F.broadcast(firsts.groupBy(key).agg(F.min(place).alias("earliest")))
+    later = found.where("not first").unionAll(firsts.join(earliest, key).where(~place.eqNullSafe(F.col("earliest"))).select(found.columns))
     return later.groupBy("doc_id", "text_id").agg(F.collect_set("span").alias("covered"))
 
 
@@ -146,11 +191,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 rows.append(without_spans(text, spans.tolist()))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_removed"])
 
-    known = docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_text": F.xxhash64("text")})
+    known = docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_text": F.hash("text")})
     places = known.select(F.col("_doc").alias("doc_id"), F.col("_text").alias("text_id"), "text")
     covered = Scratch(spark, "line-duplicates").keep(covered_lines(spark, places), "covered")
     covered = covered.select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"), F.col("covered").alias("_covered"))
-    found = known.join(bounded_broadcast(covered, 500_000), known["_doc"].eqNullSafe(covered["_id"]) & (known["_text"] == covered["_text"]), "left")
+    found = known.join(covered, known["_doc"].eqNullSafe(covered["_id"]) & (known["_text"] == covered["_text"]), "left")
     found = found.withColumn("_cut", cut("text", "_covered"))
     columns = [F.col("_cut.text") if c == "text" else known[c] for c in docs.columns if c not in ("n_lines", "n_removed")]
     return found.select(*columns, "_cut.n_lines", "_cut.n_removed")

@@ -26,6 +26,12 @@ class Scratch:
         df.write.parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def free_shuffles(self) -> None:
+        """Let Spark delete the shuffle files of written tables now.  It does
+        so once their plans are collected, for which a driver with much free
+        memory otherwise waits while the disks fill."""
+        self.spark.sparkContext._jvm.System.gc()
+
     def drop(self, name: str) -> None:
         """Delete a table of this run that nothing reads any more."""
         remove_own_dir(self.spark, self.path(name))
