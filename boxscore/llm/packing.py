@@ -31,12 +31,16 @@ K1, B = 1.2, 0.75
 
 def content_key(ids: bytes) -> bytes:
     """The smallest hashes of a text's ids, smallest first.  The more two texts
-    have in common, the longer the beginning that their keys share."""
-    hashes, key = np.frombuffer(ids, "<u4") * np.uint32(0x9E3779B1), []
-    while len(key) < KEY_HASHES and len(hashes):
-        key.append(hashes.min())
-        hashes = hashes[hashes > key[-1]]
-    return np.array(key, ">u4").tobytes()
+    have in common, the longer the beginning that their keys share.  They are
+    hashed once more, so that long texts, whose smallest hashes are smaller,
+    do not come together."""
+    hashes = np.frombuffer(ids, "<u4") * np.uint32(0x9E3779B1)
+    some = 8 * KEY_HASHES
+    key = np.unique(np.partition(hashes, some)[:some] if len(hashes) > some else hashes)
+    if len(key) < KEY_HASHES and len(hashes) > some:  # few ids, often repeated
+        key = np.unique(hashes)
+    key = key[:KEY_HASHES]
+    return ((key ^ (key >> np.uint32(15))) * np.uint32(0x85EBCA6B)).astype(">u4").tobytes()
 
 
 def document_frequencies(tokens: DataFrame, vocabulary: int) -> np.ndarray:
@@ -44,14 +48,10 @@ def document_frequencies(tokens: DataFrame, vocabulary: int) -> np.ndarray:
     has one number per id of the vocabulary, whatever the table's size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, block = np.zeros(vocabulary, np.int64), np.zeros((64, vocabulary), bool)
+        found = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            rows = batch.column(0).to_pylist()
-            for at in range(0, len(rows), 64):
-                for i, ids in enumerate(rows[at:at + 64]):
-                    block[i, np.frombuffer(ids, "<u4")] = True
-                found += np.count_nonzero(block, axis=0)
-                block[:] = False
+            for ids in batch.column(0).to_pylist():
+                found[np.frombuffer(ids, "<u4")] += 1  # once, however often an id is listed
         own = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), pa.array(found[own], pa.int64())], names=["token", "docs"])
 
