@@ -23,8 +23,9 @@ from boxscore.llm.scratch import Scratch
 SAMPLE = 20_000  # vectors that the tree is fitted and calibrated on
 BRANCHES = 8
 LEAF = 250  # sampled vectors in a leaf at most
-RECALL = 0.98
-BLOCK = 20_000  # candidates of a leaf that one task compares at a time
+RECALL = 0.95
+BLOCK = 20_000  # candidates of a leaf that are compared at a time
+QUERIES = 5_000  # and queries that they are compared with
 
 
 @dataclass
@@ -101,6 +102,54 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
 
+def _leaves(tree: Tree, query: np.ndarray, sizes: dict[int, int], visits: int, least: int) -> list[int]:
+    """The nearest leaves: as many as calibrated, and more until they hold
+    enough candidates."""
+    found, held = [], 0
+    for leaf in tree.visit(query):
+        if leaf in sizes:
+            found.append(leaf)
+            held += sizes[leaf]
+        if len(found) >= visits and held >= least:
+            break
+    return found
+
+
+def _compared(indexed: DataFrame, asked: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
+    """The ``k`` nearest candidates in each leaf that a query visits, no
+    farther than its limit.  Leaves are cut into blocks and their queries into
+    parts, so that no task holds more than one of each."""
+    spark = indexed.sparkSession
+    wanted = dict(asked.groupBy("leaf").count().collect())
+    cuts = spark.createDataFrame(
+        [(leaf, -(-n // BLOCK), -(-wanted[leaf] // QUERIES)) for leaf, n in sizes.items() if leaf in wanted], "leaf long, blocks int, parts int")
+    group = ["leaf", "block", "part"]
+
+    def dealt(table: DataFrame, own: str, pieces: str, other: str, others: str) -> DataFrame:
+        table = table.join(F.broadcast(cuts), "leaf").withColumn(own, F.pmod(F.xxhash64("vec_id"), pieces).cast("int"))
+        return table.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(others) - 1)))
+
+    candidates = dealt(indexed, "block", "blocks", "part", "parts").select(*group, "vec_id", "embedding")
+    queries = dealt(asked, "part", "parts", "block", "blocks").select(*group, "vec_id", "embedding", "limit")
+
+    def compare(block: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        queries, found, scores = [], [], []
+        if len(block) and len(wanted):
+            block = block.sort_values("vec_id")
+            ids, points = block["vec_id"].to_numpy(), _matrix(block["embedding"])
+            for query, at, limit in zip(wanted["vec_id"], wanted["embedding"], wanted["limit"]):
+                score = np.sqrt(((points - np.asarray(at, np.float64)) ** 2).sum(axis=1))
+                near = np.flatnonzero((score <= limit) & (ids != query) & np.isfinite(score))
+                best = near[np.argsort(score[near], kind="stable")[:k]]
+                queries.append(np.full(len(best), query))
+                found.append(ids[best])
+                scores.append(score[best])
+        none = [np.empty(0)]
+        return pd.DataFrame({"query_id": np.concatenate(queries or none), "vec_id": np.concatenate(found or none), "score": np.concatenate(scores or none)})
+
+    return candidates.groupBy(*group).cogroup(queries.groupBy(*group)).applyInPandas(compare, "query_id long, vec_id long, score double")
+
+
 def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = RECALL,
                        sample: int = SAMPLE) -> DataFrame:
     """Each query's ``k`` nearest vectors by Euclidean distance.
@@ -136,32 +185,19 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
     def leaf_of(embedding: pd.Series) -> pd.Series:
         return pd.Series(tree.leaf(_matrix(embedding)))
 
+    indexed = scratch.keep(vectors.dropDuplicates(["vec_id", "embedding"]).withColumn("leaf", leaf_of("embedding")), "index")
+    sizes = dict(indexed.groupBy("leaf").count().collect())  # at most one row per sampled vector
+
     @F.pandas_udf("array<long>")
     def leaves_near(embedding: pd.Series) -> pd.Series:
-        return pd.Series([[leaf for leaf, _ in zip(tree.visit(x), range(visits))] for x in _matrix(embedding)])
+        return pd.Series([_leaves(tree, x, sizes, visits, k + 1) for x in _matrix(embedding)])
 
-    indexed = scratch.keep(vectors.dropDuplicates(["vec_id", "embedding"]).withColumn("leaf", leaf_of("embedding")), "index")
-    blocks = indexed.groupBy("leaf").count().select("leaf", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    blocks = scratch.keep(blocks, "leaves")  # at most one row per sampled vector
-    candidates = indexed.join(F.broadcast(blocks), "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    asked = queries.withColumn("leaf", F.explode(leaves_near("embedding"))).join(F.broadcast(blocks), "leaf")
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-
-    def compare(block: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(block) and len(wanted):
-            block = block.sort_values("vec_id")
-            ids, points = block["vec_id"].to_numpy(), _matrix(block["embedding"])
-            for query, at in zip(wanted["vec_id"], wanted["embedding"]):
-                score = np.sqrt(((points - np.asarray(at, np.float64)) ** 2).sum(axis=1))
-                score[ids == query] = np.inf
-                best = np.argsort(score, kind="stable")[:k]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": score[best]}))
-        out = pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return out[np.isfinite(out["score"].astype(float))]
-
-    near = (candidates.select("leaf", "block", "vec_id", "embedding").groupBy("leaf", "block")
-            .cogroup(asked.select("leaf", "block", "vec_id", "embedding").groupBy("leaf", "block"))
-            .applyInPandas(compare, "query_id long, vec_id long, score double"))
+    asked = queries.dropDuplicates(["vec_id", "embedding"]).select("vec_id", "embedding", F.posexplode(leaves_near("embedding")).alias("visit", "leaf"))
+    asked = scratch.keep(asked, "asked")
+    # The nearest leaf first; the others then return only what is nearer.
+    nearest = scratch.keep(_compared(indexed, asked.where("visit = 0").withColumn("limit", F.lit(float("inf"))), sizes, k), "nearest")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return near.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    limits = nearest.withColumn("rank", rank).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("limit"))
+    others = asked.where("visit > 0").join(limits, "vec_id", "left").withColumn("limit", F.coalesce("limit", F.lit(float("inf"))))
+    near = nearest.unionAll(_compared(indexed, others, sizes, k)).distinct()
+    return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
