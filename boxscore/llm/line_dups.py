@@ -161,7 +161,6 @@ def covered_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     windows = windows.select("doc_id", "text_id", "span", *key, part.alias("part")).repartition(*key, "part")
     found = windows.sortWithinPartitions(*key, "part", "doc_id", "text_id", "span").mapInArrow(_repeated, REPEATED)
     found = scratch.keep(found, "repeated")
-    scratch.free_shuffles()
     # At most one row for each part of a frequent window.
     place = F.struct("doc_id", "text_id", "span")
     firsts = found.where("first")
@@ -193,7 +192,9 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     known = docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_text": F.hash("text")})
     places = known.select(F.col("_doc").alias("doc_id"), F.col("_text").alias("text_id"), "text")
-    covered = Scratch(spark, "line-duplicates").keep(covered_lines(spark, places), "covered")
+    scratch = Scratch(spark, "line-duplicates")
+    covered = scratch.keep(covered_lines(spark, places), "covered")
+    scratch.free_shuffles()
     covered = covered.select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"), F.col("covered").alias("_covered"))
     found = known.join(covered, known["_doc"].eqNullSafe(covered["_id"]) & (known["_text"] == covered["_text"]), "left")
     found = found.withColumn("_cut", cut("text", "_covered"))
