@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from boxscore.llm.scratch import Scratch
 
 WINDOW = 3
+TEXTS = 500
 WINDOW_WORDS, PAIRS = 25, 12
 # A line: up to twelve words and the white space after them, or to its end.
 _LINES = re.compile(r"(?:[^\S\n]*[^\s]+){1,12}[^\S\n]*\n?|[^\S\n]*\n|[^\S\n]+")
@@ -86,7 +87,8 @@ def word_windows(text: str) -> Iterator[tuple[int, int, str]]:
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [x.split()[0] for x in WINDOWS.split(", ")]
-    for batch in batches:
+    # A text has hundreds of windows, so few texts are cut at a time.
+    for batch in (x.slice(i, TEXTS) for x in batches for i in range(0, x.num_rows, TEXTS)):
         counts, digests, spans = [], [], []
         for text in batch.column(2):
             text, before = text.as_py() or "", len(spans)
