@@ -190,7 +190,7 @@ def season_scan(spark: SparkSession, landed_dir: str, season: int, required: boo
     part = None
     if path_exists(spark, part_dir):
         # Seasons may differ in their columns, so only this one's files are read.
-        part = spark.read.option("basePath", landed_dir).parquet(part_dir)
+        part = spark.read.option("basePath", landed_dir).parquet(part_dir).where(F.col(partition_col) == int(season))
     if part is not None and (allow_empty or not part.isEmpty()):
         return part.select(*schema.fieldNames()) if schema is not None else part
     if required:
