@@ -19,6 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MOST = 3
 OFFSETS = 32
+PARTS = 128  # of each source and size class; fixed, as the mix depends on it
 _BLOCK = ["no_source", "source", "size_class", "part"]
 
 
@@ -48,7 +49,6 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
 
 def _planned(spark: SparkSession, docs: DataFrame, keep: dict[str, Column], seed: int) -> DataFrame:
     """``keep`` by its aliases, with size, source_size, target and copies."""
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     scratch = Scratch(spark, "mixing")
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
     rows = docs.select(
@@ -56,7 +56,7 @@ def _planned(spark: SparkSession, docs: DataFrame, keep: dict[str, Column], seed
         size.alias("size"), F.xxhash64("doc_id", "text").alias("tie"))
     # A source is cut into blocks of documents of about one size, and these
     # into parts, so that a large source is numbered by many tasks.
-    rows = rows.withColumns({"size_class": F.floor(F.log2(F.col("size") + 1) * 8).cast("int"), "part": F.pmod("tie", F.lit(parts)).cast("int")})
+    rows = rows.withColumns({"size_class": F.floor(F.log2(F.col("size") + 1) * 8).cast("int"), "part": F.pmod("tie", F.lit(PARTS)).cast("int")})
     sizes = scratch.keep(rows.select(*_BLOCK, "size", "tie"), "sizes")
     blocks = sizes.groupBy(*_BLOCK).agg(F.count("*").alias("docs"), F.sum("size").alias("words"))
     blocks = scratch.keep(blocks, "blocks")
@@ -91,8 +91,8 @@ def mixing_plan(spark: SparkSession, docs: DataFrame, seed: int = 7) -> DataFram
 
     Null and empty texts have size 0; their copies add no words.  Rows
     without a source are a source of their own, the last.  Repeated rows each
-    count.  The same rows and seed give the same plan; an empty table gives
-    an empty one.
+    count.  The same rows and seed give the same plan on any cluster; an
+    empty table gives an empty one.
     """
     return _planned(spark, docs, {"doc_id": F.col("doc_id")}, seed)
 

@@ -130,6 +130,19 @@ def test_mixing(spark, docs):
     assert mixed_documents(spark, docs.limit(0)).count() == 0
 
 
+def test_mixing_is_the_same_on_any_cluster(spark):
+    docs = spark.range(600).selectExpr("id AS doc_id", "repeat('word ', CAST(id % 37 AS INT)) AS text", "concat('s', id % 4) AS source")
+    name = "spark.sql.shuffle.partitions"
+    before, plans = spark.conf.get(name), []
+    try:
+        for partitions in ("3", "16"):
+            spark.conf.set(name, partitions)
+            plans.append(sorted(map(tuple, mixing_plan(spark, docs).collect())))
+    finally:
+        spark.conf.set(name, before)
+    assert plans[0] == plans[1] and len(plans[0]) == 600
+
+
 def test_words_get_the_ids_that_whole_texts_get(tokenizer):
     texts = ["One two, ONE. it's x|y | a.b, Straße ÀÉÎ\u0130 œuvre naïve. e\u0301te\u0301 ª µ 12 ...", "\t a\r\n\u00a0b ,", "東京 and more,", ""]
     encoder = TextEncoder(tokenizer)
