@@ -102,3 +102,26 @@ def resolve_injury_players(reports: DataFrame, rosters: DataFrame) -> DataFrame:
               .when(F.col("_by_name").isNotNull(), "name").otherwise("none"))
     resolved = F.when(method == "exact", F.col("player_id")).when(method == "cleaned", F.get("_ids", F.lit(0))).otherwise(F.col("_by_name"))
     return found.select("player_id", "full_name", "season", "week", resolved.alias("resolved_id"), method.alias("method"))
+
+
+def reconcile_games(schedules: DataFrame, plays: DataFrame, player_games: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per game that any of the tables knows: its status, its plays,
+    the players these credit (``player_games``), the stored ones, and how many
+    of either the other lacks.  Repeated rows count once.
+
+    Nothing is joined: each table shrinks to its keys, and these meet in two
+    aggregations, first per player, then per game.
+    """
+    keys = player_games.select("game_id", "player_id", F.lit(1).alias("credited"), F.lit(0).alias("stored")).unionAll(
+        stored.select("game_id", "player_id", F.lit(0), F.lit(1)))
+    players = keys.groupBy("game_id", "player_id").agg(F.max("credited").alias("credited"), F.max("stored").alias("stored"))
+    counts = {"plays": F.lit(0), "credited": F.col("credited"), "stored": F.col("stored"),
+              "missing": F.greatest(F.col("credited") - F.col("stored"), F.lit(0)), "extra": F.greatest(F.col("stored") - F.col("credited"), F.lit(0))}
+    status = F.struct("updated_at", "game_status")
+    nothing = F.lit(None).cast("struct<updated_at:timestamp_ntz,game_status:string>")
+    none = [F.lit(0)] * 4
+    facts = (players.select("game_id", nothing.alias("latest"), *(c.alias(name) for name, c in counts.items()))
+             .unionAll(plays.select("game_id", "play_id").distinct().select("game_id", nothing, F.lit(1), *none))
+             .unionAll(schedules.select("game_id", status, F.lit(0), *none)))
+    games = facts.where("game_id IS NOT NULL").groupBy("game_id").agg(F.max("latest").alias("latest"), *(F.sum(c).alias(c) for c in counts))
+    return games.select("game_id", F.col("latest.game_status").alias("status"), *counts)

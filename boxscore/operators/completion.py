@@ -36,3 +36,23 @@ def complete_player_games(fact: DataFrame, plays: DataFrame, games: DataFrame, t
     filled = {"team_id": team, "opponent_team_id": F.coalesce("opponent_team_id", other), "date_key": F.coalesce("date_key", "_day")}
     found = fact.join(own, ["game_id", "player_id"], "left").join(days, "game_id", "left")
     return found.select(*(filled[c].alias(c) if c in filled else F.col(c) for c in fact.columns))
+
+
+def complete_players(players: DataFrame, rosters: DataFrame, teams: DataFrame) -> DataFrame:
+    """The player dimension with height, weight and current team from the
+    rosters; ``teams`` is the team dimension.
+
+    Each of the three comes from the newest roster line that has it, converted
+    from inches and pounds.  Where no line has one, the stored value stays, as
+    do all other columns.
+    """
+    ids = teams.select(F.col("abbreviation").alias("team"), F.col("team_id").alias("current_team_id"))
+    metric = {"height_cm": "CAST(round(height * 2.54BD) AS INT)", "weight_kg": "CAST(round(weight * 0.45359237BD) AS INT)"}
+    lines = rosters.where("player_id IS NOT NULL").join(ids, "team", "left").withColumns({name: F.expr(x) for name, x in metric.items()})
+
+    def newest(name: str):
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct("season", "src_seq", name))).alias(f"_{name}")
+
+    told = (*metric, "current_team_id")
+    found = players.join(lines.groupBy("player_id").agg(*map(newest, told)), "player_id", "left")
+    return found.select(*(F.coalesce(f"_{c}", c).alias(c) if c in told else F.col(c) for c in players.columns))

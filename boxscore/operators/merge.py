@@ -128,16 +128,18 @@ def keyed_merge(target: DataFrame, source: DataFrame, spec: TableSpec,
     return plain.selectExpr(*exprs, action)
 
 
+def stamped_rows(source: DataFrame, spec: TableSpec, ts: datetime) -> DataFrame:
+    """Source rows typed as ``spec`` declares, stamped ``created_at``."""
+    stamp = ts_sql(ts)
+    return source.selectExpr(
+        *[f"CAST({stamp if c.name == 'created_at' else f'`{c.name}`'} AS {c.dtype.simpleString()}) AS `{c.name}`"
+          for c in spec.columns])
+
+
 def append_rows(target: DataFrame, source: DataFrame, spec: TableSpec, ts: datetime) -> DataFrame:
     """Every target row unchanged plus every source row, stamped ``created_at``."""
-    stamp = ts_sql(ts)
     old = target.selectExpr(*[f"`{c.name}`" for c in spec.columns], f"CAST(NULL AS STRING) AS {ACTION}")
-    new = source.selectExpr(
-        *[f"CAST({stamp if c.name == 'created_at' else f'`{c.name}`'} AS {c.dtype.simpleString()}) AS `{c.name}`"
-          for c in spec.columns],
-        f"'insert' AS {ACTION}",
-    )
-    return old.unionByName(new)
+    return old.unionByName(stamped_rows(source, spec, ts).withColumn(ACTION, F.lit("insert")))
 
 
 def new_rows_only(target: DataFrame, source: DataFrame, columns: list[str],

@@ -13,6 +13,8 @@ from boxscore.operators.merge import (
     append_rows,
     insert_new_rows,
     keyed_merge,
+    new_rows_only,
+    stamped_rows,
     ts_ntz_sql,
 )
 from boxscore.schemas import (
@@ -74,6 +76,17 @@ def add_injuries(fact: DataFrame, staged: DataFrame, ts: datetime, mode: str = "
     raise ValueError(f"unknown injury mode {mode!r}")
 
 
+def new_injuries(fact: DataFrame, staged: DataFrame, ts: datetime, mode: str = "insert_new") -> DataFrame:
+    """Only the rows that :func:`add_injuries` adds to ``fact``, for a table
+    that can take them without being rewritten."""
+    src = staged.select(*INJURY_KEY)
+    if mode == "insert_new":
+        src = new_rows_only(fact, src, INJURY_KEY, INJURY_BROADCAST_LIMIT)
+    elif mode != "append":
+        raise ValueError(f"unknown injury mode {mode!r}")
+    return stamped_rows(src, FACT_PLAYER_INJURY, ts)
+
+
 def update_run_state(state: DataFrame, pipeline_name: str, ts: datetime,
                      last_game: date | DataFrame | None) -> DataFrame:
     """Upsert the run-state row of ``pipeline_name``: last_run_at (UTC wall

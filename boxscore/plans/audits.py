@@ -9,9 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxscore.operators import audits, games
+from boxscore.operators import audits, games, stats
 from boxscore.operators.merge import run_time
 from boxscore.plans.dimensions import DATE_DIMENSION_SQL
+from boxscore.plans.rollups import PLAYER_GAME_STATS_SQL
 from boxscore.sources.feeds import MissingInputError, absent_columns, read_table
 from boxscore.sources.tables import FeedTables
 
@@ -26,6 +27,19 @@ LOADED_COLUMNS = {
     "injury_reports": {"player_id": True} | dict.fromkeys(("season", "week", "injury_type", "status"), False),
 }
 
+RECONCILE_GAMES_SQL = f"""
+WITH c AS ({PLAYER_GAME_STATS_SQL}), f AS (SELECT DISTINCT game_id, player_id FROM prior_player_games),
+k AS (SELECT coalesce(c.game_id, f.game_id) AS game_id, count(c.game_id) AS credited, count(f.game_id) AS stored,
+    count(*) FILTER (WHERE f.game_id IS NULL) AS missing, count(*) FILTER (WHERE c.game_id IS NULL) AS extra
+  FROM c FULL JOIN f ON c.game_id = f.game_id AND c.player_id = f.player_id GROUP BY 1),
+p AS (SELECT game_id, count(DISTINCT play_id) AS plays FROM plays GROUP BY game_id),
+s AS (SELECT game_id, arg_max(game_status, updated_at) AS status FROM schedules GROUP BY game_id),
+g AS (SELECT game_id FROM p UNION SELECT game_id FROM s UNION SELECT game_id FROM f)
+SELECT g.game_id, s.status, coalesce(p.plays, 0) AS plays, coalesce(k.credited, 0) AS credited, coalesce(k.stored, 0) AS stored,
+  coalesce(k.missing, 0) AS missing, coalesce(k.extra, 0) AS extra
+FROM g LEFT JOIN s USING (game_id) LEFT JOIN p USING (game_id) LEFT JOIN k USING (game_id) WHERE g.game_id IS NOT NULL
+"""
+
 
 def _column_sql(feed: str, column: str, required: bool) -> str:
     nan = f" OR isnan({column})" if column.endswith(("_attempt", "_pass", "_yards", "_touchdown", "interception")) else ""
@@ -92,3 +106,9 @@ def resolve_injury_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every injury line with the player it is about, as far as that is certain."""
     t = FeedTables(spark, data_dir)
     return audits.resolve_injury_players(t.injury_reports(), t.rosters())
+
+
+def reconcile_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game with what arrived of it and what the warehouse holds."""
+    t = FeedTables(spark, data_dir)
+    return audits.reconcile_games(t.schedules(), t.plays(), stats.player_game_stats(t.plays()), t.prior("fact_player_game"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from boxscore import schemas
 from boxscore.operators import conform, stats
 from boxscore.operators.merge import ACTION, new_rows_only, run_time
-from boxscore.operators.upserts import INJURY_KEY, add_injuries, update_run_state, upsert_player_games, \
+from boxscore.operators.upserts import INJURY_KEY, new_injuries, update_run_state, upsert_player_games, \
     upsert_players
 from boxscore.plans.rollups import PLAYER_GAME_ROWS_SQL
 from boxscore.plans.staging import (
@@ -122,10 +122,13 @@ def upsert_player_games_job(spark: SparkSession, data_dir: str, ts: datetime | N
 
 def _injury_job(spark: SparkSession, data_dir: str, mode: str, ts: datetime | None,
                 work_dir: str | None) -> DataFrame:
+    """Add injury lines to the fact in ``work_dir``, which starts from the
+    stored one; later runs there write only what they add."""
     src = WholeFeedSources(spark, data_dir)
-    added = add_injuries(src.tables.prior("fact_player_injury"), src.injuries(), run_time(ts), mode)
-    wh = _warehouse(spark, f"injuries_{mode}", work_dir)
-    wh.write("fact_player_injury", added.drop(ACTION))
+    root = join_path(work_dir or shared_work_dir(spark, f"injuries_{mode}"), "warehouse")
+    wh = Warehouse(spark, root, {"fact_player_injury": src.tables.prior("fact_player_injury")})
+    lines = src.injuries()
+    wh.append("fact_player_injury", new_injuries(wh.read_matching("fact_player_injury", lines), lines, run_time(ts), mode))
     return wh.read("fact_player_injury")
 
 
@@ -212,12 +215,6 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def new_injury_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct typed injury lines the stored fact does not hold yet."""
-    src = WholeFeedSources(spark, data_dir)
-    return new_rows_only(src.tables.prior("fact_player_injury"), src.injuries(), INJURY_KEY)
-
-
 # Reference SQL for the merge jobs' rows apart from the audit timestamps,
 # which carry the run time (tests compare with those columns dropped).
 UPSERT_PLAYERS_ROWS_SQL = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxscore.operators import previews
+from boxscore.operators import previews, ratings
 from boxscore.operators.stats import attach_game_dates, player_game_stats
 from boxscore.plans.rollups import PLAYER_GAME_DATES_SQL
 from boxscore.plans.staging import CONFORM_INJURIES_SQL
@@ -46,3 +46,8 @@ def game_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' season record before each game, and their players ruled out."""
     t = FeedTables(spark, data_dir)
     return previews.game_preview(t.schedules(), t.injury_reports())
+
+
+def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every season's teams, rated by margin and opponents."""
+    return ratings.team_ratings(FeedTables(spark, data_dir).schedules())

@@ -31,7 +31,7 @@ from boxscore import schemas
 from boxscore.operators import conform, quality, stats
 from boxscore.operators.conform import latest_per_key
 from boxscore.operators.merge import run_time
-from boxscore.operators.upserts import add_injuries, update_run_state, upsert_player_games, upsert_players
+from boxscore.operators.upserts import new_injuries, update_run_state, upsert_player_games, upsert_players
 from boxscore.sources.feeds import absent_columns, clear_partition, MissingInputError, ingest_injuries, ingest_plays, ingest_rosters, \
     load_season, season_scan
 from boxscore.sources.paths import join_path, shared_work_dir
@@ -331,8 +331,9 @@ def run_load(spark: SparkSession, transformed_dir: str, wh: Warehouse, season: i
     injury_summary = None
     if not opts.skip_injuries and injuries is not None and result.staged["stg_injuries"]:
         try:
-            injury_summary = wh.merge("fact_player_injury", wh.read("stg_injuries"),
-                                      lambda t, s: add_injuries(t, s, ts, opts.injury_mode))
+            lines = wh.read("stg_injuries")
+            held = wh.read_matching("fact_player_injury", lines)
+            injury_summary = wh.append("fact_player_injury", new_injuries(held, lines, ts, opts.injury_mode))
         except Exception as e:  # injury errors only warn
             log.warning("injury load failed: %s", e)
     if injury_summary is None:

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxscore.operators import completion, conform, games, stats
+from boxscore.operators import completion, conform, games, histories, stats
 from boxscore.operators.merge import ACTION, run_time
 from boxscore.operators.sizing import bounded_broadcast
 from boxscore.operators.upserts import add_injuries, fact_updates, update_run_state, upsert_player_games, upsert_players
-from boxscore.plans.merges import UPSERT_PLAYER_GAMES_ROWS_SQL, WholeFeedSources
+from boxscore.plans.merges import UPSERT_PLAYER_GAMES_ROWS_SQL, UPSERT_PLAYERS_ROWS_SQL, WholeFeedSources
 from boxscore.plans.season import open_warehouse
 from boxscore.plans.staging import CONFORM_PLAYER_GAME_SQL
 from boxscore.schemas import STG_PLAYERS, WAREHOUSE
@@ -57,6 +57,21 @@ SELECT s.game_id, t.team_id, CAST(sum(x.n) AS INTEGER) AS time_of_possession_sec
 FROM s LEFT JOIN teams t ON s.team = t.team_abbr LEFT JOIN x ON s.game_id = x.game_id AND s.team = x.posteam GROUP BY s.game_id, t.team_id
 """
 
+COMPLETE_PLAYERS_SQL = f"""
+WITH r AS (SELECT r.*, t.team_id FROM rosters r LEFT JOIN teams t ON r.team = t.team_abbr),
+n AS (SELECT player_id, arg_max(height, (season, src_seq)) FILTER (WHERE height IS NOT NULL) AS height,
+    arg_max(weight, (season, src_seq)) FILTER (WHERE weight IS NOT NULL) AS weight,
+    arg_max(team_id, (season, src_seq)) FILTER (WHERE team_id IS NOT NULL) AS team_id FROM r GROUP BY player_id)
+SELECT p.player_id, coalesce(CAST(round(n.height * 2.54) AS INTEGER), p.height_cm) AS height_cm,
+  coalesce(CAST(round(n.weight * 0.45359237) AS INTEGER), p.weight_kg) AS weight_kg, coalesce(n.team_id, p.current_team_id) AS current_team_id
+FROM ({UPSERT_PLAYERS_ROWS_SQL}) p LEFT JOIN n ON p.player_id = n.player_id
+"""
+
+REPAIR_INJURY_HISTORY_SQL = """
+SELECT player_id, season, week, injury_type, status, min(created_at) AS created_at FROM prior_injuries
+WHERE player_id IS NULL OR player_id NOT IN ('None', 'nan') GROUP BY ALL
+"""
+
 
 def _open(spark: SparkSession, data_dir: str, name: str, work_dir: str | None) -> Warehouse:
     return open_warehouse(spark, join_path(work_dir or shared_work_dir(spark, name), "warehouse"), data_dir)
@@ -150,3 +165,23 @@ def team_possession_time(spark: SparkSession, data_dir: str, ts: datetime | None
     counts = games.possession_times(t.drives()).join(ids, "team").select("game_id", "team_id", "drives", "unreadable")
     found = stored.select("game_id", "team_id", "time_of_possession_sec").join(counts, ["game_id", "team_id"], "left")
     return found.select("game_id", "team_id", "time_of_possession_sec", *(F.coalesce(x, F.lit(0)).alias(x) for x in ("drives", "unreadable")))
+
+
+def complete_players(spark: SparkSession, data_dir: str, ts: datetime | None = None, work_dir: str | None = None) -> DataFrame:
+    """Merge the roster feed into the player dimension and fill in heights,
+    weights and current teams; these columns as stored."""
+    src = WholeFeedSources(spark, data_dir)
+    t, wh = src.tables, _open(spark, data_dir, "players", work_dir)
+    players = upsert_players(wh.read("dim_player"), src.winners(), run_time(ts)).drop(ACTION)
+    stored = wh.write("dim_player", completion.complete_players(players, t.rosters(), games.team_dimension(t.teams())))
+    return stored.select("player_id", "height_cm", "weight_kg", "current_team_id")
+
+
+def repair_injury_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Take lines without a player and repeated lines out of the stored injury
+    fact; the mended fact.  What is taken out goes to ``removed_injuries``,
+    with its reason, before the fact is written."""
+    wh = _open(spark, data_dir, "repair", work_dir)
+    rows = histories.sorted_out_injuries(wh.read("fact_player_injury"))
+    wh.write("removed_injuries", rows.where("reason IS NOT NULL"))
+    return wh.write("fact_player_injury", rows.where("reason IS NULL").drop("reason"))

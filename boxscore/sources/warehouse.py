@@ -12,7 +12,8 @@ A table whose spec names a ``partition_of`` function (of the key) keeps a
 version series per partition: ``<root>/<table>/part=<p>/v<N>``.  A merge
 then reads and rewrites only the partitions its source rows map to (a
 season's load touches one season of the player-game fact); the rest stay
-as they are.
+as they are.  Rows that change nothing stored are appended: their files join
+the newest version of their partition.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from boxscore.operators.lookups import clustered_layout
 from boxscore.schemas import WAREHOUSE, TableSpec
 from boxscore.sources.paths import join_path, list_children, path_exists, remove_own_dir, rename, write_marker
 
@@ -151,8 +153,8 @@ class Warehouse:
     def write(self, name: str, df: DataFrame, sort_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as the next version of ``name`` (all of it) and return
         it read back.  ``df`` may be derived from the current version: that
-        one is never touched, so a failed write loses nothing.  Files of a
-        partitioned table are sorted by ``sort_by``."""
+        one is never touched, so a failed write loses nothing.  Each file of a
+        partitioned table covers a range of ``sort_by``, in order."""
         if self._partitioned(name):
             self._write_partitions(name, df, replace_all=True, sort_by=sort_by)
             return self.read(name)
@@ -161,6 +163,18 @@ class Warehouse:
         spec = WAREHOUSE.get(name)
         return self.read(name, v, None if spec is not None and spec.names == df.columns else df.schema)
 
+    def _stage(self, name: str, df: DataFrame, sort_by: tuple[str, ...] = ()) -> tuple[str, set[str]]:
+        """Write ``df``, split by the table's partition function, into a new
+        folder beside the table; that folder and the partitions in it."""
+        stage = join_path(self._table_dir(name), f"_stage-{uuid.uuid4().hex[:12]}")
+        parts = df.withColumn("_part", WAREHOUSE[name].partition_of())
+        if sort_by:  # each file covers a narrow range, so filtered reads skip most
+            parts = clustered_layout(parts, ["_part", *sort_by])
+        else:  # rows of one partition meet in files of the advisory size
+            parts = parts.hint("rebalance", "_part")
+        parts.write.mode("errorifexists").partitionBy("_part").parquet(stage)
+        return stage, {c.split("=", 1)[1] for c in list_children(self.spark, stage) if c.startswith("_part=")}
+
     def _write_partitions(self, name: str, df: DataFrame, replace_all: bool,
                           sort_by: tuple[str, ...] = ()) -> set[str]:
         """Write ``df`` split by the table's partition function, as the next
@@ -171,15 +185,7 @@ class Warehouse:
         folder is then moved to its next version and marked complete.
         """
         spec = WAREHOUSE[name]
-        stage = join_path(self._table_dir(name), f"_stage-{uuid.uuid4().hex[:12]}")
-        parts = df.withColumn("_part", spec.partition_of())
-        # Rows of one partition meet in files of the advisory size; sorting by
-        # partition first keeps the order asked for within each file.
-        parts = parts.hint("rebalance", "_part").sortWithinPartitions("_part", *sort_by)
-        (
-            parts.write.mode("overwrite").partitionBy("_part").parquet(stage)
-        )
-        written = {c.split("=", 1)[1] for c in list_children(self.spark, stage) if c.startswith("_part=")}
+        stage, written = self._stage(name, df, sort_by)
         current = self._latest_partition_paths(name)
         targets = set(written) | (set(current) if replace_all else set())
         for p in sorted(targets):
@@ -236,6 +242,44 @@ class Warehouse:
         others = self.spark.read.schema(spec.schema).parquet(*untouched).count() if untouched else 0
         return {"rows_after": m("rows") + others, "inserted": m("inserted"), "updated": m("updated")}
 
+    def append(self, name: str, rows: DataFrame) -> dict[str, int]:
+        """Add ``rows`` to a partitioned table as new files beside those it
+        has, which are neither read nor written; rows_after, inserted and
+        updated (none).
+
+        ``rows`` may be derived from the table.  Only the first write of a
+        table that started from rows kept elsewhere stores these too.  If it
+        stops while files are being moved in, some rows are there already:
+        adding what is still missing then completes it.
+        """
+        obs = Observation(f"append_{uuid.uuid4().hex[:12]}")
+        added = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if not self.exists(name):
+            self.write(name, self.read(name).unionByName(added))
+        else:
+            stage, written = self._stage(name, added)
+            newest = self._latest_partition_paths(name, written)
+            for p in sorted(written):
+                source = join_path(stage, f"_part={p}")
+                if p not in newest:
+                    folder = join_path(self._table_dir(name), f"{_PART}={p}")
+                    newest[p] = (join_path(folder, f"{_PREFIX}{self._next_version(folder):08d}"), 0)
+                    rename(self.spark, source, newest[p][0])
+                    write_marker(self.spark, join_path(newest[p][0], "_SUCCESS"))
+                    continue
+                for file in list_children(self.spark, source):
+                    rename(self.spark, join_path(source, file), join_path(newest[p][0], file))
+            remove_own_dir(self.spark, stage)
+        return {"rows_after": self.read(name).count(), "inserted": _observed(obs)("rows"), "updated": 0}
+
+    def read_matching(self, name: str, source: DataFrame) -> DataFrame:
+        """Only the partitions of a partitioned table that rows of ``source``
+        belong to (the small set of their names is collected)."""
+        if not self.exists(name):
+            return self.read(name)
+        parts = source.select(WAREHOUSE[name].partition_of().alias("p")).distinct().collect()
+        return self.read_partitions(name, {r.p for r in parts})
+
     def write_staging(self, name: str, df: DataFrame, if_exists: str = "replace") -> int:
         """Write a staging table: ``replace`` its contents, ``append`` to
         them, or ``fail`` if it already has rows written.  Returns the rows
