@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -12,7 +12,8 @@ import numpy as np
 # Words that a Python worker keeps with their ids before it sets them aside;
 # with those set aside last, up to about 150 MB.
 MEMO_WORDS = 400_000
-_BAR = "|"
+# Marks that often follow a word.
+_MARKS = ".,;:!?$#%&*"
 # Byte-level models write a byte as its Latin-1 character if that is visible,
 # else as the next free one from U+0100 on.
 _HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -30,13 +31,26 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+class _Words(dict):
+    """Words with their ids, encoded when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes], older: dict[str, bytes]):
+        super().__init__({"": b""})
+        self._encode, self._older = encode, older
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._older.get(word) or self._encode(word)
+        return ids
+
+
 class TextEncoder:
     """Texts to ids as little-endian unsigned 32-bit integers.
 
     A tokenizer that drops white space gives a text the ids of its words in
     order, so each word is encoded once and looked up afterwards.  Where words
     of letters reach the tokenizer's model in lower case and unsplit, they are
-    handed to the model directly.  Other tokenizers get whole texts.
+    handed to the model directly, and marks after them are encoded apart.
+    Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -45,16 +59,14 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self.vocabulary = self._tokenizer.get_vocab_size()
-        self._memo: dict[str, bytes] = {"": b""}
-        self._older: dict[str, bytes] = {}
-        one, two, bar = self._ids("one"), self._ids("two"), self._ids(_BAR)
-        self._by_word = len(bar) == 1 and self._ids("one two\n| ") == [*one, *two, *bar]
-        self._bar = bar[0] if bar else -1
+        self._words = _Words(self._word_ids, {})
+        self._by_word = self._ids("one two\n| ") == [*self._ids("one"), *self._ids("two"), *self._ids("|")]
         # The model meets each word once here, so its own cache only costs time.
         self._model = self._tokenizer.model
         if hasattr(self._model, "_resize_cache"):
             self._model._resize_cache(0)
-        self._letters = all(self._letter_ids(x.lower()) == self._bytes(self._ids(x)) for x in ("One", "Straße", "ÀÉÎÕÜÑ", "étéàí"))
+        self._letters = (all(self._letter_ids(x.lower()) == self._bytes(self._ids(x)) for x in ("One", "Straße", "ÀÉÎÕÜÑ", "étéàí"))
+                         and all(self._ids(f"one{x}{y}") == self._ids("one") + self._ids(x + y) for x in _MARKS for y in _MARKS))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -69,55 +81,24 @@ class TextEncoder:
             word = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
         return self._bytes([token.id for token in self._model.tokenize(word)])
 
-    def _learn(self, words: set[str]) -> None:
-        memo, older, others = self._memo, self._older, []
-        for word in words:
-            if word in older:
-                memo[word] = older[word]
-                continue
-            # Letters and one closing mark are two tokens' worth of text.
-            mark = word[-1] if word[-1] in ".," else ""
-            stem = word[:-1] if mark else word
-            if not (self._letters and stem.isalpha() and (stem.isascii() or max(stem) <= "\xff")):
-                others.append(word)
-                continue
-            stem = stem.lower()
-            ids = memo.get(stem) or older.get(stem) or self._letter_ids(stem)
-            memo[stem] = ids
-            if mark and mark not in memo:
-                memo[mark] = self._bytes(self._ids(mark))
-            memo[word] = ids + memo[mark]
-        self._learn_together(others)
-
-    def _learn_together(self, words: list[str]) -> None:
-        """Encode words in one text, told apart by bars between them."""
-        joined = [word for word in words if _BAR not in word]
-        if joined:
-            ids = np.array(self._tokenizer.encode_batch_fast(
-                [f" {_BAR} ".join([*joined, ""])], add_special_tokens=False)[0].ids, "<u4")
-            data, begin = ids.tobytes(), 0
-            for word, end in zip(joined, np.flatnonzero(ids == self._bar).tolist()):
-                self._memo[word] = data[4 * begin:4 * end]
-                begin = end + 1
-        for word in words:
-            if _BAR in word:
-                self._memo[word] = self._bytes(self._ids(word))
+    def _word_ids(self, word: str) -> bytes:
+        stem = word.rstrip(_MARKS)
+        if not (self._letters and stem.isalpha() and (stem.isascii() or max(stem) <= "\xff")):
+            return self._bytes(self._ids(word))
+        lower = stem.lower()
+        if lower == word:
+            return self._letter_ids(word)
+        return self._words[lower] + self._words[word[len(stem):]]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        if not self._by_word:
-            for text in texts:
-                yield np.array(self._ids(text), "<u4").tobytes()
-            return
         for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            if len(self._memo) > MEMO_WORDS:
+            if not self._by_word:
+                yield np.array(self._ids(text), "<u4").tobytes()
+                continue
+            if len(self._words) > MEMO_WORDS:
                 # Frequent words come back from there; rare ones fade out.
-                self._memo, self._older = {"": b""}, self._memo
-            found = list(map(self._memo.get, words))
-            if None in found:
-                self._learn({word for word, ids in zip(words, found) if ids is None})
-                found = map(self._memo.__getitem__, words)
-            yield b"".join(found)
+                self._words = _Words(self._word_ids, dict(self._words))
+            yield b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)

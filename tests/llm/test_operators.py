@@ -144,7 +144,7 @@ def test_mixing_is_the_same_on_any_cluster(spark):
 
 
 def test_words_get_the_ids_that_whole_texts_get(tokenizer):
-    texts = ["One two, ONE. it's x|y | a.b, Straße ÀÉÎ\u0130 œuvre naïve. e\u0301te\u0301 ª µ 12 ...", "\t a\r\n\u00a0b ,", "東京 and more,", ""]
+    texts = ["One two, ONE. it's x|y | a.b, Straße ÀÉÎ\u0130 œuvre naïve. e\u0301te\u0301 ª µ 12 ...", "\t a\r\n\u00a0b ,", "so?! naïve$$$ One.,; ### a&&b** 'tis, it's... %%%", "東京 and more,", ""]
     encoder = TextEncoder(tokenizer)
     for _ in range(2):
         for text, ids in zip(texts, encoder.encode(texts)):
@@ -157,8 +157,14 @@ def test_packing_and_token_files(spark, docs, tokenizer, tmp_path):
     pieces = pack_documents(spark, docs, tokenizer, window=16).toPandas()
     full = pieces.groupby("sequence_id").length.sum()
     assert pieces.length.sum() == sum(map(len, want)) // 4 and full.max() <= 16
-    ordered = pieces.sort_values(["sequence_id", "offset"])
-    assert sorted(b"".join(ordered.ids)) == sorted(b"".join(want))
+    # Pieces in order are whole documents, each from its first id to its last.
+    ordered, rebuilt = pieces.sort_values(["sequence_id", "offset"]), []
+    for start, ids in zip(ordered.start, ordered.ids):
+        if start == 0:
+            rebuilt.append(b"")
+        assert start == len(rebuilt[-1]) // 4
+        rebuilt[-1] += ids
+    assert sorted(rebuilt) == want
     write_token_files(docs, str(tmp_path / "tokens"), tokenizer, segment_ids=20)
     rows = read_token_files(spark, str(tmp_path / "tokens")).orderBy("start").collect()
     assert sorted(bytes(r.ids) for r in rows) == want
