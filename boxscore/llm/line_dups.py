@@ -199,6 +199,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     scratch.free_shuffles()
     covered = covered.select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"), F.col("covered").alias("_covered"))
     found = known.join(covered, known["_doc"].eqNullSafe(covered["_id"]) & (known["_text"] == covered["_text"]), "left")
-    found = found.withColumn("_cut", cut("text", "_covered"))
+    # Else a filter on the result would cut every text a second time, in Python
+    # workers of its own.
+    found = found.withColumn("_cut", cut.asNondeterministic()("text", "_covered"))
     columns = [F.col("_cut.text") if c == "text" else known[c] for c in docs.columns if c not in ("n_lines", "n_removed")]
     return found.select(*columns, "_cut.n_lines", "_cut.n_removed")
