@@ -2,10 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boxscore.sources.paths import join_path, remove_own_dir, shared_work_dir
 
+BATCH_BYTES = 4 << 20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send rows to Python workers in batches of about ``BATCH_BYTES``.  Spark
+    counts rows by default, and ten thousand long texts can fill an executor."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before), BATCH_BYTES) if before.isdigit() else BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 class Scratch:
     """Parquet tables under a fresh folder of the session's shared folder.
@@ -23,7 +41,8 @@ class Scratch:
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and return the written table."""
-        df.write.parquet(self.path(name))
+        with small_batches(self.spark):
+            df.write.parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def free_shuffles(self) -> None:

@@ -4,7 +4,9 @@ repeated rows, extra columns whose names clash with results, no rows."""
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from boxscore.llm.chat import format_chats, read_chats
 from boxscore.llm.exact_dups import exact_duplicates
@@ -13,6 +15,7 @@ from boxscore.llm.mixing import mixed_documents, mixing_plan
 from boxscore.llm.near_dups import near_duplicates, shingles, similar
 from boxscore.llm.neighbours import nearest_neighbours
 from boxscore.llm.packing import pack_documents
+from boxscore.llm.scratch import Scratch
 from boxscore.llm.secrets import SecretModel, find_secrets
 from boxscore.llm.token_files import read_token_files, write_token_files
 from boxscore.llm.tokens import TextEncoder, default_tokenizer_path, load_tokenizer
@@ -225,3 +228,17 @@ def test_toxicity_on_held_out_texts(spark):
     scored = with_toxicity(spark, table.withColumnRenamed("toxic", "label"), model).where("doc_id >= 300")
     assert scored.where("toxic = (label = 1)").count() >= 97
     assert fit_toxicity(spark, table, table.select("doc_id", "toxic").limit(0)).scores(["", "x"]).shape == (2,)
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows], pa.int64())], names=["n"])
+
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("word "), 200_000).alias("text"))
+    kept = Scratch(spark, "batches").keep(texts.mapInArrow(sizes, "n long"), "sizes").toPandas()
+    assert kept.n.sum() == 40 and kept.n.max() <= 8
+    assert spark.conf.get(name) == before
