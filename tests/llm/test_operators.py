@@ -19,7 +19,7 @@ from boxscore.llm.scratch import Scratch
 from boxscore.llm.secrets import SecretModel, find_secrets
 from boxscore.llm.token_files import read_token_files, write_token_files
 from boxscore.llm.tokens import TextEncoder, default_tokenizer_path, load_tokenizer
-from boxscore.llm.toxicity import fit_toxicity, with_toxicity
+from boxscore.llm.toxicity import fit_toxicity, with_toxicity, word_buckets
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, size string"
 WORDS = [f"word{i}" for i in range(60)]
@@ -230,6 +230,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert fit_toxicity(spark, table, table.select("doc_id", "toxic").limit(0)).scores(["", "x"]).shape == (2,)
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up texts.  Each word "pairN" stands in two texts; two texts are long.
+    rows = [(i, "grumble " * (9000 if i < 2 else 1) + f"pair{i // 2}", "en", 1) for i in range(3400)] + [(-i, "fine words", "en", 0) for i in range(1, 100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = fit_toxicity(spark, table.drop("toxic"), table.select("doc_id", "toxic"))
+    pairs = word_buckets(" ".join(f"pair{i}" for i in range(1700)), {})
+    assert set(pairs.tolist()) <= set(model.rows)
+
+
 def test_long_texts_reach_python_in_small_batches(spark):
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(name)
