@@ -8,8 +8,11 @@ import os
 
 import pytest
 
+from boxscore.operators.merge import new_rows_only
+from boxscore.operators.upserts import INJURY_KEY
 from boxscore.plans import reports, rollups, staging
 from boxscore.sources import feeds
+from boxscore.sources.tables import FeedTables
 
 
 def plan_text(df) -> str:
@@ -60,3 +63,11 @@ def test_season_read_prunes_partitions(spark, sf001, work_dir):
     plan = plan_text(df)
     assert "PartitionFilters: [isnotnull(season" in plan and "= 2024)" in plan
     assert {r["season"] for r in df.select("season").distinct().collect()} == {2024}
+
+
+def test_stored_injuries_are_not_broadcast(spark, sf001):
+    # Stored lines repeat, so that their files stay small while they are many.
+    lines = FeedTables(spark, sf001).prior("fact_player_injury")
+    new = new_rows_only(lines, lines.where("season > 2020"), INJURY_KEY)
+    assert new.count() == 0
+    assert "Broadcast" not in plan_text(new) and "SortMergeJoin" in plan_text(new)
