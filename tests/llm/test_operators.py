@@ -2,12 +2,14 @@
 repeated rows, extra columns whose names clash with results, no rows."""
 
 import hashlib
+import weakref
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from boxscore.llm import packing
 from boxscore.llm.chat import format_chats, read_chats
 from boxscore.llm.exact_dups import exact_duplicates
 from boxscore.llm.line_dups import lines_of, without_repeated_lines
@@ -18,7 +20,7 @@ from boxscore.llm.packing import pack_documents
 from boxscore.llm.scratch import Scratch
 from boxscore.llm.secrets import SecretModel, find_secrets
 from boxscore.llm.token_files import read_token_files, write_token_files
-from boxscore.llm.tokens import TextEncoder, default_tokenizer_path, load_tokenizer
+from boxscore.llm.tokens import TextEncoder, default_tokenizer_path, drop_text_encoder, load_tokenizer, text_encoder
 from boxscore.llm.toxicity import fit_toxicity, with_toxicity, word_buckets
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, size string"
@@ -175,6 +177,21 @@ def test_packing_and_token_files(spark, docs, tokenizer, tmp_path):
     assert [r.doc_id for r in rows] == [None, 1, 2, 3, 4, 5, 6, 7, 7]
 
 
+def test_packing_holds_one_shard_and_no_encoder(tokenizer, monkeypatch):
+    encoder = weakref.ref(text_encoder(tokenizer))
+    drop_text_encoder()
+    assert encoder() is None and text_encoder(tokenizer).vocabulary > 0
+    monkeypatch.setattr(packing, "SHARD_DOCS", 3)
+    kind, earlier = packing.id_type(49_408), []
+    assert kind.itemsize == 2 and packing.id_type((1 << 16) + 1).itemsize == 4
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8)), pa.array([np.arange(i + 1, dtype=kind).tobytes() for i in range(8)])], names=["doc_id", "ids"])
+    for doc_ids, data in packing.shards(iter([batch]), kind):
+        assert [len(x) - 1 for x in data] == doc_ids and not any(x() is not None for x in earlier)
+        earlier += map(weakref.ref, data)
+        del data
+    assert len(earlier) == 8
+
+
 def test_related_documents_from_far_apart_share_a_sequence(spark, tokenizer):
     # Made-up texts: each of the second half has nearly the words of one in
     # the first half.
